@@ -21,9 +21,19 @@ class LookupTooLarge(ValueError):
     """Raised when a table meant to be inlined exceeds its size bound."""
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def fits_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> bool:
-    """True when the table has at most `max_rows` rows (one cheap count)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when the table has at most `max_rows` rows.
+
+    The count runs once per table plan and set of input files in a process;
+    later queries over the same files reuse the answer.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def lookup_value(df: DataFrame, aggregate: Column, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Column:

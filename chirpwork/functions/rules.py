@@ -52,33 +52,24 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def _shifted(arr: Column, k: int) -> Column:
-    """The array moved k places right: element i is element i - k, NULL at the front."""
-    n = F.size(arr)
-    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(k), n))
-    return F.concat(pad, F.slice(arr, 1, F.greatest(n - F.lit(k), F.lit(0))))
+def _let(value: Column, body) -> Column:
+    """Evaluate `value` once and pass it to `body` (a one-element transform)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def rule_based_valence(text, lexicon_map: Column, w: RuleWeights = RuleWeights()) -> Column:
     """The adjusted valence sum of a text before normalisation.
 
-    Each word's term depends only on itself and the three words before it,
-    so the words are zipped with copies of themselves shifted by one, two
-    and three places and every term is computed once.  One left fold then
-    adds the terms before, at and after the first "but" separately, with
-    capital-letter boosts kept apart; its finishing step applies the
+    One left fold walks the words once.  Its accumulator keeps the three
+    previous words (for degree words and negation), whether the first "but"
+    has been passed, and separate sums before, at and after it, with the
+    capital-letter boosts kept apart.  The finishing step applies the
     row-level rules (mixed case, contrast, emphasis) once per text.
     """
     text = as_column(text)
     raw = split_whitespace(text)
     words = F.transform(raw, lambda t: F.lower(F.regexp_replace(t, TOKEN_EDGE_PATTERN, "")))
-    zipped = F.arrays_zip(
-        words.alias("w"),
-        F.transform(raw, _is_caps).alias("caps"),
-        _shifted(words, 1).alias("p1"),
-        _shifted(words, 2).alias("p2"),
-        _shifted(words, 3).alias("p3"),
-    )
+    tokens = F.arrays_zip(raw.alias("r"), words.alias("w"))
 
     def degree(word: Column) -> Column:
         return (
@@ -90,31 +81,39 @@ def rule_based_valence(text, lexicon_map: Column, w: RuleWeights = RuleWeights()
     def negates(word: Column) -> Column:
         return F.coalesce(word.isin(*NEGATIONS) | word.endswith("n't") | word.endswith("n’t"), F.lit(False))
 
-    def term(z: Column) -> Column:
-        v = F.coalesce(F.try_element_at(lexicon_map, z["w"]), F.lit(0.0))
-        sign = F.signum(v)
-        boost = degree(z["p1"]) + degree(z["p2"]) * F.lit(0.95) + degree(z["p3"]) * F.lit(0.9)
-        negated = negates(z["p1"]) | negates(z["p2"]) | negates(z["p3"])
-        mult = F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0))
-        base = F.when(v != F.lit(0.0), (v + sign * boost) * mult).otherwise(F.lit(0.0))
-        caps = F.when((v != F.lit(0.0)) & z["caps"], sign * F.lit(w.caps) * mult).otherwise(F.lit(0.0))
-        return F.struct(base.alias("base"), caps.alias("caps"), F.coalesce(z["w"] == F.lit("but"), F.lit(False)).alias("but"))
-
+    sums = [f"{kind}{seg}" for seg in (0, 1, 2) for kind in ("b", "c")]
+    null_word = F.lit(None).cast("string")
     zero = F.struct(
+        null_word.alias("p1"),
+        null_word.alias("p2"),
+        null_word.alias("p3"),
         F.lit(False).alias("seen"),
-        *[F.lit(0.0).alias(f"{kind}{seg}") for seg in (0, 1, 2) for kind in ("b", "c")],
+        *[F.lit(0.0).alias(n) for n in sums],
     )
 
-    def fold(acc: Column, t: Column) -> Column:
-        seen = acc["seen"]
-        at = ~seen & t["but"]
-        seg = F.when(seen, F.lit(2)).when(at, F.lit(1)).otherwise(F.lit(0))
-        fields = [(seen | at).alias("seen")]
-        for s_ in (0, 1, 2):
-            for kind, part in (("b", "base"), ("c", "caps")):
-                name = f"{kind}{s_}"
-                fields.append(F.when(seg == F.lit(s_), acc[name] + t[part]).otherwise(acc[name]).alias(name))
-        return F.struct(*fields)
+    def step(acc: Column, z: Column) -> Column:
+        def with_valence(v: Column) -> Column:
+            sign = F.signum(v)
+            boost = degree(acc["p1"]) + degree(acc["p2"]) * F.lit(0.95) + degree(acc["p3"]) * F.lit(0.9)
+            negated = negates(acc["p1"]) | negates(acc["p2"]) | negates(acc["p3"])
+            mult = F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0))
+            scored = v != F.lit(0.0)
+            base = F.when(scored, (v + sign * boost) * mult).otherwise(F.lit(0.0))
+            caps = F.when(scored & _is_caps(z["r"]), sign * F.lit(w.caps) * mult).otherwise(F.lit(0.0))
+            at = ~acc["seen"] & F.coalesce(z["w"] == F.lit("but"), F.lit(False))
+            seg = F.when(acc["seen"], F.lit(2)).when(at, F.lit(1)).otherwise(F.lit(0))
+            fields = [
+                z["w"].alias("p1"),
+                acc["p1"].alias("p2"),
+                acc["p2"].alias("p3"),
+                (acc["seen"] | at).alias("seen"),
+            ]
+            for n in sums:
+                part = base if n[0] == "b" else caps
+                fields.append(F.when(seg == F.lit(int(n[1])), acc[n] + part).otherwise(acc[n]).alias(n))
+            return F.struct(*fields)
+
+        return _let(F.coalesce(F.try_element_at(lexicon_map, z["w"]), F.lit(0.0)), with_valence)
 
     mixed = F.exists(raw, _is_caps) & F.exists(raw, lambda t: t.rlike(r"\p{L}") & ~_is_caps(t))
     bangs = F.least(_count_char(text, "!"), F.lit(w.max_exclamations)) * F.lit(w.exclamation)
@@ -130,7 +129,7 @@ def rule_based_valence(text, lexicon_map: Column, w: RuleWeights = RuleWeights()
         emphasis = bangs + quest
         return F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
 
-    score = F.aggregate(F.transform(zipped, term), zero, fold, finish)
+    score = F.aggregate(tokens, zero, step, finish)
     return F.coalesce(F.when(text.isNotNull(), score), F.lit(0.0))
 
 

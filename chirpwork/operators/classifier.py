@@ -14,6 +14,8 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, RegexTokeni
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpwork.operators.layout import spread_for_cpu
+
 # Posts whose id leaves this remainder modulo 5 are held out for testing.
 HOLDOUT_MODULUS = 5
 WORD_PATTERN = r"[\p{L}\p{N}]+(?:['’][\p{L}]+)?"
@@ -29,7 +31,7 @@ def labelled_posts(gold: DataFrame, posts: DataFrame) -> DataFrame:
     return gold.join(usable, "tweet_id")
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg_param: float = 0.02, max_iter: int = 200) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 16, reg_param: float = 0.02, max_iter: int = 100) -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True)
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     joined = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
@@ -56,7 +58,7 @@ def train_sentiment_model(training: DataFrame) -> PipelineModel:
 def predict_labels(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """(tweet_id, predicted_label) for every post with a non-empty text."""
     usable = posts.filter(F.col("text").isNotNull() & (F.trim("text") != F.lit(""))).select("tweet_id", "text")
-    scored = model.transform(usable)
+    scored = model.transform(spread_for_cpu(usable))
     labels = model.stages[-2].labels
     to_label = IndexToString(inputCol="_prediction", outputCol="predicted_label", labels=labels)
     return to_label.transform(scored).select("tweet_id", "predicted_label")
@@ -64,6 +66,6 @@ def predict_labels(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 def sentiment_classifier(gold: DataFrame, posts: DataFrame) -> DataFrame:
     """Train on labelled posts outside the holdout, then label every post."""
-    training = labelled_posts(gold, posts).filter(~is_holdout(F.col("tweet_id")))
+    training = spread_for_cpu(labelled_posts(gold, posts).filter(~is_holdout(F.col("tweet_id"))))
     model = train_sentiment_model(training)
     return predict_labels(model, posts)

@@ -1,8 +1,7 @@
 """Near-duplicate texts by MinHash signatures and locality-sensitive hashing.
 
 Texts are cleaned and lower-cased, exact copies collapsed, and each distinct
-text gets a MinHash signature over its word shingles, computed by array
-expressions inside the task.  Signatures are cut into bands; texts sharing
+text gets a MinHash signature over its word shingles.  Signatures are cut into bands; texts sharing
 a band value are candidates.  Instead of pairing every member of a band
 bucket with every other, each member is linked to the bucket's smallest
 text, the link kept only when the signatures agree on enough positions, and
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.functions.text import clean_text
 from chirpwork.operators.graph import connected_components
+from chirpwork.operators.layout import spread_for_cpu
 
 
 def text_keys(posts: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def minhash_signatures(texts: DataFrame, shingle_words: int, num_hashes: int) ->
     column per seed; the per-text minimum is a grouped aggregate that
     collapses each text's rows inside the map task before the shuffle.
     """
-    rows = texts.select("text_key", F.explode(F.array_distinct(shingles(F.col("text_key"), shingle_words))).alias("s"))
+    rows = spread_for_cpu(texts).select("text_key", F.explode(F.array_distinct(shingles(F.col("text_key"), shingle_words))).alias("s"))
     hashed = rows.select("text_key", *[F.xxhash64("s", F.lit(h)).alias(f"h{h}") for h in range(num_hashes)])
     mins = hashed.groupBy("text_key").agg(*[F.min(f"h{h}").alias(f"h{h}") for h in range(num_hashes)])
     return mins.select("text_key", F.array(*[F.col(f"h{h}") for h in range(num_hashes)]).alias("sig"))

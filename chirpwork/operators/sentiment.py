@@ -28,6 +28,7 @@ from chirpwork.functions.sentiment import (
 )
 from chirpwork.functions.text import contains_any, lexicon_tokens
 from chirpwork.operators.filters import DEFAULT_END, DEFAULT_START, match_keywords
+from chirpwork.operators.layout import spread_for_cpu
 from chirpwork.operators.timeline import dated_posts
 
 
@@ -68,7 +69,7 @@ def score_posts(
 
 def tweet_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score and label of every row, repeated rows kept."""
-    return score_posts(posts.select("tweet_id", "collected_at", "text"), lexicon).select(
+    return score_posts(spread_for_cpu(posts.select("tweet_id", "collected_at", "text")), lexicon).select(
         "tweet_id", "collected_at", "sentiment", "sentiment_label"
     )
 
@@ -122,7 +123,7 @@ def named_entities(text: Column, cands: Column) -> Column:
 
 def with_entities(posts: DataFrame, candidates: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The kept columns and `_entities`, the candidates each row names."""
-    with_cands = posts.select(*keep, "text", candidate_list(candidates).alias("_cands"))
+    with_cands = spread_for_cpu(posts).select(*keep, "text", candidate_list(candidates).alias("_cands"))
     return with_cands.select(*keep, named_entities(F.col("text"), F.col("_cands")).alias("_entities"))
 
 
@@ -192,7 +193,7 @@ def candidate_sentiment_daily(
 
 def sentiment_by_language(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per language: rows, mean score and label shares."""
-    kept = posts.filter(present("lang")).select("lang", "text")
+    kept = spread_for_cpu(posts.filter(present("lang")).select("lang", "text"))
     scored = score_posts(kept, lexicon)
     agg = scored.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"), *_label_counts()
@@ -240,7 +241,7 @@ def rule_based_sentiment(posts: DataFrame, lexicon: DataFrame, weights=None) ->
     from chirpwork.functions.rules import RuleWeights, rule_based_score
 
     w = weights or RuleWeights()
-    with_lex = posts.select("tweet_id", "collected_at", "text", lexicon_map(lexicon).alias("_lexicon"))
+    with_lex = spread_for_cpu(posts).select("tweet_id", "collected_at", "text", lexicon_map(lexicon).alias("_lexicon"))
     scored = with_lex.select(
         "tweet_id", "collected_at", rule_based_score(F.col("text"), F.col("_lexicon"), w).alias("sentiment")
     )

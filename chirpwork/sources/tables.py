@@ -31,14 +31,34 @@ TWEET_SCHEMA = T.StructType(
 )
 TWEET_COLUMNS = [f.name for f in TWEET_SCHEMA.fields]
 
+# The other tables, as the crawler and the annotation tool deliver them.
+TABLE_SCHEMAS = {
+    "tweets": TWEET_SCHEMA,
+    "user_snapshots": T.StructType.fromDDL(
+        "user_id_str string, snapshot_at timestamp_ntz, screen_name string, display_name string, "
+        "description string, location string, followers_count bigint, friends_count bigint, "
+        "verified boolean, account_created_at timestamp_ntz"
+    ),
+    "sentiment_annotations": T.StructType.fromDDL(
+        "tweet_id bigint, annotator string, label string, annotated_at timestamp_ntz, note string"
+    ),
+    "hashtag_export_lines": T.StructType.fromDDL("line string"),
+    "themes": T.StructType.fromDDL("priority int, theme string, keyword string"),
+    "candidates": T.StructType.fromDDL("entity string, aliases array<string>"),
+    "lexicon": T.StructType.fromDDL("token string, valence double"),
+    "stop_words": T.StructType.fromDDL("word string"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a data folder, read with its declared schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
