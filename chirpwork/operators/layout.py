@@ -16,6 +16,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     partition count of a plan that already shuffles is only known after
     running that shuffle.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df

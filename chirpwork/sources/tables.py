@@ -31,22 +31,42 @@ TWEET_SCHEMA = T.StructType(
 )
 TWEET_COLUMNS = [f.name for f in TWEET_SCHEMA.fields]
 
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def schema_of(columns: str) -> T.StructType:
+    """A schema from `name type, name type, ...` (types as in `_TYPES`)."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip()]))
+    return T.StructType(fields)
+
+
 # The other tables, as the crawler and the annotation tool deliver them.
 TABLE_SCHEMAS = {
     "tweets": TWEET_SCHEMA,
-    "user_snapshots": T.StructType.fromDDL(
+    "user_snapshots": schema_of(
         "user_id_str string, snapshot_at timestamp_ntz, screen_name string, display_name string, "
         "description string, location string, followers_count bigint, friends_count bigint, "
         "verified boolean, account_created_at timestamp_ntz"
     ),
-    "sentiment_annotations": T.StructType.fromDDL(
+    "sentiment_annotations": schema_of(
         "tweet_id bigint, annotator string, label string, annotated_at timestamp_ntz, note string"
     ),
-    "hashtag_export_lines": T.StructType.fromDDL("line string"),
-    "themes": T.StructType.fromDDL("priority int, theme string, keyword string"),
-    "candidates": T.StructType.fromDDL("entity string, aliases array<string>"),
-    "lexicon": T.StructType.fromDDL("token string, valence double"),
-    "stop_words": T.StructType.fromDDL("word string"),
+    "hashtag_export_lines": schema_of("line string"),
+    "themes": schema_of("priority int, theme string, keyword string"),
+    "candidates": schema_of("entity string, aliases array<string>"),
+    "lexicon": schema_of("token string, valence double"),
+    "stop_words": schema_of("word string"),
 }
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from chirpwork.functions.parsing import post_time, valid_count
@@ -22,7 +23,7 @@ from chirpwork.operators import posts as post_ops
 from chirpwork.operators import sentiment as sentiment_ops
 from chirpwork.operators.filters import valid_engagement
 from chirpwork.operators.users import first_post_key
-from chirpwork.sources.tables import TWEET_SCHEMA
+from chirpwork.sources.tables import TWEET_SCHEMA, schema_of
 from chirpwork.streaming.log_table import latest_per_key, read_batches, write_batch
 
 
@@ -162,9 +163,14 @@ def closed_windows_result(spark: SparkSession, table: str) -> DataFrame:
 
 # The user activity table kept current from new files.
 
-USER_PARTIAL_SCHEMA = (
-    "user_id_str string, tweet_count bigint, max_retweet_count int, max_favorite_count int, "
-    "first_key struct<t_null:boolean, t:timestamp_ntz, id_null:boolean, id:bigint, text_null:boolean, text:string>"
+USER_PARTIAL_SCHEMA = T.StructType(
+    [
+        *schema_of("user_id_str string, tweet_count bigint, max_retweet_count int, max_favorite_count int").fields,
+        T.StructField(
+            "first_key",
+            schema_of("t_null boolean, t timestamp_ntz, id_null boolean, id bigint, text_null boolean, text string"),
+        ),
+    ]
 )
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chirpwork.sources.tables import schema_of
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -32,7 +34,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """All written batches; an empty table of `schema` plus batch_id before the first."""
     if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
+        schema = schema_of(schema)
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
