@@ -23,6 +23,11 @@ WHITESPACE_RUN_PATTERN = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]+"
 # the `#` does not follow a letter, digit, underscore or `&`.
 HASHTAG_PATTERN = r"(?<![&\p{L}\p{N}_])#[\p{L}\p{N}_]+"
 
+# A mention: `@` and the longest run of letters, digits or underscores, where
+# the `@` does not follow a letter, digit or underscore (so e-mail addresses
+# are not mentions).
+MENTION_PATTERN = r"(?<![\p{L}\p{N}_])@[\p{L}\p{N}_]+"
+
 # Characters stripped from both ends of a token before a lexicon lookup.
 TOKEN_EDGE_PATTERN = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
@@ -54,6 +59,11 @@ def hashtags_in_text(c="text") -> Column:
     return F.regexp_extract_all(F.lower(as_column(c)), F.lit(HASHTAG_PATTERN), 0)
 
 
+def mentions_in_text(c="text") -> Column:
+    """Every @mention in the lower-cased text, with its `@`, in order."""
+    return F.regexp_extract_all(F.lower(as_column(c)), F.lit(MENTION_PATTERN), 0)
+
+
 def contains_any(text: Column, needles: Column) -> Column:
     """True when `text` contains at least one element of the array `needles`."""
     return F.exists(needles, lambda n: F.contains(text, n))

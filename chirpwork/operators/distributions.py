@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import present
+from chirpwork.functions.text import mentions_in_text
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -47,3 +48,13 @@ def language_by_place(posts: DataFrame) -> DataFrame:
     counts = count_by(kept, ["place_name", "lang"])
     place_total = F.sum("count").over(Window.partitionBy("place_name"))
     return counts.withColumn("share", F.lit(100.0) * F.col("count") / place_total)
+
+
+def mention_counts(posts: DataFrame) -> DataFrame:
+    """Occurrences of each lower-cased @mention in post texts, every occurrence counted.
+
+    Replies name their target in a separate field; mentions inside the text
+    are a second, wider signal of who is being talked to.
+    """
+    mentions = posts.filter(F.col("text").isNotNull()).select(F.explode(mentions_in_text("text")).alias("mention"))
+    return count_by(mentions, ["mention"])

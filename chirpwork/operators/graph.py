@@ -61,15 +61,18 @@ def reply_pagerank(
     job; the vector is then checkpointed and the largest relative change of
     one more step decides whether to stop.
     """
-    nodes = _checkpointed(graph_nodes(edges))
+    # Nodes and links are stored hash-partitioned by name, and the checkpoint
+    # keeps that partitioning, so each step's join on the name moves only the
+    # small rank vector, not the links.
+    nodes = _checkpointed(graph_nodes(edges).repartition("name"))
     n = nodes.count()
     if n == 0:
         return nodes.select("name", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("source").agg(F.sum("replies").alias("_w"))
     links = _checkpointed(
-        edges.join(out_weight, "source").select(
-            F.col("source").alias("name"), "target", (F.col("replies") / F.col("_w")).alias("p")
-        )
+        edges.join(out_weight, "source")
+        .select(F.col("source").alias("name"), "target", (F.col("replies") / F.col("_w")).alias("p"))
+        .repartition("name")
     )
     teleport = (1.0 - damping) / n
     x = _checkpointed(nodes.select("name", F.lit(teleport).alias("x")))

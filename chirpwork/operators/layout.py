@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def partition_count(df: DataFrame) -> int:
+    """Number of partitions the plan produces, found without running a shuffle.
+
+    A plan that ends in a shuffle states its partition count; otherwise the
+    plan is a scan (possibly filtered or projected) whose splits are listed.
+    """
+    known = df._jdf.queryExecution().executedPlan().outputPartitioning().numPartitions()
+    return known if known > 0 else df.rdd.getNumPartitions()
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work, when the input is too coarse.
 
     A small table stored as one Parquet row group is a single scan task, so
     a costly projection would run on one core.  When the input has fewer
     partitions than the session's default parallelism, rows are dealt out
-    round-robin first; a large input already has enough splits and is left
-    as it is, with no shuffle.  Call it on a scan or a filtered scan: the
-    partition count of a plan that already shuffles is only known after
-    running that shuffle.
+    round-robin first.  Filters and column pruning still reach the scan below
+    the repartition.  A large input already has enough splits and is left as
+    it is, with no shuffle.
     """
     if df.isStreaming:
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    if partition_count(df) >= parallelism:
         return df
     return df.repartition(parallelism)

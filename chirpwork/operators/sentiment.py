@@ -113,12 +113,18 @@ def candidate_list(candidates: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROW
 
 
 def named_entities(text: Column, cands: Column) -> Column:
-    """Entities whose aliases occur in the lower-cased text, as an array."""
-    lowered = F.lower(text)
-    hits = F.filter(cands, lambda c: contains_any(lowered, c["aliases"]))
-    return F.when(text.isNotNull(), F.transform(hits, lambda c: c["entity"])).otherwise(
-        F.array().cast("array<string>")
-    )
+    """Entities whose aliases occur in the lower-cased text, as an array.
+
+    The text is lower-cased once and bound to a lambda variable, so the
+    alias checks reuse it instead of lower-casing it again for every alias.
+    """
+
+    def hits(lowered: Column) -> Column:
+        named = F.filter(cands, lambda c: contains_any(lowered, c["aliases"]))
+        return F.transform(named, lambda c: c["entity"])
+
+    once = F.get(F.transform(F.array(F.lower(text)), hits), 0)
+    return F.when(text.isNotNull(), once).otherwise(F.array().cast("array<string>"))
 
 
 def with_entities(posts: DataFrame, candidates: DataFrame, keep: Sequence[str]) -> DataFrame:

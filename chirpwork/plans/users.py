@@ -41,6 +41,10 @@ def top_reply_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.counted_top_k(dist.most_replied_to(read_tweets(spark, data_dir)), "in_reply_to_screen_name")
 
 
+def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.mention_counts(read_tweets(spark, data_dir))
+
+
 def posts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.posts_per_author(read_tweets(spark, data_dir))
 

@@ -81,8 +81,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweets")
+def read_tweets(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """The tweet table; with `spread`, dealt over all cores when its files give fewer splits."""
+    from chirpwork.operators.layout import spread_for_cpu
+
+    df = read_table(spark, data_dir, "tweets")
+    return spread_for_cpu(df) if spread else df
 
 
 def read_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
