@@ -3,9 +3,12 @@
 Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
 Analysis of Social Media Text", ICWSM 2014, adjust each word's lexicon
 valence for capitals, degree words, negation and a contrastive "but", and
-the sum for exclamation and question marks.  Every rule is a higher-order
-array expression, evaluated inside the task without Python.  The weights
+the sum for exclamation and question marks.  The weights
 are parameters; the word lists below are a short English set of our own.
+
+The per-word terms are plain column expressions over exploded words, so
+they run in generated code; `operators.sentiment.rule_based_sentiment` sums
+them per post.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chirpwork.functions.common import as_column
 from chirpwork.functions.sentiment import DEFAULT_ALPHA, normalise_score
 from chirpwork.functions.text import TOKEN_EDGE_PATTERN, split_whitespace
 
@@ -52,87 +54,82 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate `value` once and pass it to `body` (a one-element transform)."""
-    return F.get(F.transform(F.array(value), body), 0)
+def _shifted(arr: Column, k: int) -> Column:
+    """The array moved k places right: element i is element i - k, NULL at the front."""
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(k), n))
+    return F.concat(pad, F.slice(arr, 1, F.greatest(n - F.lit(k), F.lit(0))))
+
+
+def _count_char(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+
+
+def _degree(word: Column, w: RuleWeights) -> Column:
+    return (
+        F.when(word.isin(*BOOSTERS), F.lit(w.degree))
+        .when(word.isin(*DAMPENERS), F.lit(-w.degree))
+        .otherwise(F.lit(0.0))
+    )
 
 
-def rule_based_valence(text, lexicon_map: Column, w: RuleWeights = RuleWeights()) -> Column:
-    """The adjusted valence sum of a text before normalisation.
+def _negates(word: Column) -> Column:
+    return F.coalesce(word.isin(*NEGATIONS) | word.endswith("n't") | word.endswith("n’t"), F.lit(False))
 
-    One left fold walks the words once.  Its accumulator keeps the three
-    previous words (for degree words and negation), whether the first "but"
-    has been passed, and separate sums before, at and after it, with the
-    capital-letter boosts kept apart.  The finishing step applies the
-    row-level rules (mixed case, contrast, emphasis) once per text.
-    """
-    text = as_column(text)
+
+def text_facts(text: Column) -> list[Column]:
+    """Per-text columns the rules need: raw pieces, words, first "but", case mix, emphasis."""
     raw = split_whitespace(text)
-    words = F.transform(raw, lambda t: F.lower(F.regexp_replace(t, TOKEN_EDGE_PATTERN, "")))
-    tokens = F.arrays_zip(raw.alias("r"), words.alias("w"))
-
-    def degree(word: Column) -> Column:
-        return (
-            F.when(word.isin(*BOOSTERS), F.lit(w.degree))
-            .when(word.isin(*DAMPENERS), F.lit(-w.degree))
-            .otherwise(F.lit(0.0))
-        )
-
-    def negates(word: Column) -> Column:
-        return F.coalesce(word.isin(*NEGATIONS) | word.endswith("n't") | word.endswith("n’t"), F.lit(False))
-
-    sums = [f"{kind}{seg}" for seg in (0, 1, 2) for kind in ("b", "c")]
-    null_word = F.lit(None).cast("string")
-    zero = F.struct(
-        null_word.alias("p1"),
-        null_word.alias("p2"),
-        null_word.alias("p3"),
-        F.lit(False).alias("seen"),
-        *[F.lit(0.0).alias(n) for n in sums],
+    return [
+        raw.alias("_raw"),
+        F.transform(raw, lambda t: F.lower(F.regexp_replace(t, TOKEN_EDGE_PATTERN, ""))).alias("_words"),
+        (F.exists(raw, _is_caps) & F.exists(raw, lambda t: t.rlike(r"\p{L}") & ~_is_caps(t))).alias("_mixed"),
+        _count_char(text, "!").alias("_bangs"),
+        _count_char(text, "?").alias("_questions"),
+        text.isNotNull().alias("_present"),
+    ]
+
+
+def word_windows() -> Column:
+    """Each word with its raw form and the three words before it, as an array of structs."""
+    words = F.col("_words")
+    return F.arrays_zip(
+        F.col("_raw").alias("r"),
+        words.alias("w"),
+        _shifted(words, 1).alias("p1"),
+        _shifted(words, 2).alias("p2"),
+        _shifted(words, 3).alias("p3"),
     )
 
-    def step(acc: Column, z: Column) -> Column:
-        def with_valence(v: Column) -> Column:
-            sign = F.signum(v)
-            boost = degree(acc["p1"]) + degree(acc["p2"]) * F.lit(0.95) + degree(acc["p3"]) * F.lit(0.9)
-            negated = negates(acc["p1"]) | negates(acc["p2"]) | negates(acc["p3"])
-            mult = F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0))
-            scored = v != F.lit(0.0)
-            base = F.when(scored, (v + sign * boost) * mult).otherwise(F.lit(0.0))
-            caps = F.when(scored & _is_caps(z["r"]), sign * F.lit(w.caps) * mult).otherwise(F.lit(0.0))
-            at = ~acc["seen"] & F.coalesce(z["w"] == F.lit("but"), F.lit(False))
-            seg = F.when(acc["seen"], F.lit(2)).when(at, F.lit(1)).otherwise(F.lit(0))
-            fields = [
-                z["w"].alias("p1"),
-                acc["p1"].alias("p2"),
-                acc["p2"].alias("p3"),
-                (acc["seen"] | at).alias("seen"),
-            ]
-            for n in sums:
-                part = base if n[0] == "b" else caps
-                fields.append(F.when(seg == F.lit(int(n[1])), acc[n] + part).otherwise(acc[n]).alias(n))
-            return F.struct(*fields)
-
-        return _let(F.coalesce(F.try_element_at(lexicon_map, z["w"]), F.lit(0.0)), with_valence)
-
-    mixed = F.exists(raw, _is_caps) & F.exists(raw, lambda t: t.rlike(r"\p{L}") & ~_is_caps(t))
-    bangs = F.least(_count_char(text, "!"), F.lit(w.max_exclamations)) * F.lit(w.exclamation)
-    qs = _count_char(text, "?")
-    quest = F.when(qs > 1, F.least(qs * F.lit(w.question), F.lit(w.max_question_bonus))).otherwise(F.lit(0.0))
-
-    def finish(acc: Column) -> Column:
-        def contrast(kind: str) -> Column:
-            split = F.lit(w.before_but) * acc[f"{kind}0"] + acc[f"{kind}1"] + F.lit(w.after_but) * acc[f"{kind}2"]
-            return F.when(acc["seen"], split).otherwise(acc[f"{kind}0"])
-
-        total = contrast("b") + F.when(mixed, contrast("c")).otherwise(F.lit(0.0))
-        emphasis = bangs + quest
-        return F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-
-    score = F.aggregate(tokens, zero, step, finish)
-    return F.coalesce(F.when(text.isNotNull(), score), F.lit(0.0))
-
-
-def rule_based_score(text, lexicon_map: Column, w: RuleWeights = RuleWeights()) -> Column:
-    """Compound rule-based score in (-1, 1); NULL or empty text scores 0.0."""
-    return normalise_score(rule_based_valence(text, lexicon_map, w), w.alpha)
+
+def word_terms(z: Column, pos: Column, but_at: Column, lexicon_map: Column, w: RuleWeights = RuleWeights()) -> list[Column]:
+    """A word's adjusted valence and its capital-letter boost, contrast factor applied."""
+    v = F.coalesce(F.try_element_at(lexicon_map, z["w"]), F.lit(0.0))
+    sign = F.signum(v)
+    boost = _degree(z["p1"], w) + _degree(z["p2"], w) * F.lit(0.95) + _degree(z["p3"], w) * F.lit(0.9)
+    negated = _negates(z["p1"]) | _negates(z["p2"]) | _negates(z["p3"])
+    mult = F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0))
+    place = pos + F.lit(1)
+    contrast = (
+        F.when((but_at > 0) & (place < but_at), F.lit(w.before_but))
+        .when((but_at > 0) & (place > but_at), F.lit(w.after_but))
+        .otherwise(F.lit(1.0))
+    )
+    scored = F.coalesce(v != F.lit(0.0), F.lit(False))
+    base = F.when(scored, (v + sign * boost) * mult * contrast).otherwise(F.lit(0.0))
+    caps = F.when(scored & F.coalesce(_is_caps(z["r"]), F.lit(False)), sign * F.lit(w.caps) * mult * contrast).otherwise(
+        F.lit(0.0)
+    )
+    return [base.alias("_base"), caps.alias("_caps")]
+
+
+def combine_terms(base_sum: Column, caps_sum: Column, mixed: Column, bangs: Column, questions: Column,
+                  present: Column, w: RuleWeights = RuleWeights()) -> Column:
+    """The compound score from a text's summed terms and its row-level facts."""
+    total = base_sum + F.when(mixed, caps_sum).otherwise(F.lit(0.0))
+    quest = F.when(questions > 1, F.least(questions * F.lit(w.question), F.lit(w.max_question_bonus))).otherwise(
+        F.lit(0.0)
+    )
+    emphasis = F.least(bangs, F.lit(w.max_exclamations)) * F.lit(w.exclamation) + quest
+    emphasised = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
+    return normalise_score(F.coalesce(F.when(present, emphasised), F.lit(0.0)), w.alpha)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chirpwork.functions.text import clean_text
 from chirpwork.operators.graph import connected_components
 from chirpwork.operators.layout import spread_for_cpu
+from chirpwork.sources.sinks import reliable_checkpoint
 
 
 def text_keys(posts: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def near_duplicate_groups(
     """
     num_hashes = bands * rows_per_band
     texts = text_keys(posts)
-    signed = minhash_signatures(texts, shingle_words, num_hashes).checkpoint(eager=True)
+    signed = reliable_checkpoint(minhash_signatures(texts, shingle_words, num_hashes))
     banded = signed.select(
         "text_key",
         F.posexplode(

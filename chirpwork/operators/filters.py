@@ -114,3 +114,8 @@ def posts_on_day(df: DataFrame, day) -> DataFrame:
     day = as_date(day)
     out = df.filter(date_range_condition(day, day))
     return out.withColumn("created_at_str", F.date_format(post_time("created_at"), "yyyy-MM-dd"))
+
+
+def match_counts(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows before and after a filter, in one pass: (total, matched)."""
+    return df.agg(F.count(F.lit(1)).alias("total"), F.count_if(condition).alias("matched"))

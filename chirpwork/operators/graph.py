@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import present
+from chirpwork.sources.sinks import reliable_checkpoint
 
 
 def reply_edges(posts: DataFrame) -> DataFrame:
@@ -28,8 +29,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("source").alias("name")).union(edges.select(F.col("target").alias("name"))).distinct()
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+_checkpointed = reliable_checkpoint
 
 
 def _pagerank_step(links: DataFrame, nodes: DataFrame, x: DataFrame, teleport: float, damping: float) -> DataFrame:

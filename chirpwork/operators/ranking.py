@@ -39,3 +39,18 @@ def counted_top_k(df: DataFrame, key: str, k: int = 10) -> DataFrame:
     """Top k of a (key, count) table by count descending, then key, as (rank, key, count)."""
     ranked = top_k(df, [F.col("count").desc(), F.col(key).asc()], k)
     return ranked.select("rank", key, "count")
+
+
+def paginate(df: DataFrame, order: Sequence[Column], page: int, size: int, position_col: str = "position") -> DataFrame:
+    """Rows (page - 1) * size + 1 to page * size in `order`, with their 1-based position.
+
+    Spark keeps the first page * size rows per partition and merges them, so
+    the cost grows with the page number, not with the table.
+    """
+    if page < 1 or size < 1:
+        raise ValueError("page and size must be positive")
+    order = list(order)
+    start = (page - 1) * size
+    sliced = df.orderBy(*order).offset(start).limit(size)
+    number = (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("bigint")
+    return sliced.withColumn(position_col, number)

@@ -243,12 +243,35 @@ def rule_based_sentiment(posts: DataFrame, lexicon: DataFrame, weights=None) ->
 
     Valences are adjusted for capitals, degree words, negation, a
     contrastive "but" and exclamation and question marks before scaling.
+    Each row's words are exploded with their three predecessors, scored by
+    generated code, and summed back per row: a grouped aggregate that
+    collapses each row's words inside the map task, so the shuffle carries
+    one narrow row per post.
     """
-    from chirpwork.functions.rules import RuleWeights, rule_based_score
+    from chirpwork.functions.rules import RuleWeights, combine_terms, text_facts, word_terms, word_windows
 
     w = weights or RuleWeights()
-    with_lex = spread_for_cpu(posts).select("tweet_id", "collected_at", "text", lexicon_map(lexicon).alias("_lexicon"))
-    scored = with_lex.select(
-        "tweet_id", "collected_at", rule_based_score(F.col("text"), F.col("_lexicon"), w).alias("sentiment")
+    rows = spread_for_cpu(posts).select(
+        "tweet_id", "collected_at", F.monotonically_increasing_id().alias("_row"), *text_facts(F.col("text"))
+    )
+    facts = ["_row", "tweet_id", "collected_at", "_mixed", "_bangs", "_questions", "_present"]
+    windows = rows.select(
+        *facts,
+        F.array_position("_words", "but").alias("_but_at"),
+        F.posexplode_outer(word_windows()).alias("_pos", "_z"),
+        lexicon_map(lexicon).alias("_lexicon"),
+    )
+    terms = windows.select(
+        *facts, *word_terms(F.col("_z"), F.col("_pos"), F.col("_but_at"), F.col("_lexicon"), w)
+    )
+    sums = terms.groupBy(*facts).agg(
+        F.sum("_base").alias("_base"),
+        F.sum("_caps").alias("_caps"),
+    )
+    scored = sums.select(
+        "tweet_id",
+        "collected_at",
+        combine_terms(F.col("_base"), F.col("_caps"), F.col("_mixed"), F.col("_bangs"), F.col("_questions"),
+                      F.col("_present"), w).alias("sentiment"),
     )
     return scored.withColumn("sentiment_label", sentiment_label("sentiment"))

@@ -26,6 +26,17 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFr
     return F.broadcast(df) if fits_lookup(df, max_rows) else df
 
 
+def tokenize(texts: DataFrame, text: str, token: str = "words") -> DataFrame:
+    """One row per single-space-separated token, case and punctuation kept; '' gives one empty token."""
+    return texts.select(F.explode(F.split(F.col(text), " ")).alias(token))
+
+
+def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, token: str = "words") -> DataFrame:
+    """Tokens not exactly equal to a stop word, by an anti join with the size-checked word table."""
+    stops = small_side(stop_words.select(F.col("word").alias(token)).distinct())
+    return tokens.join(stops, token, "left_anti")
+
+
 def word_frequencies(posts: DataFrame, patterns: Sequence[str], stop_words: DataFrame) -> DataFrame:
     """Token counts over posts matching any pattern, after cleaning and stop words.
 
@@ -33,10 +44,8 @@ def word_frequencies(posts: DataFrame, patterns: Sequence[str], stop_words: Data
     case; a token equal to a stop word is dropped by an anti join against
     the (size-checked) stop-word table.
     """
-    kept = match_patterns(posts, patterns)
-    words = kept.select(F.explode(F.split(clean_text("text"), " ")).alias("words"))
-    stops = small_side(stop_words.select(F.col("word").alias("words")).distinct())
-    remaining = words.join(stops, "words", "left_anti")
+    kept = match_patterns(posts, patterns).select(clean_text("text").alias("_clean"))
+    remaining = remove_stop_words(tokenize(kept, "_clean"), stop_words)
     return remaining.groupBy("words").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -8,7 +8,7 @@ shuffle of at most one row per day and map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import post_time
@@ -19,6 +19,8 @@ from chirpwork.operators.filters import (
     date_range_condition,
     posts_on_day,
 )
+from chirpwork.operators.ranking import paginate
+from chirpwork.sources.sinks import reliable_checkpoint
 from chirpwork.operators.users import post_order
 
 
@@ -126,24 +128,44 @@ def rolling_7day_volume(posts: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
     )
 
 
-def day_page(posts: DataFrame, day, page: int = 1, size: int = 20) -> DataFrame:
+# The four views of a day's posts offered for browsing.
+DAY_VIEWS = {
+    "text": ["created_at", "text"],
+    "hashtags": ["created_at", "hashtags"],
+    "retweets": ["retweet_count"],
+    "all": ["created_at", "text", "hashtags", "retweet_count"],
+}
+
+
+def day_view(rows: DataFrame, view: str = "all") -> DataFrame:
+    """One of the browsing projections of a day's posts, raw strings as written."""
+    if view not in DAY_VIEWS:
+        raise ValueError(f"view must be one of {sorted(DAY_VIEWS)}")
+    keep = [c for c in rows.columns if c == "position"]
+    return rows.select(*keep, *DAY_VIEWS[view])
+
+
+def day_page(posts: DataFrame, day, page: int = 1, size: int = 20, view: str = "all") -> DataFrame:
     """One page of a day's posts: time, text, hashtags and retweets as written.
 
     Rows are numbered in post order; rows with a NULL in a shown field are
     dropped after slicing, so a page may be short, and pages stay disjoint.
     """
-    if page < 1 or size < 1:
-        raise ValueError("page and size must be positive")
-    day_rows = posts_on_day(posts, day)
-    start = (page - 1) * size
-    order = post_order()
-    sliced = day_rows.orderBy(*order).offset(start).limit(size)
-    numbered = sliced.withColumn(
-        "position", (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("bigint")
-    )
-    shown = ["created_at", "text", "hashtags", "retweet_count"]
-    return numbered.select("position", *shown).na.drop("any", subset=shown)
+    page_rows = paginate(posts_on_day(posts, day), post_order(), page, size)
+    shown = day_view(page_rows, view)
+    return shown.na.drop("any", subset=DAY_VIEWS[view])
+
 
+def calendar_parts(c="created_at") -> list[Column]:
+    """Date, `yyyy-MM-dd` text, ISO week-numbering year and week, and month of the post time."""
+    d = F.to_date(post_time(c))
+    return [
+        d.alias("post_date"),
+        F.date_format(d, "yyyy-MM-dd").alias("post_day"),
+        F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("iso_year"),
+        F.weekofyear(d).alias("iso_week"),
+        F.month(d).alias("month"),
+    ]
 
 
 def _catalog_table(spark, path: str) -> str:
@@ -171,13 +193,13 @@ def backfill_daily_volume(posts: DataFrame, dates, path: str) -> DataFrame:
     days = sorted({as_date(d) for d in dates})
     if not days:
         raise ValueError("dates must not be empty")
-    counts = (
+    counts = reliable_checkpoint(
         posts.filter(date_range_condition(days[0], days[-1]))
         .withColumn("_d", F.to_date(post_time("created_at")))
         .filter(F.col("_d").isin(*days))
         .groupBy(F.col("_d").alias("created_at"))
         .agg(F.count(F.lit(1)).alias("count"))
-    ).checkpoint(eager=True)
+    )
     counts.select("count", "created_at").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("created_at").parquet(path)

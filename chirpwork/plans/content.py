@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chirpwork.operators import duplicates, filters, hashtags, text
 from chirpwork.plans import defaults
@@ -31,11 +30,7 @@ def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after the keyword filter, in one pass."""
-    posts = read_tweets(spark, data_dir)
-    return posts.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(filters.keyword_condition(defaults.KEYWORDS)).alias("matched"),
-    )
+    return filters.match_counts(read_tweets(spark, data_dir), filters.keyword_condition(defaults.KEYWORDS))
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,3 +29,15 @@ def state_root(spark: SparkSession) -> str:
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared state root, unique to one run of a job."""
     return f"{state_root(spark)}/chirpwork/{job}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise `df` in the shared checkpoint folder and cut its lineage.
+
+    The folder is the one the session names in spark.checkpoint.dir; a lost
+    executor then recomputes from the checkpoint, not from the start.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(state_root(df.sparkSession))
+    return df.checkpoint(eager=True)
