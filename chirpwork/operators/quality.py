@@ -15,18 +15,21 @@ from chirpwork.functions.parsing import (
 )
 
 
+# The type rule of each checked column; other columns have none.
+_RULES = {
+    "retweet_count": lambda c: valid_count(c).isNull(),
+    "favorite_count": lambda c: valid_count(c).isNull(),
+    "created_at": lambda c: ~c.rlike(POST_TIME_PATTERN),
+    "place_lat": lambda c: latitude(c).isNull(),
+    "place_lon": lambda c: longitude(c).isNull(),
+    "text": lambda c: F.trim(c) == F.lit(""),
+}
+
+
 def _invalid_rule(name: str) -> Column | None:
     """Values (neither NULL nor `NA`) that break the column's type rule, or None."""
-    c = F.col(name)
-    rules = {
-        "retweet_count": valid_count(c).isNull(),
-        "favorite_count": valid_count(c).isNull(),
-        "created_at": ~c.rlike(POST_TIME_PATTERN),
-        "place_lat": latitude(c).isNull(),
-        "place_lon": longitude(c).isNull(),
-        "text": F.trim(c) == F.lit(""),
-    }
-    return rules.get(name)
+    rule = _RULES.get(name)
+    return rule(F.col(name)) if rule else None
 
 
 def data_quality_report(posts: DataFrame) -> DataFrame:
@@ -36,10 +39,11 @@ def data_quality_report(posts: DataFrame) -> DataFrame:
     row per column.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    types = {f.name: f.dataType.simpleString() for f in posts.schema.fields}
     for name in posts.columns:
         c = F.col(name)
         aggs.append(F.count_if(c.isNull()).alias(f"{name}__null"))
-        is_na = c == F.lit(MISSING_MARKER) if posts.schema[name].dataType.simpleString() == "string" else F.lit(False)
+        is_na = c == F.lit(MISSING_MARKER) if types[name] == "string" else F.lit(False)
         aggs.append(F.count_if(is_na).alias(f"{name}__na"))
         rule = _invalid_rule(name)
         invalid = present(name) & rule if rule is not None else F.lit(False)

@@ -81,7 +81,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_tweets(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def read_tweets(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The tweet table; with `spread`, dealt over all cores when its files give fewer splits."""
     from chirpwork.operators.layout import spread_for_cpu
 

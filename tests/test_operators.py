@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from chirpwork.operators import distributions, filters, geo, hashtags, posts, sentiment, text, timeline, users
+from chirpwork.operators import distributions, filters, geo, hashtags, posts, ranking, sentiment, text, timeline, users
 from tests.rows import tweets
 
 
@@ -257,3 +257,35 @@ def test_dedupe_keeps_latest_fetch_and_is_idempotent(spark):
     got = {r.tweet_id: r.retweet_count for r in once.collect()}
     assert got == {1: "6", 2: "9"}
     assert sorted(map(tuple, posts.dedupe_posts(once).collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_paginate_and_day_views(spark):
+    df = spark.range(45).withColumnRenamed("id", "k")
+    pages = [ranking.paginate(df, [F.col("k")], p, 20).collect() for p in (1, 2, 3)]
+    assert [[r.position for r in p] for p in pages] == [list(range(1, 21)), list(range(21, 41)), list(range(41, 46))]
+    assert all(r.k + 1 == r.position for p in pages for r in p)
+    with pytest.raises(ValueError):
+        ranking.paginate(df, [F.col("k")], 0, 20)
+    rows = tweets(spark, [{"created_at": "2020-10-10 10:00:00", "hashtags": "a"}])
+    assert timeline.day_page(rows, "2020-10-10", view="retweets").columns == ["position", "retweet_count"]
+    assert timeline.day_page(rows, "2020-10-10", view="hashtags").collect()[0].hashtags == "a"
+
+
+def test_calendar_parts(spark):
+    df = tweets(spark, [{"created_at": "2021-01-01 10:00:00"}, {"created_at": "NA"}])
+    got = [tuple(r) for r in df.select(*timeline.calendar_parts()).collect()]
+    assert got == [(dt.date(2021, 1, 1), "2021-01-01", 2020, 53, 1), (None, None, None, None, None)]
+
+
+def test_match_counts_and_tokens(spark):
+    df = tweets(spark, [{"text": "a b"}, {"text": "c"}, {"text": None}])
+    assert tuple(filters.match_counts(df, filters.keyword_condition(["b"])).first()) == (3, 1)
+    tokens = text.tokenize(df.filter(F.col("text").isNotNull()), "text")
+    stops = spark.createDataFrame([("a",)], "word string")
+    assert sorted(r.words for r in text.remove_stop_words(tokens, stops).collect()) == ["b", "c"]
+
+
+def test_mention_counts(spark):
+    df = tweets(spark, [{"text": "hi @Bob and @x_1, mail a@b.c @@z"}, {"text": "@bob"}, {"text": None}])
+    got = {r.mention: r["count"] for r in distributions.mention_counts(df).collect()}
+    assert got == {"@bob": 2, "@x_1": 1, "@z": 1}
