@@ -17,7 +17,7 @@ from chirpwork.sources.tables import (
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.clean_text_rows(read_tweets(spark, data_dir))
+    return text.clean_text_rows(read_tweets(spark, data_dir, spread=True))
 
 
 def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filters.match_patterns(read_tweets(spark, data_dir), defaults.PATTERNS)
+    return filters.match_patterns(read_tweets(spark, data_dir, spread=True), defaults.PATTERNS)
 
 
 def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.word_frequencies(read_tweets(spark, data_dir), defaults.PATTERNS, read_stop_words(spark, data_dir))
+    return text.word_frequencies(read_tweets(spark, data_dir, spread=True), defaults.PATTERNS, read_stop_words(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,23 +42,23 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.repeated_texts(read_tweets(spark, data_dir), defaults.MIN_AUTHORS)
+    return text.repeated_texts(read_tweets(spark, data_dir, spread=True), defaults.MIN_AUTHORS)
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.hashtag_counts(read_tweets(spark, data_dir))
+    return hashtags.hashtag_counts(read_tweets(spark, data_dir, spread=True))
 
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.top_hashtags(hashtags.hashtag_counts(read_tweets(spark, data_dir)))
+    return hashtags.top_hashtags(hashtags.hashtag_counts(read_tweets(spark, data_dir, spread=True)))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.approx_top_hashtags(read_tweets(spark, data_dir))
+    return hashtags.approx_top_hashtags(read_tweets(spark, data_dir, spread=True))
 
 
 def hashtag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.hashtag_daily_counts(read_tweets(spark, data_dir), defaults.START, defaults.END)
+    return hashtags.hashtag_daily_counts(read_tweets(spark, data_dir, spread=True), defaults.START, defaults.END)
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def hashtag_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.hashtag_cooccurrence(read_tweets(spark, data_dir))
+    return hashtags.hashtag_cooccurrence(read_tweets(spark, data_dir, spread=True))
 
 
 def read_hashtag_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def theme_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theme_totals_from_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hashtags.theme_totals_from_tweets(read_tweets(spark, data_dir), read_themes(spark, data_dir))
+    return hashtags.theme_totals_from_tweets(read_tweets(spark, data_dir, spread=True), read_themes(spark, data_dir))
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def daily_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.data_quality_report(read_tweets(spark, data_dir))
+    return quality.data_quality_report(read_tweets(spark, data_dir, spread=True))
 
 
 def engagement_quantiles_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def top_reply_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dist.mention_counts(read_tweets(spark, data_dir))
+    return dist.mention_counts(read_tweets(spark, data_dir, spread=True))
 
 
 def posts_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
