@@ -100,3 +100,32 @@ def merge_account_history(stored: DataFrame, all_snapshots: DataFrame, new_snaps
     history = all_snapshots.select(*cols).join(ids, "user_id_str", "left_semi")
     rebuilt = account_history(history.unionByName(new_snapshots.select(*cols)))
     return untouched.unionByName(rebuilt)
+
+
+def account_growth(snapshots: DataFrame) -> DataFrame:
+    """Follower and friend counts at each account's first and last snapshot, and their change.
+
+    Each count is taken over the account's snapshots where it is known: the
+    earliest one (on a tie of times, the smaller count) and the latest one (on
+    a tie, the larger count).  One grouped aggregate, partial per map task.
+    """
+    aggs = []
+    for c in ("followers_count", "friends_count"):
+        name = c.replace("_count", "")
+        known = F.col(c).isNotNull()
+        key = F.when(known, F.struct("snapshot_at", c))
+        aggs += [
+            F.min_by(c, key).alias(f"{name}_first"),
+            F.max_by(c, key).alias(f"{name}_last"),
+        ]
+    grown = snapshots.groupBy("user_id_str").agg(F.count(F.lit(1)).alias("snapshots"), *aggs)
+    return grown.select(
+        "user_id_str",
+        "snapshots",
+        "followers_first",
+        "followers_last",
+        (F.col("followers_last") - F.col("followers_first")).alias("followers_change"),
+        "friends_first",
+        "friends_last",
+        (F.col("friends_last") - F.col("friends_first")).alias("friends_change"),
+    )

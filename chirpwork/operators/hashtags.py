@@ -206,3 +206,11 @@ def theme_totals_from_tweets(posts: DataFrame, themes: DataFrame) -> DataFrame:
     tagged = counts.select(theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"), "count")
     totals = tagged.filter(F.col("theme").isNotNull()).groupBy("theme").agg(F.sum("count").alias("total"))
     return with_share(totals)
+
+
+def hashtag_theme_daily(daily: DataFrame, themes: DataFrame) -> DataFrame:
+    """Hashtag uses per theme and post date, from the daily hashtag counts; unthemed tags left out."""
+    tagged = daily.withColumn("_rules", theme_rules(themes)).select(
+        "created_at", theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"), "count"
+    )
+    return tagged.filter(F.col("theme").isNotNull()).groupBy("created_at", "theme").agg(F.sum("count").alias("total"))

@@ -14,3 +14,7 @@ def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_history(read_user_snapshots(spark, data_dir))
+
+
+def account_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_growth(read_user_snapshots(spark, data_dir))

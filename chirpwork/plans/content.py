@@ -101,3 +101,7 @@ def theme_totals_from_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.near_duplicate_groups(read_tweets(spark, data_dir))
+
+
+def hashtag_theme_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hashtags.hashtag_theme_daily(hashtag_daily_counts(spark, data_dir), read_themes(spark, data_dir))
