@@ -275,3 +275,39 @@ def rule_based_sentiment(posts: DataFrame, lexicon: DataFrame, weights=None) ->
                       F.col("_present"), w).alias("sentiment"),
     )
     return scored.withColumn("sentiment_label", sentiment_label("sentiment"))
+
+
+def hashtag_sentiment(posts: DataFrame, lexicon: DataFrame, min_posts: int = 5) -> DataFrame:
+    """Per hashtag in the texts: posts using it, mean score and label shares.
+
+    A post counts once for each distinct hashtag it contains; hashtags used
+    in fewer than `min_posts` rows are left out.  Each row is scored once.
+    """
+    from chirpwork.functions.text import hashtags_in_text
+
+    texts = spread_for_cpu(posts.filter(F.col("text").isNotNull()).select("text"))
+    scored = score_posts(texts, lexicon)
+    tagged = scored.select(
+        F.explode(F.array_distinct(hashtags_in_text("text"))).alias("hashtag"), "sentiment", "sentiment_label"
+    )
+    agg = tagged.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("avg_sentiment"), *_label_counts()
+    )
+    return agg.filter(F.col("posts") >= min_posts).select(
+        "hashtag", "posts", "avg_sentiment", *[_percent(v, "posts").alias(v) for v in (POSITIVE, NEUTRAL, NEGATIVE)]
+    )
+
+
+def candidate_reach(posts: DataFrame, candidates: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per (post date, candidate): rows naming it, distinct authors, and how many are replies.
+
+    Many rows from few authors point to one account's volume; many authors
+    to a broad discussion.
+    """
+    d = dated_posts(posts, start, end).withColumn("_reply", present("in_reply_to_screen_name"))
+    m = entity_mentions(d, candidates, keep=["post_date", "user_id_str", "_reply"])
+    return m.groupBy(F.col("post_date").alias("created_at"), "entity").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct("user_id_str").alias("authors"),
+        F.count_if("_reply").alias("replies"),
+    )

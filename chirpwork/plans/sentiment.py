@@ -57,3 +57,13 @@ def candidate_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.rule_based_sentiment(read_tweets(spark, data_dir), read_lexicon(spark, data_dir))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.hashtag_sentiment(read_tweets(spark, data_dir), read_lexicon(spark, data_dir))
+
+
+def candidate_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.candidate_reach(
+        read_tweets(spark, data_dir), read_candidates(spark, data_dir), defaults.START, defaults.END
+    )
