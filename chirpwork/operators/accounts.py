@@ -59,33 +59,63 @@ def merge_current_accounts(stored: DataFrame, all_snapshots: DataFrame, new_snap
     return untouched.unionByName(recomputed)
 
 
-def account_history(snapshots: DataFrame) -> DataFrame:
+def _version_order() -> list[F.Column]:
+    return [F.col("snapshot_at").asc(), *[F.col(c).asc_nulls_first() for c in VERSIONED]]
+
+
+def _order_key() -> F.Column:
+    """The version order as one comparable struct (NULL fields sort first)."""
+    return F.struct("snapshot_at", *VERSIONED)
+
+
+def account_history(snapshots: DataFrame, bucket: str = "hour") -> DataFrame:
     """Validity periods of each account's handle, name, location and verified flag.
 
     Distinct snapshots are ordered per account by time, then screen name; a
     version starts where any versioned attribute differs from the previous
     snapshot (NULL equals NULL).  `valid_to` is the next version's start.
+
+    Ordering is done in two levels so that no task holds a whole account:
+    rows are compared with their predecessor inside (account, hour) windows,
+    and the first row of each hour is compared with the last version of the
+    account's previous hour, found from one summary row per (account, hour).
     """
-    distinct = snapshots.select("user_id_str", "snapshot_at", *VERSIONED).distinct()
-    order = Window.partitionBy("user_id_str").orderBy(
-        F.col("snapshot_at").asc(),
-        *[F.col(c).asc_nulls_first() for c in VERSIONED],
+    d = snapshots.select("user_id_str", "snapshot_at", *VERSIONED).distinct().withColumn(
+        "_b", F.date_trunc(bucket, "snapshot_at")
+    )
+    attrs = F.struct(*VERSIONED)
+    in_bucket = Window.partitionBy("user_id_str", "_b").orderBy(*_version_order())
+    per_account = Window.partitionBy("user_id_str").orderBy("_b")
+
+    last_of_bucket = d.groupBy("user_id_str", "_b").agg(F.max_by(attrs, _order_key()).alias("_last"))
+    prev_bucket = last_of_bucket.select(
+        "user_id_str", "_b", F.lag("_last").over(per_account).alias("_prev_bucket_last")
+    )
+    rows = d.select(
+        "*",
+        F.lag(attrs).over(in_bucket).alias("_prev_in_bucket"),
+        (F.row_number().over(in_bucket) == 1).alias("_first_in_bucket"),
+    ).join(prev_bucket, ["user_id_str", "_b"])
+    prev = F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_in_bucket"))
+    changed = prev.isNull()
+    for c in VERSIONED:
+        changed = changed | ~F.col(c).eqNullSafe(prev[c])
+    starts = rows.filter(changed).select("user_id_str", "_b", "snapshot_at", *VERSIONED)
+
+    first_start = starts.groupBy("user_id_str", "_b").agg(F.min("snapshot_at").alias("_first"))
+    next_bucket = first_start.select(
+        "user_id_str", "_b", F.lead("_first").over(per_account).alias("_next_bucket_first")
     )
-    prev = [F.lag(c).over(order) for c in VERSIONED]
-    first = F.row_number().over(order) == 1
-    changed = first
-    for c, p in zip(VERSIONED, prev):
-        changed = changed | ~F.col(c).eqNullSafe(p)
-    starts = distinct.withColumn("_start", changed).filter(F.col("_start"))
-    next_start = F.lead("snapshot_at").over(Window.partitionBy("user_id_str").orderBy("snapshot_at", *VERSIONED))
     versions = starts.select(
+        "*", F.lead("snapshot_at").over(in_bucket).alias("_next_in_bucket")
+    ).join(next_bucket, ["user_id_str", "_b"])
+    valid_to = F.coalesce("_next_in_bucket", "_next_bucket_first")
+    return versions.select(
         "user_id_str",
         *VERSIONED,
         F.col("snapshot_at").alias("valid_from"),
-        next_start.alias("valid_to"),
-    )
-    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(
-        "user_id_str", "screen_name", "display_name", "location", "verified", "valid_from", "valid_to", "is_current"
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
