@@ -47,9 +47,9 @@ def _pagerank_step(links: DataFrame, nodes: DataFrame, x: DataFrame, teleport: f
 def reply_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
     max_iterations: int = 500,
-    block: int = 10,
+    block: int = 20,
 ) -> DataFrame:
     """Weighted PageRank of the reply graph, by power iteration.
 
@@ -59,7 +59,10 @@ def reply_pagerank(
     point is proportional to the ranks, and divides by its sum at the end.
     Each step reads the previous vector once, so `block` steps chain in one
     job; the vector is then checkpointed and the largest relative change of
-    one more step decides whether to stop.
+    one more step decides whether to stop.  With damping d the remaining
+    error is at most d / (1 - d) times that change (about 5.7 times for
+    0.85), so the default tolerance leaves every rank within about 6e-8 of
+    the fixed point, relative to itself.
     """
     # Nodes and links are stored hash-partitioned by name, and the checkpoint
     # keeps that partitioning, so each step's join on the name moves only the

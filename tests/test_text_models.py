@@ -79,3 +79,76 @@ def test_classifier_beats_sixty_percent_on_held_out_posts(spark):
     assert agreed / n >= 0.6
     usable = deduped.filter(F.col("text").isNotNull() & (F.trim("text") != "")).count()
     assert predicted.count() == usable
+
+
+def brute_force_rule_score(text, lexicon, w=None):
+    """The same rules, one text at a time in plain Python."""
+    import math
+    import re
+
+    from chirpwork.functions.rules import BOOSTERS, DAMPENERS, NEGATIONS, RuleWeights
+
+    w = w or RuleWeights()
+    if text is None:
+        return 0.0
+    ws = "[\t-\r\x1c-\x1f\x85 \xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
+    raw = re.split(ws, text)
+    words = [re.sub(r"^[\W_]+|[\W_]+$", "", t).lower() for t in raw]
+
+    def caps(t):
+        return any(ch.isupper() for ch in t) and t == t.upper()
+
+    mixed = any(caps(t) for t in raw) and any(any(ch.isalpha() for ch in t) and not caps(t) for t in raw)
+    but_at = words.index("but") + 1 if "but" in words else 0
+
+    def degree(x):
+        return w.degree if x in BOOSTERS else -w.degree if x in DAMPENERS else 0.0
+
+    def negates(x):
+        return x is not None and (x in NEGATIONS or x.endswith("n't") or x.endswith("n’t"))
+
+    base = caps_sum = 0.0
+    for i, (r, word) in enumerate(zip(raw, words)):
+        v = lexicon.get(word, 0.0)
+        if v == 0:
+            continue
+        prev = [words[i - k] if i - k >= 0 else None for k in (1, 2, 3)]
+        sign = math.copysign(1.0, v)
+        boost = degree(prev[0]) + degree(prev[1]) * 0.95 + degree(prev[2]) * 0.9
+        mult = w.negation if any(negates(p) for p in prev) else 1.0
+        place = i + 1
+        contrast = w.before_but if but_at and place < but_at else w.after_but if but_at and place > but_at else 1.0
+        base += (v + sign * boost) * mult * contrast
+        if caps(r):
+            caps_sum += sign * w.caps * mult * contrast
+    total = base + (caps_sum if mixed else 0.0)
+    qs = text.count("?")
+    emphasis = min(text.count("!"), w.max_exclamations) * w.exclamation + (min(qs * w.question, w.max_question_bonus) if qs > 1 else 0.0)
+    if total > 0:
+        total += emphasis
+    elif total < 0:
+        total -= emphasis
+    return total / math.sqrt(total * total + w.alpha)
+
+
+def test_rule_based_scores_match_a_brute_force_version(spark):
+    # Made-up texts exercising every rule.
+    texts = [
+        "it is good",
+        "it is not good at all",
+        "very very good!!! but the ending was BAD",
+        "extremely bad, hardly great?? really??",
+        "GOOD GOOD GOOD",
+        "we don't love it, and it isn’t great",
+        "slightly good but somewhat bad but great",
+        "  good\tgreat\nbad  ",
+        "",
+        None,
+        "nothing to see here",
+    ]
+    lex = {"good": 1.9, "bad": -2.5, "great": 3.1, "love": 3.2}
+    lex_df = spark.createDataFrame(list(lex.items()), "token string, valence double")
+    df = tweets(spark, [{"tweet_id": i, "text": t} for i, t in enumerate(texts)])
+    got = [r.sentiment for r in sentiment.rule_based_sentiment(df, lex_df).orderBy("tweet_id").collect()]
+    want = [brute_force_rule_score(t, lex) for t in texts]
+    assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
