@@ -54,8 +54,8 @@ def rejected_export_lines(parsed: DataFrame) -> DataFrame:
 
 
 def read_hashtag_export(lines: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Valid `hashtag,count` rows; malformed lines go to `quarantine_path` if given."""
+    """Valid `hashtag,count` rows; malformed lines go to a new folder `quarantine_path` if given."""
     parsed = parse_export_lines(lines)
     if quarantine_path is not None:
-        rejected_export_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
+        rejected_export_lines(parsed).write.mode("errorifexists").parquet(quarantine_path)
     return valid_export_rows(parsed)

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_result(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table with the whole result, then read it back."""
+    """Replace the Parquet table at `path` with the whole result, then read it back.
+
+    This is the user activity job's output contract: the table always holds
+    the latest full summary.  Point it only at that job's own table.
+    """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -53,7 +53,10 @@ def quarantined_posts(raw: DataFrame) -> DataFrame:
 
 
 def load_typed_posts(raw: DataFrame, posts_path: str, quarantine_path: str) -> DataFrame:
-    """Write the typed posts and the quarantine; return the written posts table."""
-    typed_posts(raw).write.mode("overwrite").parquet(posts_path)
-    quarantined_posts(raw).write.mode("overwrite").parquet(quarantine_path)
+    """Write the typed posts and the quarantine to new folders; return the written posts table.
+
+    Existing folders are never replaced: the write fails if either exists.
+    """
+    typed_posts(raw).write.mode("errorifexists").parquet(posts_path)
+    quarantined_posts(raw).write.mode("errorifexists").parquet(quarantine_path)
     return raw.sparkSession.read.parquet(posts_path)
