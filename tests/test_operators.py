@@ -289,3 +289,4 @@ def test_mention_counts(spark):
     df = tweets(spark, [{"text": "hi @Bob and @x_1, mail a@b.c @@z"}, {"text": "@bob"}, {"text": None}])
     got = {r.mention: r["count"] for r in distributions.mention_counts(df).collect()}
     assert got == {"@bob": 2, "@x_1": 1, "@z": 1}
+
