@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpwork.functions.parsing import present
+from chirpwork.functions.parsing import post_time, present
 from chirpwork.functions.text import mentions_in_text
 
 
@@ -58,3 +58,35 @@ def mention_counts(posts: DataFrame) -> DataFrame:
     """
     mentions = posts.filter(F.col("text").isNotNull()).select(F.explode(mentions_in_text("text")).alias("mention"))
     return count_by(mentions, ["mention"])
+
+
+def language_shift(posts: DataFrame) -> DataFrame:
+    """Each account's main language per ISO week, and whether it changed since its last active week.
+
+    Rows need an author id, a real language and a usable post time.  The
+    main language has the most rows that week (ties: smallest code).  Weekly
+    counts are grouped aggregates; the comparison with the previous week is
+    a window over one summary row per (account, week), never over posts.
+    """
+    d = F.to_date(post_time("created_at"))
+    kept = posts.filter(F.col("user_id_str").isNotNull() & present("lang")).select(
+        "user_id_str",
+        F.extract(F.lit("YEAROFWEEK"), d).cast("int").alias("year"),
+        F.weekofyear(d).alias("week"),
+        "lang",
+    ).filter(F.col("week").isNotNull())
+    per_lang = count_by(kept, ["user_id_str", "year", "week", "lang"])
+    weekly = per_lang.groupBy("user_id_str", "year", "week").agg(
+        F.sum("count").alias("posts"),
+        F.min_by("lang", F.struct(-F.col("count"), F.col("lang"))).alias("top_lang"),
+    )
+    prev = F.lag("top_lang").over(Window.partitionBy("user_id_str").orderBy("year", "week"))
+    return weekly.select(
+        "user_id_str",
+        "year",
+        "week",
+        "posts",
+        "top_lang",
+        prev.alias("prev_top_lang"),
+        (prev.isNotNull() & (prev != F.col("top_lang"))).alias("switched"),
+    )

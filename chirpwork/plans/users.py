@@ -76,3 +76,7 @@ def user_posts_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.renamed_accounts(read_tweets(spark, data_dir))
+
+
+def language_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.language_shift(read_tweets(spark, data_dir))
