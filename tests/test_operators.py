@@ -290,3 +290,20 @@ def test_mention_counts(spark):
     got = {r.mention: r["count"] for r in distributions.mention_counts(df).collect()}
     assert got == {"@bob": 2, "@x_1": 1, "@z": 1}
 
+
+
+def test_language_shift_ties_and_switches(spark):
+    rows = [
+        {"created_at": "2020-10-05 10:00:00", "lang": "es"},
+        {"created_at": "2020-10-06 10:00:00", "lang": "en"},
+        {"created_at": "2020-10-12 10:00:00", "lang": "en"},
+        {"created_at": "2020-10-26 10:00:00", "lang": "fr"},
+        {"created_at": "2020-10-27 10:00:00", "lang": "NA"},
+        {"created_at": "NA", "lang": "de"},
+    ]
+    got = [tuple(r) for r in distributions.language_shift(tweets(spark, rows)).orderBy("week").collect()]
+    assert got == [
+        ("1", 2020, 41, 2, "en", None, False),
+        ("1", 2020, 42, 1, "en", "en", False),
+        ("1", 2020, 44, 1, "fr", "en", True),
+    ]
