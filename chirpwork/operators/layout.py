@@ -25,7 +25,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     the repartition.  A large input already has enough splits and is left as
     it is, with no shuffle.
     """
-    if df.isStreaming:
+    if df.isStreaming or not hasattr(df, "_jdf"):
+        # Streams keep their own layout; a Spark Connect client cannot see
+        # the physical plan, so it leaves the input as it is.
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if partition_count(df) >= parallelism:
