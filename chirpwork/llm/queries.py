@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpwork.llm import mixture, near_duplicates, packing, quality_bands, toxicity
+from chirpwork.llm import mixture, near_duplicates, packing, page_text, quality_bands, shards, toxicity
 
 #: The labelled columns, in the order of the chain: low quality, then toxicity.
 CATEGORIES = ["low_quality", "toxic"]
 
+#: Bytes of text in a shard, at most.
+SHARD_BYTES = 1 << 26
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -31,6 +34,16 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> list[toxicity.LinearMo
     return toxicity.train_toxicity(documents(spark, data_dir), marked, CATEGORIES)
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document."""
+    placed = shards.assign_shards(documents(spark, data_dir), SHARD_BYTES)
+    return placed.select("doc_id", "shard", "shard_bytes")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_bands.assess_quality(documents(spark, data_dir))
 
