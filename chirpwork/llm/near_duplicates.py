@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil, log1p
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,8 +30,8 @@ def band_layout(similarity: float, recall: float, max_hashes: int = 128) -> tupl
     fewer pairs that must be refused later.
     """
     for rows in range(max_hashes, 0, -1):
-        misses = 1 - similarity**rows
-        bands = 1 if misses <= 0 else int(np.ceil(np.log(1 - recall) / np.log(misses)))
+        shares = similarity**rows
+        bands = 1 if shares == 1 else ceil(log1p(-recall) / log1p(-shares))
         if bands * rows <= max_hashes:
             return bands, rows
     raise ValueError(f"no layout of {max_hashes} hashes reaches recall {recall} at similarity {similarity}")

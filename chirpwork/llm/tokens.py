@@ -22,6 +22,10 @@ MEMO_WORDS = 800_000
 PIECES = regex.compile(r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+#: The end of the Latin, Greek and Cyrillic letters.
+LAST_PLAIN = "\u052f"
+
+
 class WordIds:
     """Ids of words as little-endian unsigned 32-bit values."""
 
@@ -56,22 +60,22 @@ class WordIds:
 
     def _learn_pieces(self, pieces: list[str]) -> None:
         """One call for all new pieces; the tokenizer tells which ids belong to which."""
-        if not pieces:
-            return
-        found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
-        ids = np.asarray(found.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.asarray(found.word_ids), np.arange(len(pieces) + 1)) * 4
-        for piece, start, end in zip(pieces, ends.tolist(), ends[1:].tolist()):
-            self.pieces[piece] = ids[start:end]
+        if pieces:
+            found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+            ids = np.asarray(found.ids, "<u4").tobytes()
+            ends = np.searchsorted(np.asarray(found.word_ids), np.arange(len(pieces) + 1)) * 4
+            for piece, start, end in zip(pieces, ends.tolist(), ends[1:].tolist()):
+                self.pieces[piece] = ids[start:end]
 
 
 def _pieces(word: str) -> list[str] | None:
     """The lower-cased pieces of a word, or None where only the tokenizer itself can split it.
 
-    That holds for apostrophes (contractions), special tokens, and letters
-    whose lower case depends on their place in the word or is longer.
+    That holds for apostrophes (contractions), special tokens, letters whose
+    lower case depends on their place in the word or is longer, and scripts
+    whose characters Unicode versions may class differently.
     """
-    if "'" in word or "<|" in word or "Σ" in word:
+    if "'" in word or "<|" in word or "Σ" in word or max(word) > LAST_PLAIN:
         return None
     if not word.isascii():
         word = unicodedata.normalize("NFC", word)
