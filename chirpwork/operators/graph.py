@@ -62,7 +62,8 @@ def reply_pagerank(
     one more step decides whether to stop.  With damping d the remaining
     error is at most d / (1 - d) times that change (about 5.7 times for
     0.85), so the default tolerance leaves every rank within about 6e-8 of
-    the fixed point, relative to itself.
+    the fixed point, relative to itself.  Raises RuntimeError if
+    `max_iterations` steps do not reach the tolerance.
     """
     # Nodes and links are stored hash-partitioned by name, and the checkpoint
     # keeps that partitioning, so each step's join on the name moves only the
@@ -95,6 +96,8 @@ def reply_pagerank(
         x = compared.select("name", "x")
         if worst is None or worst <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the ranks still changed by {worst} after {done} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("name", (F.col("x") / total).alias("rank"))
 
@@ -106,10 +109,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
+def _stored_unkeyed(df: DataFrame) -> DataFrame:
+    """Store `df` without a partitioning by key.
+
+    A later join then shuffles both of its sides, and only such a join lets
+    Spark split the partition of a node with very many neighbours.
+    """
+    return _checkpointed(df.repartition(df.sparkSession.sparkContext.defaultParallelism))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest name of its neighbourhood."""
     nbrs = _undirected(edges)
-    low = nbrs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = _stored_unkeyed(nbrs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = nbrs.join(low, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
     return out.filter(F.col("hi") != F.col("lo")).distinct()
 
@@ -117,7 +129,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smaller = _undirected(edges).filter(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    low = _stored_unkeyed(smaller.groupBy("u").agg(F.min("v").alias("m")))
     leaves = smaller.join(low, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
     centres = low.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
     out = leaves.union(centres)
@@ -131,7 +143,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     turn each component into a star around its smallest name, in a number
     of rounds logarithmic in the graph size for typical graphs.  Returns
     (name, component, size) where `component` is the smallest name
-    connected to `name`.
+    connected to `name`.  Raises RuntimeError if `max_rounds` do not suffice.
     """
     nodes = edges.select(F.col("a").alias("name")).union(edges.select(F.col("b").alias("name"))).distinct()
     current = _checkpointed(
@@ -140,13 +152,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     for _ in range(max_rounds):
-        current = _checkpointed(_small_star(_large_star(current)))
+        current = _checkpointed(_small_star(_checkpointed(_large_star(current))))
         # A star forest: no node is both a leaf and a centre, and every leaf
         # has a single centre.
         linked = current.select(F.col("hi").alias("lo")).join(current.select("lo").distinct(), "lo")
         forked = current.groupBy("hi").count().filter(F.col("count") > 1)
         if linked.isEmpty() and forked.isEmpty():
             break
+    else:
+        raise RuntimeError(f"the components still changed after {max_rounds} rounds")
     labels = nodes.join(current.select(F.col("hi").alias("name"), F.col("lo").alias("component")), "name", "left")
     labelled = labels.select("name", F.coalesce("component", "name").alias("component"))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -88,3 +88,12 @@ def test_reply_edges_lower_case_and_drop_missing(spark):
     )
     got = {(r.source, r.target): r.replies for r in graph.reply_edges(df).collect()}
     assert got == {("ann", "bob"): 2, ("cy", "cy"): 1}
+
+
+def test_results_that_still_change_are_refused(spark):
+    path = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(path, max_rounds=1)
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 2)], "source string, target string, replies long")
+    with pytest.raises(RuntimeError):
+        graph.reply_pagerank(edges, tolerance=0.0, max_iterations=2, block=2)
