@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from chirpwork.functions.common import as_column
 
 # The only accepted form of a post time, read as UTC wall-clock time.
-POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A count: optional sign, digits, optionally a dot and more digits.  Group 1 is
 # the integer part, which is the value.
-COUNT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+COUNT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 # A decimal number with optional sign and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The crawler's spelling of a missing value, next to NULL.
 MISSING_MARKER = "NA"

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chirpwork.functions.sentiment import DEFAULT_ALPHA, normalise_score
+from chirpwork.functions.sentiment import DEFAULT_ALPHA, normalise_score, token_valence
 from chirpwork.functions.text import TOKEN_EDGE_PATTERN, split_whitespace
 
 # Degree words that raise the intensity of the word they precede.
@@ -102,9 +102,9 @@ def word_windows() -> Column:
     )
 
 
-def word_terms(z: Column, pos: Column, but_at: Column, lexicon_map: Column, w: RuleWeights = RuleWeights()) -> list[Column]:
+def word_terms(z: Column, pos: Column, but_at: Column, lexicon: Column, w: RuleWeights = RuleWeights()) -> list[Column]:
     """A word's adjusted valence and its capital-letter boost, contrast factor applied."""
-    v = F.coalesce(F.try_element_at(lexicon_map, z["w"]), F.lit(0.0))
+    v = token_valence(lexicon, z["w"])
     sign = F.signum(v)
     boost = _degree(z["p1"], w) + _degree(z["p2"], w) * F.lit(0.95) + _degree(z["p3"], w) * F.lit(0.9)
     negated = _negates(z["p1"]) | _negates(z["p2"]) | _negates(z["p3"])
@@ -127,7 +127,7 @@ def combine_terms(base_sum: Column, caps_sum: Column, mixed: Column, bangs: Colu
                   present: Column, w: RuleWeights = RuleWeights()) -> Column:
     """The compound score from a text's summed terms and its row-level facts."""
     total = base_sum + F.when(mixed, caps_sum).otherwise(F.lit(0.0))
-    quest = F.when(questions > 1, F.least(questions * F.lit(w.question), F.lit(w.max_question_bonus))).otherwise(
+    quest = F.when(questions > 3, F.lit(w.max_question_bonus)).when(questions > 1, questions * F.lit(w.question)).otherwise(
         F.lit(0.0)
     )
     emphasis = F.least(bangs, F.lit(w.max_exclamations)) * F.lit(w.exclamation) + quest

@@ -17,29 +17,44 @@ POSITIVE, NEUTRAL, NEGATIVE = "positive", "neutral", "negative"
 LABELS = (POSITIVE, NEUTRAL, NEGATIVE)
 
 
+#: Parts of an inlined lexicon.  A token's hash names its part, so a lookup
+#: compares the token with a few entries however large the lexicon is.
+LEXICON_PARTS = 4096
+
+
+def lexicon_part(token: Column) -> Column:
+    """The part of the lexicon that holds a token."""
+    return F.pmod(F.xxhash64(token), F.lit(LEXICON_PARTS)).cast("int")
+
+
+def token_valence(lexicon: Column, token: Column) -> Column:
+    """A token's valence in an inlined lexicon, an array of map<token, valence>; 0 if it has none."""
+    return F.coalesce(F.try_element_at(F.get(lexicon, lexicon_part(token)), token), F.lit(0.0))
+
+
 def normalise_score(s: Column, alpha: float = DEFAULT_ALPHA) -> Column:
     """Squash a valence sum into (-1, 1); 0 stays 0."""
     return s / F.sqrt(s * s + F.lit(alpha))
 
 
-def valence_sum(text, lexicon_map: Column) -> Column:
+def valence_sum(text, lexicon: Column) -> Column:
     """Sum of lexicon valences over the text's tokens, every occurrence counted.
 
-    `lexicon_map` is a map<string, double> column.  NULL text sums to 0.
+    `lexicon` is an inlined lexicon, as in `token_valence`.  NULL text sums to 0.
     """
     text = as_column(text)
     tokens = lexicon_tokens(text)
     total = F.aggregate(
         tokens,
         F.lit(0.0),
-        lambda acc, t: acc + F.coalesce(F.try_element_at(lexicon_map, t), F.lit(0.0)),
+        lambda acc, t: acc + token_valence(lexicon, t),
     )
     return F.coalesce(F.when(text.isNotNull(), total), F.lit(0.0))
 
 
-def lexicon_score(text, lexicon_map: Column, alpha: float = DEFAULT_ALPHA) -> Column:
+def lexicon_score(text, lexicon: Column, alpha: float = DEFAULT_ALPHA) -> Column:
     """Compound lexicon score of the raw text; NULL or empty text scores 0.0."""
-    return normalise_score(valence_sum(text, lexicon_map), alpha)
+    return normalise_score(valence_sum(text, lexicon), alpha)
 
 
 def sentiment_label(score, threshold: float = DEFAULT_THRESHOLD) -> Column:

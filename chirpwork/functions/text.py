@@ -35,10 +35,19 @@ TOKEN_EDGE_PATTERN = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 def clean_text(c="text") -> Column:
     """Delete named entities, collapse whitespace runs to one space, trim.
 
-    NULL stays NULL and case is kept.  Cleaning twice equals cleaning once.
+    NULL stays NULL and case is kept.  Deleting an entity can join the ends of
+    another one, so deletion goes on until none is left (each takes a `;`), and
+    cleaning twice equals cleaning once.
     """
     c = as_column(c)
-    no_entities = F.regexp_replace(c, NAMED_ENTITY_PATTERN, "")
+    once = F.regexp_replace(c, NAMED_ENTITY_PATTERN, "")
+    marks = F.length(once) - F.length(F.replace(once, F.lit(";"), F.lit("")))
+    again = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(marks, F.lit(1))),
+        once,
+        lambda text, _: F.regexp_replace(text, NAMED_ENTITY_PATTERN, ""),
+    )
+    no_entities = F.when(once.rlike(NAMED_ENTITY_PATTERN), again).otherwise(once)
     collapsed = F.regexp_replace(no_entities, WHITESPACE_RUN_PATTERN, " ")
     return F.trim(collapsed)
 

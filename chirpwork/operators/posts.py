@@ -57,12 +57,15 @@ def daily_sample(
 
     Each row is kept with probability `fraction`, whatever its content, so
     every day's sample size concentrates around fraction times its rows.
-    The same seed over the same input files gives the same rows.
+    The draw is a hash of the seed and the row's place in its file, so the same
+    seed over the same input files gives the same rows however Spark splits
+    them.  `posts` must be read from files.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    rows = posts_between(posts, start, end)
     if fraction == 1.0:
-        return rows
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+        return posts_between(posts, start, end)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    rows = posts_between(posts.withColumn("_draw", F.shiftrightunsigned(draw, 11) * F.lit(2.0**-53)), start, end)
+    return rows.filter(F.col("_draw") < fraction).drop("_draw")
 

@@ -1,6 +1,6 @@
 """Lexicon sentiment of posts, and its breakdowns by keyword, candidate, day and language.
 
-Scoring is a projection: the lexicon is folded into one map that Spark ships
+Scoring is a projection: the lexicon is folded into one value that Spark ships
 with the plan, and each text's tokens are looked up inside the task.  No post
 is shuffled to be scored.  A lexicon above the size bound is scored by a
 shuffle join on the token instead.
@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import present
-from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, fits_lookup, lookup_value
+from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, LookupTooLarge, fits_lookup, lookup_value
 from chirpwork.functions.sentiment import (
     DEFAULT_ALPHA,
     DEFAULT_THRESHOLD,
     LABELS,
+    LEXICON_PARTS,
     NEGATIVE,
     NEUTRAL,
     POSITIVE,
+    lexicon_part,
     lexicon_score,
     normalise_score,
     sentiment_label,
@@ -32,9 +34,16 @@ from chirpwork.operators.layout import spread_for_cpu
 from chirpwork.operators.timeline import dated_posts
 
 
-def lexicon_map(lexicon: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Column:
-    """The lexicon as one map<token, valence> value."""
-    return lookup_value(lexicon, F.map_from_entries(F.collect_list(F.struct("token", "valence"))), max_rows)
+def inlined_lexicon(lexicon: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Column:
+    """The lexicon as one value: an array of small maps, found by the token's hash."""
+    entries = F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("entries")
+    parts = lexicon.groupBy(lexicon_part(F.col("token")).alias("part")).agg(entries)
+    every = lexicon.sparkSession.range(LEXICON_PARTS).select(F.col("id").cast("int").alias("part"))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "entries")), lambda a, b: a["part"] - b["part"])
+    value = F.transform(in_order, lambda p: p["entries"])
+    if not fits_lookup(lexicon, max_rows):
+        raise LookupTooLarge(f"the lexicon has more than {max_rows} rows")
+    return every.join(parts, "part", "left").agg(value.alias("value")).scalar()
 
 
 def _score_by_join(posts: DataFrame, lexicon: DataFrame, text: str, alpha: float) -> DataFrame:
@@ -60,7 +69,7 @@ def score_posts(
 ) -> DataFrame:
     """Every row with `sentiment` (compound lexicon score) and `sentiment_label`."""
     if fits_lookup(lexicon, max_lexicon_rows):
-        with_lex = posts.withColumn("_lexicon", lexicon_map(lexicon, max_lexicon_rows))
+        with_lex = posts.withColumn("_lexicon", inlined_lexicon(lexicon, max_lexicon_rows))
         scored = with_lex.withColumn("sentiment", lexicon_score(F.col(text), F.col("_lexicon"), alpha)).drop("_lexicon")
     else:
         scored = _score_by_join(posts, lexicon, text, alpha)
@@ -232,7 +241,7 @@ def candidate_cooccurrence(posts: DataFrame, candidates: DataFrame) -> DataFrame
 
 def entity_aliases(candidates: DataFrame) -> DataFrame:
     """Search keywords per candidate: the lower-cased name and its second word."""
-    lowered = F.lower(F.col("entity"))
+    lowered = F.lower(F.trim("entity"))
     second = F.get(F.split(lowered, " +"), 1)
     return candidates.select("entity", F.array_compact(F.array(lowered, second)).alias("aliases"))
 
@@ -259,7 +268,7 @@ def rule_based_sentiment(posts: DataFrame, lexicon: DataFrame, weights=None) ->
         *facts,
         F.array_position("_words", "but").alias("_but_at"),
         F.posexplode_outer(word_windows()).alias("_pos", "_z"),
-        lexicon_map(lexicon).alias("_lexicon"),
+        inlined_lexicon(lexicon).alias("_lexicon"),
     )
     terms = windows.select(
         *facts, *word_terms(F.col("_z"), F.col("_pos"), F.col("_but_at"), F.col("_lexicon"), w)

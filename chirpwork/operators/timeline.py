@@ -211,4 +211,4 @@ def backfill_daily_volume(posts: DataFrame, dates, path: str) -> DataFrame:
                 f"INSERT OVERWRITE {table} PARTITION (created_at = DATE'{d.isoformat()}') "
                 "SELECT CAST(NULL AS BIGINT) AS count WHERE false"
             )
-    return spark.read.parquet(path).select("created_at", "count")
+    return spark.read.schema("count bigint, created_at date").parquet(path).select("created_at", "count")

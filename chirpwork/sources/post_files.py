@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from chirpwork.sources.tables import TWEET_SCHEMA
 
-# Columns every analysis of the tweet table relies on.
-REQUIRED_TWEET_COLUMNS = ("tweet_id", "user_id_str", "screen_name", "created_at", "text")
+# Columns that tweet files must have.
+REQUIRED_TWEET_COLUMNS = tuple(TWEET_SCHEMA.fieldNames())
 
 
 class InputError(ValueError):

@@ -12,7 +12,7 @@ scheduled runs; the same queries also run continuously with another trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -73,8 +73,9 @@ def posts_table(spark: SparkSession, table: str) -> DataFrame:
 
 def hourly_volume_stream(stream: DataFrame) -> DataFrame:
     """Posts per hour of posting; no watermark, so late rows are always counted."""
-    t = post_time("created_at")
-    timed = stream.select(F.date_trunc("hour", t).alias("hour_start")).filter(F.col("hour_start").isNotNull())
+    # Truncated as text, since date_trunc gives a time in the session's zone.
+    hour = F.concat(F.substring("created_at", 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
+    timed = stream.select(F.when(post_time("created_at").isNotNull(), hour).alias("hour_start")).filter(F.col("hour_start").isNotNull())
     return timed.groupBy("hour_start").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -127,6 +128,11 @@ def candidate_sentiment_result(spark: SparkSession, table: str, candidates: Data
 # Windowed counts that close after a lateness allowance.
 
 
+def _utc_clock(instant: str) -> Column:
+    """The UTC wall-clock time of an instant, whatever the session's zone."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
+
 def windowed_volume_stream(stream: DataFrame, lateness: str = "1 hour", window: str = "1 hour") -> DataFrame:
     """Posts per event-time window, emitted once the watermark passes the window's end.
 
@@ -134,7 +140,8 @@ def windowed_volume_stream(stream: DataFrame, lateness: str = "1 hour", window:
     window has already closed are dropped, and the state of closed windows
     is released, so the state stays bounded however long the stream runs.
     """
-    event = post_time("created_at").cast("timestamp")
+    # Watermarks need instants: the wall-clock time is read as UTC here, and written as UTC below.
+    event = F.when(post_time("created_at").isNotNull(), F.concat("created_at", F.lit("Z")).try_cast("timestamp"))
     timed = stream.select(event.alias("event_time")).filter(F.col("event_time").isNotNull())
     counted = (
         timed.withWatermark("event_time", lateness)
@@ -142,8 +149,8 @@ def windowed_volume_stream(stream: DataFrame, lateness: str = "1 hour", window:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return counted.select(
-        F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("hour_end"),
+        _utc_clock("w.start").alias("hour_start"),
+        _utc_clock("w.end").alias("hour_end"),
         "count",
     )
 

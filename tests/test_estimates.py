@@ -81,6 +81,11 @@ def test_daily_sample_bounds_and_repeatability(spark):
     a = posts.daily_sample(df, f, seed=5)
     b = posts.daily_sample(df, f, seed=5)
     assert_same_rows(a.collect(), b.collect())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert_same_rows(posts.daily_sample(read_tweets(spark, data_dir("0.01")), f, seed=5).collect(), b.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     full = {r.post_date: r["count"] for r in posts.daily_sample(df, 1.0, seed=5).groupBy("post_date").count().collect()}
     got = {r.post_date: r["count"] for r in a.groupBy("post_date").count().collect()}
     for d, n in full.items():

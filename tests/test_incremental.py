@@ -80,6 +80,28 @@ def test_ingest_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     assert_same_rows(jobs.posts_table(spark, table).collect(), posts.dedupe_posts(everything).collect())
 
 
+@pytest.fixture()
+def half_hour_zone(spark):
+    """A session zone whose hours start at half past the UTC hour."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_streams_count_utc_hours_in_any_session_zone(spark, scratch_dir, half_hour_zone):
+    landing, midnight = f"{scratch_dir}/landing", dt.datetime(2020, 10, 1)
+    rows = [{"tweet_id": i, "created_at": f"2020-10-01 0{i}:10:00", "collected_at": midnight} for i in (0, 1, 5)]
+    deliver(spark, rows, landing, f"{scratch_dir}/s1", 1)
+    hours, windows = f"{scratch_dir}/hours", f"{scratch_dir}/windows"
+    jobs.run_running_counts(jobs.hourly_volume_stream(jobs.tweet_stream(spark, landing)), hours, f"{scratch_dir}/c1")
+    jobs.run_closed_windows(jobs.windowed_volume_stream(jobs.tweet_stream(spark, landing)), windows, f"{scratch_dir}/c2")
+    got = jobs.running_counts_result(spark, hours, "hour_start timestamp_ntz, count bigint", ["hour_start"]).collect()
+    assert sorted(r.hour_start for r in got) == [midnight.replace(hour=h) for h in (0, 1, 5)]
+    closed = jobs.closed_windows_result(spark, windows).collect()
+    assert sorted(r.hour_start for r in closed) == [midnight, midnight.replace(hour=1)]
+
+
 def test_hourly_volume_counts_late_rows(spark, scratch_dir):
     table, ckpt = f"{scratch_dir}/counts", f"{scratch_dir}/ckpt"
     everything = run_twice(
@@ -210,3 +232,8 @@ def test_account_merges_equal_a_rebuild(spark):
     everything = old.unionByName(new)
     assert_same_rows(merged_current.collect(), accounts.current_accounts(everything).collect())
     assert_same_rows(merged_history.collect(), accounts.account_history(everything).collect())
+
+
+def test_daily_volume_backfill_of_dates_without_posts(spark, scratch_dir):
+    df = tweets(spark, [{"created_at": "2020-10-01 10:00:00"}])
+    assert timeline.backfill_daily_volume(df, ["2020-10-09"], f"{scratch_dir}/days").count() == 0

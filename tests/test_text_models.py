@@ -123,7 +123,7 @@ def brute_force_rule_score(text, lexicon, w=None):
             caps_sum += sign * w.caps * mult * contrast
     total = base + (caps_sum if mixed else 0.0)
     qs = text.count("?")
-    emphasis = min(text.count("!"), w.max_exclamations) * w.exclamation + (min(qs * w.question, w.max_question_bonus) if qs > 1 else 0.0)
+    emphasis = min(text.count("!"), w.max_exclamations) * w.exclamation + (0.0 if qs < 2 else qs * 0.18 if qs < 4 else 0.96)
     if total > 0:
         total += emphasis
     elif total < 0:
