@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpwork.functions.common import ship_with_tasks
 from chirpwork.sources.sinks import reliable_checkpoint
 
 #: Rows of a lookup table that are still sent whole to every executor (a few MB of keys and numbers).
@@ -19,3 +23,13 @@ def lookup_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """
     stored = reliable_checkpoint(table)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a worker holds few texts as Python strings at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
-from chirpwork.llm.frames import lookup_side
+from chirpwork.llm.frames import few_rows, lookup_side
 from chirpwork.llm.shingles import Shingler, mixed, powers
 from chirpwork.operators.graph import connected_components
 from chirpwork.sources.sinks import reliable_checkpoint
@@ -61,7 +61,7 @@ def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame
 
     def sign(batches):
         shingler = Shingler(words)
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [band_hashes(shingler.hashes(t), bands, rows) for t in batch.column(1).to_pylist()]
             if found:
                 lists = pa.ListArray.from_arrays(
@@ -107,7 +107,7 @@ def _gram_sets(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 
     def collect(batches):
         shingler = Shingler(words)
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [np.unique(shingler.hashes(t).astype(np.uint32)).view(np.int32) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["node", "grams"]

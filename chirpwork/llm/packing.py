@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from chirpwork.functions.common import ship_with_tasks
+from chirpwork.llm.frames import few_rows
 from chirpwork.llm.tokens import word_ids
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -48,27 +49,21 @@ def pack_documents(
         end = np.asarray([end_id], "<u4").tobytes()
         first_id = TaskContext.get().partitionId() << 33
         waiting, tokens = [], 0
-        for batch in batches:
-            for rows in _slices(batch, 256):
-                ids = encode([t or "" for t in rows.column(1).to_pylist()])
-                for doc, text_ids in zip(rows.column(0).to_pylist(), ids):
-                    waiting.append((doc, text_ids + end))
-                    tokens += len(text_ids) // 4 + 1
-                    if len(waiting) == WINDOW_DOCUMENTS or tokens >= WINDOW_TOKENS:
-                        first_id, packed = pack_window(waiting, sequence_tokens, attention_weight, first_id)
-                        yield packed
-                        waiting, tokens = [], 0
+        for batch in few_rows(batches):
+            ids = encode([t or "" for t in batch.column(1).to_pylist()])
+            for doc, text_ids in zip(batch.column(0).to_pylist(), ids):
+                waiting.append((doc, text_ids + end))
+                tokens += len(text_ids) // 4 + 1
+                if len(waiting) == WINDOW_DOCUMENTS or tokens >= WINDOW_TOKENS:
+                    first_id, packed = pack_window(waiting, sequence_tokens, attention_weight, first_id)
+                    yield packed
+                    waiting, tokens = [], 0
         if waiting:
             yield pack_window(waiting, sequence_tokens, attention_weight, first_id)[1]
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
 
 
-def _slices(batch: pa.RecordBatch, rows: int):
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-
-
 def pack_window(docs: list, size: int, attention_weight: float, next_id: int) -> tuple[int, pa.RecordBatch]:
     """Pack (doc_id, id bytes) pairs; returns the next free sequence id and the pieces."""
     pieces, rests = [], []  # (document, start, length, sequence, offset)

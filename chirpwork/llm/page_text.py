@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
-from chirpwork.llm.frames import lookup_side
+from chirpwork.llm.frames import few_rows, lookup_side
 
 #: Elements that never hold main text, and those that say that they do.
 ASIDE_TAGS = frozenset(
@@ -117,7 +117,7 @@ def _tree_rows(pages: DataFrame) -> DataFrame:
     """
 
     def read(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for site, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = page_blocks(html or "")
@@ -192,7 +192,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     joined = pages.select("page_id", "url", "html", site_of("url").alias("site")).join(branches, "site", "left")
 
     def read(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             html, weak = batch.column("html").to_pylist(), batch.column("branches").to_pylist()
             texts = [main_text(h or "", set(b or ())) for h, b in zip(html, weak)]
             yield pa.RecordBatch.from_arrays(

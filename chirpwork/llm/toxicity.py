@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
+from chirpwork.llm.frames import few_rows
 
 #: Words, and single marks between them.
 TERM = re.compile(r"\w+|[^\w\s]")
@@ -124,7 +126,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) ->
     columns = [f"y{i}" for i in range(len(categories))]
 
     def found(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             lists = [" ".join(sorted(terms(t or ""))) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(lists, pa.string()), *[batch.column(c) for c in columns]],
@@ -133,7 +135,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str]) ->
 
     schema = ", ".join(["doc_id long", "terms string", *[f"{c} int" for c in columns]])
     sample = rows.mapInArrow(found, schema).toArrow().sort_by([("doc_id", "ascending"), ("terms", "ascending")])
-    texts = [set(t.split()) for t in sample.column("terms").to_pylist()]
+    # A term in too few documents cannot tell anything; without those the sample is small.
+    lists = sample.column("terms")
+    held = Counter(term for text in lists for term in text.as_py().split())
+    common = {term: term for term, n in held.items() if n >= MIN_DOCUMENTS}
+    texts = [{common[t] for t in text.as_py().split() if t in common} for text in lists]
     return fit_chain(texts, np.column_stack([sample.column(c).to_numpy() for c in columns]))
 
 
@@ -146,7 +152,7 @@ def score_toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[s
     names = [f"p_{c}" for c in categories]
 
     def scored(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             p = [predict(chain, t or "") for t in batch.column(1).to_pylist()]
             if p:
                 columns = [pa.array(c, pa.float64()) for c in zip(*p)]
@@ -164,7 +170,7 @@ def drop_toxic(docs: DataFrame, chain: list[LinearModel], limit: float = 0.5) ->
     text = docs.columns.index("text")
 
     def kept(batches):
-        for batch in batches:
+        for batch in few_rows(batches):
             keep = [predict(chain, t or "")[-1] < limit for t in batch.column(text).to_pylist()]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
