@@ -6,7 +6,7 @@ from math import ceil, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
@@ -15,11 +15,12 @@ from chirpwork.llm.shingles import Shingler, mixed, powers
 from chirpwork.operators.graph import connected_components
 from chirpwork.sources.sinks import reliable_checkpoint
 
-#: Each text is compared with so many followers in a bucket, in an order that differs by bucket.
-FOLLOWERS = 3
+#: Texts, and n-grams of their texts, in a part of a bucket; two parts are compared in one task's memory.
+PART_TEXTS = 500
+PART_GRAMS = 4_000_000
 
-#: Texts of a bucket that are ordered together; larger buckets are split at random.
-BUCKET_PART = 1000
+#: N-grams whose texts are compared in one step.
+STEP_GRAMS = 4096
 
 
 def band_layout(similarity: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
@@ -57,49 +58,47 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, node, row, buckets) of every document."""
+    """(doc_id, node, row, size, buckets) of every document; `size` is its number of n-grams."""
 
     def sign(batches):
         shingler = Shingler(words)
         for batch in few_rows(batches):
-            found = [band_hashes(shingler.hashes(t), bands, rows) for t in batch.column(1).to_pylist()]
+            grams = [shingler.hashes(t) for t in batch.column(1).to_pylist()]
+            found = [band_hashes(g, bands, rows) for g in grams]
             if found:
+                sizes = pa.array([len(g) for g in grams], pa.int64())
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(len(found) + 1) * bands, pa.int32()), pa.array(np.concatenate(found))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).cast(pa.int64()), batch.column(2), batch.column(3), lists],
-                    ["doc_id", "node", "row", "buckets"],
+                    [batch.column(0).cast(pa.int64()), batch.column(2), batch.column(3), sizes, lists],
+                    ["doc_id", "node", "row", "size", "buckets"],
                 )
 
-    return _keyed(docs).mapInArrow(sign, "doc_id long, node long, row long, buckets array<long>")
+    return _keyed(docs).mapInArrow(sign, "doc_id long, node long, row long, size long, buckets array<long>")
 
 
-def _candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of texts that share a bucket.
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """(node, buckets): the buckets in which each text meets others, in order, with their number of parts.
 
-    In each bucket a text meets the bucket's first text and its next followers,
-    so the pairs grow with the bucket's size and not with its square.  A bucket
-    of up to four texts gives all its pairs.  The order differs by bucket, so
-    the several buckets that similar texts share give further pairs.
+    Of several buckets with the same texts, one is kept.
     """
-    placed = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = (
-        placed.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("leader"))
-        .filter("n > 1")
+    placed = texts.select("node", "size", F.explode("buckets").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("size").alias("grams"),
+        F.min("node").alias("least"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
     )
-    members = placed.join(shared, "bucket").withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BUCKET_PART))
-    )
-    order = Window.partitionBy("bucket", "part").orderBy(F.xxhash64("node", "bucket"), "node")
-    partners = F.array("leader", *[F.lead("node", i).over(order) for i in range(1, FOLLOWERS + 1)])
-    pairs = members.select("node", partners.alias("partners")).select("node", F.explode("partners").alias("partner"))
-    return (
-        pairs.filter("node != partner")
-        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-        .distinct()
+    parts = F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("grams") / PART_GRAMS))
+    kept = (
+        shared.filter("n > 1")
+        .groupBy("n", "grams", "least", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", parts.alias("parts"))
     )
+    met = placed.join(lookup_side(kept), "bucket").select("node", F.struct("bucket", "parts").alias("bucket"))
+    return met.groupBy("node").agg(F.sort_array(F.collect_list("bucket")).alias("buckets"))
 
 
 def _gram_sets(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -117,12 +116,93 @@ def _gram_sets(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(collect, "node long, grams array<int>").dropDuplicates(["node"])
 
 
+def common_values(owners: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of `n` sets share; `values[i]` belongs to set `owners[i]`."""
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    repeated = times > 1
+    chosen = repeated[column]
+    owners, column = owners[chosen], (np.cumsum(repeated) - 1)[column[chosen]]
+    order = np.argsort(column)
+    owners, column = owners[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    total = int(repeated.sum())
+    for start in range(0, total, STEP_GRAMS):
+        first, last = np.searchsorted(column, [start, start + STEP_GRAMS])
+        holds = np.zeros((n, min(STEP_GRAMS, total - start)), np.float32)
+        holds[owners[first:last], column[first:last] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(owners, values, lengths) of a column of lists."""
+    lists = column.combine_chunks()
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lengths)), lengths), lists.flatten().to_numpy(zero_copy_only=False), lengths
+
+
+def _matches(placed: DataFrame, similarity: float) -> DataFrame:
+    """(node, root, partners) per task: what the comparison of all texts of two parts of a bucket found.
+
+    A pair of texts counts in the first bucket that both are in.  `partners` has
+    the documents whose texts match the node's, and `root` is a text to which
+    the node is connected by matches.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, copies, own = (table.column(c).to_numpy() for c in ("node", "copies", "part"))
+        bucket, low, high = (table.column(c)[0].as_py() for c in ("bucket", "low", "high"))
+        n = len(nodes)
+        owners, grams, sizes = _lists(table.column("grams"))
+        common = common_values(owners, grams, n)
+        # Rounding must not refuse a pair that lies exactly at the limit.
+        match = common * (1 + similarity) >= similarity * np.add.outer(sizes, sizes) - 1e-6
+        owners, buckets, _ = _lists(table.column("shared"))
+        earlier = buckets < bucket
+        match &= common_values(owners[earlier], buckets[earlier], n) == 0
+        if low != high:
+            match &= own[:, None] != own
+        np.fill_diagonal(match, False)
+        root = np.arange(n)
+        while True:
+            reached = np.minimum(root, np.where(match, root, n).min(axis=1))
+            if (reached == root).all():
+                break
+            root = reached
+        some = match.any(axis=1)
+        found = [nodes[some], nodes[root[some]], (match @ copies)[some]]
+        return pa.table([pa.array(c, pa.int64()) for c in found], ["node", "root", "partners"])
+
+    def places(b):
+        part = F.pmod(F.xxhash64("node"), b["parts"])
+        return F.transform(
+            F.sequence(F.lit(0).cast("long"), b["parts"] - 1),
+            lambda other: F.struct(
+                b["bucket"].alias("bucket"),
+                F.least(part, other).alias("low"),
+                F.greatest(part, other).alias("high"),
+                part.alias("part"),
+            ),
+        )
+
+    spots = F.explode(F.flatten(F.transform("buckets", places))).alias("spot")
+    spread = placed.select("node", "copies", "grams", F.col("buckets.bucket").alias("shared"), spots)
+    tasks = spread.select("node", "copies", "grams", "shared", "spot.*").groupBy("bucket", "low", "high")
+    return tasks.applyInArrow(compare, "node long, root long, partners long")
+
+
 def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.999):
-    """(texts, links) of a corpus.
+    """(texts, matches) of a corpus.
 
     `texts` has a row per distinct text: node, its number of copies, the id and
-    row hash of its first document.  `links` has the pairs (a, b) of nodes whose
-    n-gram sets reach the similarity.
+    row hash of its first document.  `matches` has (node, root, partners), once
+    or more per text whose n-gram set reaches the similarity with another's: a
+    text connected to it, and a number of similar documents.  The numbers of
+    all its rows add up to all documents with a similar text.
+
+    Every two texts that share a band are compared, in tasks that hold two
+    parts of a bucket.  Only sums and one connection per text leave a task, so
+    the result grows with the texts and not with their pairs.
     """
     bands, rows = band_layout(similarity, recall)
     signed = reliable_checkpoint(_signatures(docs, words, bands, rows))
@@ -132,23 +212,16 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
             "node", "copies", F.col("first.doc_id").alias("doc_id"), F.col("first.row").alias("row")
         )
     )
-    once = signed.join(texts.select("row"), "row", "left_semi").select("node", "buckets").dropDuplicates(["node"])
-    pairs = reliable_checkpoint(_candidate_pairs(once))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    grams = reliable_checkpoint(_gram_sets(docs, texts.join(needed, "node", "left_semi"), words))
-    compared = pairs.join(grams.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a").join(
-        grams.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b"
-    )
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b")
-    links = compared.select("a", "b", common.alias("common"), either.alias("either")).filter(
-        F.col("common") >= similarity * (F.col("either") - F.col("common"))
-    )
-    return texts, reliable_checkpoint(links.select("a", "b"))
+    once = signed.join(texts.select("row"), "row", "left_semi").select("node", "size", "buckets")
+    shared = reliable_checkpoint(_shared_buckets(once.dropDuplicates(["node"])))
+    met = texts.join(shared, "node")
+    placed = met.select("node", "copies", "buckets").join(_gram_sets(docs, met, words), "node")
+    return texts, reliable_checkpoint(_matches(placed, similarity))
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """(node, class_id, leads) of texts with links; each class has one leading text, with its smallest id."""
+def _classes(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    """(node, class_id, leads) of texts with matches; each class has one leading text, with its smallest id."""
+    links = matches.select(F.col("node").alias("a"), F.col("root").alias("b"))
     groups = connected_components(links).select(F.col("name").alias("node"), "component")
     named = reliable_checkpoint(groups.join(texts.select("node", "doc_id"), "node"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
@@ -168,24 +241,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, words: int
     compared with each other.
 
     Returns doc_id, class_id (the smallest document id of the class) and n_links:
-    the copies of the document, and the documents with texts that it was
-    confirmed to resemble.  In groups of many different near copies, not every
-    pair is compared, so there n_links can be lower than the number of similar
-    documents; the class is the same.
+    the copies of the document, and all documents with a similar text that share
+    a band with it, which pairs at the similarity do with probability `recall`.
 
     A NULL text counts as empty.  All texts without words are alike, and a text
     with fewer words than an n-gram has is one n-gram.  Repeated rows count as
     copies.  An empty table gives no rows.
     """
-    texts, links = similar_texts(docs, similarity, words, recall)
-    both = links.union(links.select("b", "a"))
-    partners = (
-        both.join(texts.select(F.col("node").alias("b"), "copies"), "b")
-        .groupBy(F.col("a").alias("node"))
-        .agg(F.sum("copies").alias("partners"))
-    )
+    texts, matches = similar_texts(docs, similarity, words, recall)
+    partners = matches.groupBy("node").agg(F.sum("partners").alias("partners"))
     told = (
-        texts.join(_classes(texts, links), "node", "left")
+        texts.join(_classes(texts, matches), "node", "left")
         .join(partners, "node", "left")
         .select(
             "node",
@@ -201,8 +267,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int =
 
     All columns are kept.  See `near_duplicate_classes` for the odd cases.
     """
-    texts, links = similar_texts(docs, similarity, words, recall)
-    followers = _classes(texts, links).filter("not leads")
+    texts, matches = similar_texts(docs, similarity, words, recall)
+    followers = _classes(texts, matches).filter("not leads")
     keep = texts.join(followers, "node", "left_anti").select("row")
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row"))
     return rows.join(keep, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

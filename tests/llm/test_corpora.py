@@ -31,10 +31,10 @@ def plain_links(texts):
     return links
 
 
-def near_copies():
-    """Groups of texts that differ in a few words, and texts of their own."""
+def near_copies(sizes):
+    """Groups of texts that differ in a few words."""
     rng, texts, n = random.Random(5), {}, 0
-    for size in [1] * 20 + [2, 2, 3, 4, 6]:
+    for size in sizes:
         words = prose(n + 1000, 300).split()
         for _ in range(size):
             copy = list(words)
@@ -45,8 +45,11 @@ def near_copies():
     return texts
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    texts = near_copies()
+@pytest.mark.parametrize(("sizes", "part"), [([1] * 20 + [2, 2, 3, 4, 6], 500), ([1, 2, 90], 20)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, sizes, part):
+    """Also where a group of different texts is compared in several parts."""
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part)
+    texts = near_copies(sizes)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     want = plain_links(texts)
@@ -71,6 +74,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_classes(no_documents(spark)).count() == 0
 
 
+def test_common_values_over_several_steps(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "STEP_GRAMS", 5)
+    rng = random.Random(2)
+    sets = [set(rng.sample(range(40), n)) for n in (0, 3, 10, 17, 25, 40)]
+    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    got = near_duplicates.common_values(owners, np.array([v for x in sets for v in x]), len(sets))
+    assert all(got[i, j] == len(a & b) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
 def test_band_layout_reaches_the_recall():
     for similarity, recall in [(0.8, 0.999), (0.8, 0.9), (0.5, 0.95), (1.0, 0.999)]:
         bands, rows = near_duplicates.band_layout(similarity, recall)
