@@ -42,9 +42,11 @@ def current_accounts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _touched(stored: DataFrame, new_snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    ids = new_snapshots.select("user_id_str").distinct()
-    return ids, stored.join(ids, "user_id_str", "left_anti")
+def _touched(stored: DataFrame, seen: DataFrame, new_snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(snapshots of accounts with new ones, stored rows of all others); NULL ids are one account."""
+    ids = new_snapshots.select(F.col("user_id_str").alias("_id")).distinct()
+    same = F.col("user_id_str").eqNullSafe(F.col("_id"))
+    return seen.join(ids, same, "left_semi"), stored.join(ids, same, "left_anti")
 
 
 def merge_current_accounts(stored: DataFrame, all_snapshots: DataFrame, new_snapshots: DataFrame) -> DataFrame:
@@ -53,8 +55,7 @@ def merge_current_accounts(stored: DataFrame, all_snapshots: DataFrame, new_snap
     `all_snapshots` holds every snapshot seen before; the new ones are added
     to it for the touched accounts, so repeated snapshots still count once.
     """
-    ids, untouched = _touched(stored, new_snapshots)
-    history = all_snapshots.select(*ACCOUNT_COLUMNS).join(ids, "user_id_str", "left_semi")
+    history, untouched = _touched(stored, all_snapshots.select(*ACCOUNT_COLUMNS), new_snapshots)
     recomputed = current_accounts(history.unionByName(new_snapshots.select(*ACCOUNT_COLUMNS)))
     return untouched.unionByName(recomputed)
 
@@ -125,9 +126,8 @@ def merge_account_history(stored: DataFrame, all_snapshots: DataFrame, new_snaps
     A late snapshot can split a past version, so a touched account is
     rebuilt from all its snapshots rather than patched at the end.
     """
-    ids, untouched = _touched(stored, new_snapshots)
     cols = ["user_id_str", "snapshot_at", *VERSIONED]
-    history = all_snapshots.select(*cols).join(ids, "user_id_str", "left_semi")
+    history, untouched = _touched(stored, all_snapshots.select(*cols), new_snapshots)
     rebuilt = account_history(history.unionByName(new_snapshots.select(*cols)))
     return untouched.unionByName(rebuilt)
 

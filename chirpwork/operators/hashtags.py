@@ -8,21 +8,15 @@ map task in the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpwork.functions.common import ship_with_tasks
 from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, lookup_value
 from chirpwork.functions.text import hashtags_in_text
 from chirpwork.operators.filters import DEFAULT_END, DEFAULT_START
 from chirpwork.operators.ranking import top_k, top_k_per_group
 from chirpwork.operators.timeline import dated_posts
 
-ship_with_tasks(__name__)
-
 
 def hashtag_occurrences(posts: DataFrame) -> DataFrame:
     """One row per hashtag occurrence in a non-NULL text, as `hashtag`."""
@@ -105,59 +99,15 @@ def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     )
 
 
-# Counters kept by each heavy-hitter summary; the estimate of any hashtag is
-# at most N / (counters + 1) below its true count, N being all occurrences.
-DEFAULT_SUMMARY_COUNTERS = 2000
-
-
-def _reduce_summary(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: keep the largest counters, lowered by the next one."""
-    if len(counts) <= counters:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
-
-
-def _partition_summary(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            batch_counts = batch["hashtag"].value_counts()
-            summary = summary.add(batch_counts, fill_value=0).astype("int64")
-            summary = _reduce_summary(summary, counters)
-        yield pd.DataFrame({"hashtag": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitter_summary(occurrences: DataFrame, counters: int = DEFAULT_SUMMARY_COUNTERS) -> DataFrame:
-    """A mergeable Misra-Gries summary of hashtag occurrences.
-
-    Each task folds its Arrow batches into at most `counters` counters, so a
-    task's memory stays bounded however many distinct hashtags it sees.  The
-    per-task summaries are summed by hashtag and reduced once more, which is
-    the merge rule of these summaries (the error bound is kept).
-    """
-    per_task = occurrences.mapInPandas(_partition_summary(counters), "hashtag string, count bigint")
-    merged = per_task.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    cut = (
-        merged.select("count")
-        .orderBy(F.col("count").desc())
-        .offset(counters)
-        .limit(1)
-        .agg(F.coalesce(F.max("count"), F.lit(0)).alias("cut"))
-        .scalar()
-    )
-    return merged.select("hashtag", (F.col("count") - cut).alias("count")).filter(F.col("count") > 0)
+#: Hashtags that the sketch of the most used ones tracks at a time; more give closer estimates.
+DEFAULT_SUMMARY_COUNTERS = 4096
 
 
 def approx_top_hashtags(posts: DataFrame, k: int = 10, counters: int = DEFAULT_SUMMARY_COUNTERS) -> DataFrame:
-    """Estimated k most used hashtags from one bounded-memory summary pass."""
-    summary = heavy_hitter_summary(hashtag_occurrences(posts), counters)
-    ranked = top_k(summary, [F.col("count").desc(), F.col("hashtag").asc()], k)
-    return ranked.select(F.col("rank"), "hashtag", F.col("count").alias("estimate"))
+    """Estimated k most used hashtags, from one pass with a sketch of bounded size."""
+    top = hashtag_occurrences(posts).agg(F.expr(f"approx_top_k(hashtag, {int(k)}, {int(counters)})").alias("top"))
+    estimates = top.select(F.inline("top")).select(F.col("item").alias("hashtag"), F.col("count").alias("estimate"))
+    return top_k(estimates, [F.col("estimate").desc(), F.col("hashtag").asc()], k).select("rank", "hashtag", "estimate")
 
 
 def theme_rules(themes: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> F.Column:

@@ -5,16 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def partition_count(df: DataFrame) -> int:
-    """Number of partitions the plan produces, found without running a shuffle.
-
-    A plan that ends in a shuffle states its partition count; otherwise the
-    plan is a scan (possibly filtered or projected) whose splits are listed.
-    """
-    known = df._jdf.queryExecution().executedPlan().outputPartitioning().numPartitions()
-    return known if known > 0 else df.rdd.getNumPartitions()
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before CPU-heavy per-row work, when the input is too coarse.
 
@@ -23,13 +13,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     partitions than the session's default parallelism, rows are dealt out
     round-robin first.  Filters and column pruning still reach the scan below
     the repartition.  A large input already has enough splits and is left as
-    it is, with no shuffle.
+    it is, with no shuffle, and so is a plan that shuffles by itself.  Listing a
+    scan's splits starts no job.
     """
     if df.isStreaming or not hasattr(df, "_jdf"):
         # Streams keep their own layout; a Spark Connect client cannot see
         # the physical plan, so it leaves the input as it is.
         return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if partition_count(df) >= parallelism:
+    plan = df._jdf.queryExecution().executedPlan()
+    if "Exchange" in plan.toString() or plan.execute().getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import post_time, present, valid_count
 from chirpwork.operators.filters import posts_by_user, valid_engagement
-from chirpwork.operators.ranking import top_k
+from chirpwork.operators.ranking import paginate, top_k
 
 USER_ACTIVITY_COLUMNS = [
     "user_id_str",
@@ -46,6 +46,13 @@ def user_activity_summary(posts: DataFrame) -> DataFrame:
     )
 
 
+def user_activity_page(summary: DataFrame, page: int = 1, size: int = 15) -> DataFrame:
+    """One page of the activity summary in order of author id, NULL last, with the number of all rows."""
+    total = summary.agg(F.count(F.lit(1))).scalar()
+    rows = paginate(summary, [F.col("user_id_str").asc_nulls_last()], page, size)
+    return rows.select("position", *summary.columns, total.alias("total"))
+
+
 def user_activity_preview(summary: DataFrame, n: int = 15) -> DataFrame:
     """The n summary rows with the smallest author id, the NULL group last."""
     return summary.orderBy(F.col("user_id_str").asc_nulls_last()).limit(n)

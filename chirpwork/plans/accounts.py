@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chirpwork.operators import accounts
+from chirpwork.sources.sinks import new_state_dir
 from chirpwork.sources.tables import read_user_snapshots
+from chirpwork.sources.versions import latest_version, read_latest, write_version
+
+
+def merge_snapshots(new: DataFrame, table: str, build: Callable, merge: Callable) -> DataFrame:
+    """Merge new snapshots into the stored result at `table` and return it.
+
+    The table keeps all snapshots beside its versions, since a late one can
+    change an account's past.  Repeating a delivery changes no row.
+    """
+    spark = new.sparkSession
+    new.write.mode("append").parquet(f"{table}/snapshots")
+    seen = spark.read.schema(new.schema).parquet(f"{table}/snapshots")
+    schema, last = build(new).schema, latest_version(spark, table)
+    merged = build(seen) if last is None else merge(read_latest(spark, table, schema), seen, new)
+    write_version(merged, table, (last or 0) + 1)
+    return read_latest(spark, table, schema)
 
 
-def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.current_accounts(read_user_snapshots(spark, data_dir))
+def current_accounts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's snapshots into the accounts table at `table`; without it, into a new one."""
+    table = table or f"{new_state_dir(spark, 'accounts')}/current_accounts"
+    snapshots = read_user_snapshots(spark, data_dir)
+    return merge_snapshots(snapshots, table, accounts.current_accounts, accounts.merge_current_accounts)
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.account_history(read_user_snapshots(spark, data_dir))
+def account_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the folder's snapshots into the history at `table`; without it, into a new one."""
+    table = table or f"{new_state_dir(spark, 'accounts')}/account_history"
+    snapshots = read_user_snapshots(spark, data_dir)
+    return merge_snapshots(snapshots, table, accounts.account_history, accounts.merge_account_history)
 
 
 def account_growth(spark: SparkSession, data_dir: str) -> DataFrame:

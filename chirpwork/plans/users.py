@@ -62,6 +62,10 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_result(summary, f"{new_state_dir(spark, 'user_activity')}/user_activity")
 
 
+def user_activity_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    return users.user_activity_page(users.user_activity_summary(read_tweets(spark, data_dir)))
+
+
 def user_activity_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_activity_preview(users.user_activity_summary(read_tweets(spark, data_dir)))
 

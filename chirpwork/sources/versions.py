@@ -1,0 +1,50 @@
+"""Stored tables that are replaced as a whole, one version at a time.
+
+A version is written to a folder of its own and counts from the moment its
+number is recorded, so readers never see half a table and an interrupted
+write changes nothing.  Old versions stay for readers that still use them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at `path`, or an empty one where nothing is stored yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, table: str) -> tuple[int | None, str | None]:
+    schema = T.StructType([T.StructField("version", T.LongType()), T.StructField("folder", T.StringType())])
+    stored = read_or_empty(spark, f"{table}/versions", schema)
+    return tuple(stored.agg(F.max("version"), F.max_by("folder", "version")).first())
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The number of the table's newest version; None before the first."""
+    return _latest(spark, table)[0]
+
+
+def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The table's newest version; an empty table before the first."""
+    _, folder = _latest(spark, table)
+    return spark.read.schema(schema).parquet(f"{table}/{folder}") if folder else spark.createDataFrame([], schema)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Store `df` as the table's version of this number."""
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.parquet(f"{table}/{folder}")
+    recorded = df.sparkSession.range(1).select(F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder"))
+    recorded.write.mode("append").parquet(f"{table}/versions")

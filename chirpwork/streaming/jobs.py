@@ -24,7 +24,7 @@ from chirpwork.operators import sentiment as sentiment_ops
 from chirpwork.operators.filters import valid_engagement
 from chirpwork.operators.users import first_post_key
 from chirpwork.sources.tables import TWEET_SCHEMA, schema_of
-from chirpwork.streaming.log_table import latest_per_key, read_batches, write_batch
+from chirpwork.streaming.log_table import fold_batches, latest_per_key, read_batches, read_merged, write_batch
 
 
 def tweet_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,19 +53,26 @@ def _to_batches(table: str):
 # Incremental ingest into a deduplicated posts table.
 
 
+def _latest_posts(batches: DataFrame) -> DataFrame:
+    return post_ops.dedupe_posts(batches.drop("batch_id"))
+
+
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Append each batch's latest version per post id; rows without an id are dropped."""
+    """Merge new posts into the posts table by post id, keeping the latest fetch.
+
+    Rows without an id are dropped.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(post_ops.dedupe_posts(batch), batch_id, table)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    fold_batches(stream.sparkSession, table, TWEET_SCHEMA, _latest_posts)
 
 
 def posts_table(spark: SparkSession, table: str) -> DataFrame:
     """The posts table: one row per post id, the latest fetch over all batches."""
-    batches = read_batches(spark, table, TWEET_SCHEMA)
-    return post_ops.dedupe_posts(batches.drop("batch_id"))
+    return _latest_posts(read_merged(spark, table, TWEET_SCHEMA))
 
 
 # Running counts kept in streaming state.
@@ -86,14 +93,15 @@ def hashtag_count_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_running_counts(counts: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep a running aggregate: every batch writes the keys it changed."""
+    """Keep a running aggregate, keyed by its first column: every batch writes the keys it changed."""
     writer = counts.writeStream.outputMode("update").foreachBatch(_to_batches(table))
     run_available(writer, checkpoint)
+    fold_batches(counts.sparkSession, table, counts.schema, lambda rows: latest_per_key(rows, counts.columns[:1]))
 
 
 def running_counts_result(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """The current value of every key of a running aggregate."""
-    return latest_per_key(read_batches(spark, table, schema), keys)
+    return latest_per_key(read_merged(spark, table, schema), keys)
 
 
 def candidate_label_stream(stream: DataFrame, candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -192,24 +200,28 @@ def user_activity_partials(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merged_partials(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("user_id_str").agg(
+        F.sum("tweet_count").alias("tweet_count"),
+        F.max("max_retweet_count").alias("max_retweet_count"),
+        F.max("max_favorite_count").alias("max_favorite_count"),
+        F.min("first_key").alias("first_key"),
+    )
+
+
 def ingest_user_activity(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Each batch of new files adds its per-author partial summary."""
+    """Merge the posts of new files into their authors' rows of the activity table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(user_activity_partials(batch), batch_id, table)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    fold_batches(stream.sparkSession, table, USER_PARTIAL_SCHEMA, _merged_partials)
 
 
 def user_activity_table(spark: SparkSession, table: str) -> DataFrame:
     """The user activity summary: authors' partials merged across all batches."""
-    parts = read_batches(spark, table, USER_PARTIAL_SCHEMA)
-    merged = parts.groupBy("user_id_str").agg(
-        F.sum("tweet_count").alias("tweet_count"),
-        F.max("max_retweet_count").alias("max_retweet_count"),
-        F.max("max_favorite_count").alias("max_favorite_count"),
-        F.min("first_key").alias("first_key"),
-    )
+    merged = _merged_partials(read_merged(spark, table, USER_PARTIAL_SCHEMA))
     return merged.select(
         "user_id_str",
         F.col("tweet_count").cast("bigint").alias("tweet_count"),

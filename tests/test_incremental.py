@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirpwork.operators import accounts, hashtags, posts, sentiment, timeline, users
+from chirpwork.plans import accounts as plans
+from chirpwork.sources.versions import latest_version
 from chirpwork.streaming import jobs
 from tests.helpers import assert_same_rows
 from tests.rows import tweets
@@ -80,6 +82,17 @@ def test_ingest_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     assert_same_rows(jobs.posts_table(spark, table).collect(), posts.dedupe_posts(everything).collect())
 
 
+def test_posts_are_read_from_the_folded_table(spark, scratch_dir):
+    table, ckpt = f"{scratch_dir}/posts", f"{scratch_dir}/ckpt"
+    run_twice(spark, scratch_dir, 3, lambda s: jobs.ingest_posts(s, table, ckpt))
+    before = latest_version(spark, f"{table}_folded")
+    read = jobs.read_merged(spark, table, jobs.TWEET_SCHEMA)
+    assert [r.batch_id for r in read.select("batch_id").distinct().collect()] == [before] and before > 0
+    # A run without new files leaves the table as it is.
+    jobs.ingest_posts(jobs.tweet_stream(spark, f"{scratch_dir}/landing"), table, ckpt)
+    assert latest_version(spark, f"{table}_folded") == before
+
+
 @pytest.fixture()
 def half_hour_zone(spark):
     """A session zone whose hours start at half past the UTC hour."""
@@ -234,6 +247,15 @@ def test_account_merges_equal_a_rebuild(spark):
     assert_same_rows(merged_history.collect(), accounts.account_history(everything).collect())
 
 
+@pytest.mark.parametrize("job", ["current_accounts", "account_history"])
+def test_snapshots_merge_into_a_stored_table(spark, scratch_dir, job):
+    rows, table = snapshot_rows() + [(None, dt.datetime(2020, 10, d), "n", None, None, True) for d in (1, 2)], f"{scratch_dir}/{job}"
+    for i, part in enumerate([rows[:5] + rows[-2:-1], rows[5:], rows[5:]]):
+        snapshots(spark, part).write.parquet(f"{scratch_dir}/in{i}/user_snapshots.parquet")
+        stored = getattr(plans, job)(spark, f"{scratch_dir}/in{i}", table)
+    assert_same_rows(stored.collect(), getattr(accounts, job)(snapshots(spark, rows)).collect())
+
+
 def test_daily_volume_backfill_of_dates_without_posts(spark, scratch_dir):
     df = tweets(spark, [{"created_at": "2020-10-01 10:00:00"}])
     assert timeline.backfill_daily_volume(df, ["2020-10-09"], f"{scratch_dir}/days").count() == 0

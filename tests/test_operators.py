@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chirpwork.operators import distributions, filters, geo, hashtags, posts, ranking, sentiment, text, timeline, users
+from chirpwork.operators.layout import spread_for_cpu
 from tests.rows import tweets
 
 
@@ -307,3 +308,24 @@ def test_language_shift_ties_and_switches(spark):
         ("1", 2020, 42, 1, "en", "en", False),
         ("1", 2020, 44, 1, "fr", "en", True),
     ]
+
+
+def test_activity_pages_hold_every_author_once(spark):
+    made = [{"tweet_id": i, "user_id_str": u, "retweet_count": "1", "favorite_count": "2"} for i, u in enumerate(["b", "10", None, "9", "a", "9"])]
+    summary = users.user_activity_summary(tweets(spark, made))
+    pages = [users.user_activity_page(summary, p, 2).collect() for p in (1, 2, 3, 4)]
+    assert [[(r.position, r.user_id_str, r.total) for r in page] for page in pages] == [
+        [(1, "10", 5), (2, "9", 5)],
+        [(3, "a", 5), (4, "b", 5)],
+        [(5, None, 5)],
+        [],
+    ]
+
+
+def test_spreading_rows_starts_no_job(spark):
+    numbers = spark.range(100, numPartitions=1)
+    plans = [numbers, numbers.distinct().select((F.col("id") + 1).alias("n")), numbers.join(numbers.distinct(), "id")]
+    spark.sparkContext.setJobGroup("spreading", "building plans only")
+    spread = [spread_for_cpu(p) for p in plans]
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spreading")
+    assert [p.count() for p in spread] == [100, 100, 100]
