@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
 from chirpwork.llm.frames import few_rows, lookup_side
+from chirpwork.sources.sinks import reliable_checkpoint
 
 #: Elements that never hold main text, and those that say that they do.
 ASIDE_TAGS = frozenset(
@@ -140,7 +141,8 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     importance joins its own layout with the content of all paths below it.
     """
     counts = _tree_rows(pages).groupBy("site", "path", "layout", "value").agg(F.count(F.lit(1)).alias("n"))
-    spread = (
+    # Stored, since content and layouts are read apart and the pages would be parsed for each.
+    spread = reliable_checkpoint(
         counts.groupBy("site", "path", "layout")
         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
         .withColumn("entropy", F.when(F.col("n") > 1, 1 - F.col("n_log_n") / (F.col("n") * F.log("n"))).otherwise(1.0))
