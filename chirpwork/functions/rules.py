@@ -6,9 +6,8 @@ valence for capitals, degree words, negation and a contrastive "but", and
 the sum for exclamation and question marks.  The weights
 are parameters; the word lists below are a short English set of our own.
 
-The per-word terms are plain column expressions over exploded words, so
-they run in generated code; `operators.sentiment.rule_based_sentiment` sums
-them per post.
+A text is split once into columns (`text_facts`), from which `rule_score`
+computes its score within the row.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chirpwork.functions.sentiment import DEFAULT_ALPHA, normalise_score, token_valence
-from chirpwork.functions.text import TOKEN_EDGE_PATTERN, split_whitespace
+from chirpwork.functions.text import lexicon_tokens, split_whitespace
 
 # Degree words that raise the intensity of the word they precede.
 BOOSTERS = [
@@ -54,17 +53,6 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def _shifted(arr: Column, k: int) -> Column:
-    """The array moved k places right: element i is element i - k, NULL at the front."""
-    n = F.size(arr)
-    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(k), n))
-    return F.concat(pad, F.slice(arr, 1, F.greatest(n - F.lit(k), F.lit(0))))
-
-
-def _count_char(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
-
 def _degree(word: Column, w: RuleWeights) -> Column:
     return (
         F.when(word.isin(*BOOSTERS), F.lit(w.degree))
@@ -78,58 +66,48 @@ def _negates(word: Column) -> Column:
 
 
 def text_facts(text: Column) -> list[Column]:
-    """Per-text columns the rules need: raw pieces, words, first "but", case mix, emphasis."""
-    raw = split_whitespace(text)
+    """Per-text columns the rules need: raw pieces, words and emphasis."""
     return [
-        raw.alias("_raw"),
-        F.transform(raw, lambda t: F.lower(F.regexp_replace(t, TOKEN_EDGE_PATTERN, ""))).alias("_words"),
-        (F.exists(raw, _is_caps) & F.exists(raw, lambda t: t.rlike(r"\p{L}") & ~_is_caps(t))).alias("_mixed"),
+        split_whitespace(text).alias("_raw"),
+        lexicon_tokens(text).alias("_words"),
         _count_char(text, "!").alias("_bangs"),
         _count_char(text, "?").alias("_questions"),
-        text.isNotNull().alias("_present"),
     ]
 
 
-def word_windows() -> Column:
-    """Each word with its raw form and the three words before it, as an array of structs."""
-    words = F.col("_words")
-    return F.arrays_zip(
-        F.col("_raw").alias("r"),
-        words.alias("w"),
-        _shifted(words, 1).alias("p1"),
-        _shifted(words, 2).alias("p2"),
-        _shifted(words, 3).alias("p3"),
-    )
-
-
-def word_terms(z: Column, pos: Column, but_at: Column, lexicon: Column, w: RuleWeights = RuleWeights()) -> list[Column]:
-    """A word's adjusted valence and its capital-letter boost, contrast factor applied."""
-    v = token_valence(lexicon, z["w"])
-    sign = F.signum(v)
-    boost = _degree(z["p1"], w) + _degree(z["p2"], w) * F.lit(0.95) + _degree(z["p3"], w) * F.lit(0.9)
-    negated = _negates(z["p1"]) | _negates(z["p2"]) | _negates(z["p3"])
-    mult = F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0))
-    place = pos + F.lit(1)
+def _adjusted(place: Column, v: Column, w: RuleWeights) -> Column:
+    """The valence `v` of the word at a place, with its degree words, capitals, negation and contrast."""
+    raw, words = F.col("_raw"), F.col("_words")
+    before = [F.get(words, place - F.lit(k)) for k in (1, 2, 3)]
+    boost = _degree(before[0], w) + _degree(before[1], w) * F.lit(0.95) + _degree(before[2], w) * F.lit(0.9)
+    # Capitals stress a word only in a text that is not all in capitals.
+    mixed = F.exists(raw, lambda t: t.rlike(r"\p{L}") & ~_is_caps(t))
+    caps = F.when(_is_caps(F.get(raw, place)) & mixed, F.lit(w.caps)).otherwise(F.lit(0.0))
+    negated = _negates(before[0]) | _negates(before[1]) | _negates(before[2])
+    but_at = F.array_position(words, "but") - F.lit(1)
     contrast = (
-        F.when((but_at > 0) & (place < but_at), F.lit(w.before_but))
-        .when((but_at > 0) & (place > but_at), F.lit(w.after_but))
-        .otherwise(F.lit(1.0))
-    )
-    scored = F.coalesce(v != F.lit(0.0), F.lit(False))
-    base = F.when(scored, (v + sign * boost) * mult * contrast).otherwise(F.lit(0.0))
-    caps = F.when(scored & F.coalesce(_is_caps(z["r"]), F.lit(False)), sign * F.lit(w.caps) * mult * contrast).otherwise(
-        F.lit(0.0)
+        F.when((but_at < 0) | (place == but_at), F.lit(1.0))
+        .when(place < but_at, F.lit(w.before_but))
+        .otherwise(F.lit(w.after_but))
     )
-    return [base.alias("_base"), caps.alias("_caps")]
+    return (v + F.signum(v) * (boost + caps)) * F.when(negated, F.lit(w.negation)).otherwise(F.lit(1.0)) * contrast
 
 
-def combine_terms(base_sum: Column, caps_sum: Column, mixed: Column, bangs: Column, questions: Column,
-                  present: Column, w: RuleWeights = RuleWeights()) -> Column:
-    """The compound score from a text's summed terms and its row-level facts."""
-    total = base_sum + F.when(mixed, caps_sum).otherwise(F.lit(0.0))
+def rule_score(lexicon: Column, w: RuleWeights = RuleWeights()) -> Column:
+    """The compound score of a row with the columns of `text_facts`; 0.0 for a NULL text."""
+    bangs, questions = F.col("_bangs"), F.col("_questions")
+    valences = F.transform(
+        "_words", lambda word, i: F.struct(i.alias("place"), token_valence(lexicon, word).alias("v"))
+    )
+    known = F.filter(valences, lambda x: x["v"] != F.lit(0.0))
+    total = F.aggregate(known, F.lit(0.0), lambda acc, x: acc + _adjusted(x["place"], x["v"], w))
     quest = F.when(questions > 3, F.lit(w.max_question_bonus)).when(questions > 1, questions * F.lit(w.question)).otherwise(
         F.lit(0.0)
     )
     emphasis = F.least(bangs, F.lit(w.max_exclamations)) * F.lit(w.exclamation) + quest
-    emphasised = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    return normalise_score(F.coalesce(F.when(present, emphasised), F.lit(0.0)), w.alpha)
+
+    def emphasised(t: Column) -> Column:
+        return normalise_score(t + F.signum(t) * emphasis, w.alpha)
+
+    # An array of one binds the sum to a variable, so that it is computed once.
+    return F.coalesce(F.get(F.transform(F.array(total), emphasised), 0), F.lit(0.0))

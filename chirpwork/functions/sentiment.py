@@ -22,14 +22,14 @@ LABELS = (POSITIVE, NEUTRAL, NEGATIVE)
 LEXICON_PARTS = 4096
 
 
-def lexicon_part(token: Column) -> Column:
-    """The part of the lexicon that holds a token."""
-    return F.pmod(F.xxhash64(token), F.lit(LEXICON_PARTS)).cast("int")
+def lexicon_part(token: Column, parts: Column) -> Column:
+    """The part, of so many, of the lexicon that holds a token."""
+    return F.pmod(F.xxhash64(token), parts).cast("int")
 
 
 def token_valence(lexicon: Column, token: Column) -> Column:
     """A token's valence in an inlined lexicon, an array of map<token, valence>; 0 if it has none."""
-    return F.coalesce(F.try_element_at(F.get(lexicon, lexicon_part(token)), token), F.lit(0.0))
+    return F.coalesce(F.try_element_at(F.get(lexicon, lexicon_part(token, F.size(lexicon))), token), F.lit(0.0))
 
 
 def normalise_score(s: Column, alpha: float = DEFAULT_ALPHA) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.operators.layout import spread_for_cpu
+from chirpwork.sources.sinks import reliable_checkpoint
 
 # Posts whose id leaves this remainder modulo 5 are held out for testing.
 HOLDOUT_MODULUS = 5
@@ -65,7 +66,10 @@ def predict_labels(model: PipelineModel, posts: DataFrame) -> DataFrame:
 
 
 def sentiment_classifier(gold: DataFrame, posts: DataFrame) -> DataFrame:
-    """Train on labelled posts outside the holdout, then label every post."""
-    training = spread_for_cpu(labelled_posts(gold, posts).filter(~is_holdout(F.col("tweet_id"))))
+    """Train on labelled posts outside the holdout, then label every post.
+
+    The labelled posts are stored once, as fitting reads them many times.
+    """
+    training = reliable_checkpoint(labelled_posts(gold, posts).filter(~is_holdout(F.col("tweet_id"))))
     model = train_sentiment_model(training)
     return predict_labels(model, posts)

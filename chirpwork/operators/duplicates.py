@@ -1,24 +1,30 @@
-"""Near-duplicate texts by MinHash signatures and locality-sensitive hashing.
-
-Texts are cleaned and lower-cased, exact copies collapsed, and each distinct
-text gets a MinHash signature over its word shingles.  Signatures are cut into bands; texts sharing
-a band value are candidates.  Instead of pairing every member of a band
-bucket with every other, each member is linked to the bucket's smallest
-text, the link kept only when the signatures agree on enough positions, and
-the links are closed into groups by connected components.  Work and
-shuffle volume grow with the number of texts times the number of bands.
+"""Near-duplicate texts: MinHash bands find candidates, full shingle sets confirm them.
+
+Texts are cleaned and lower-cased, and exact copies collapsed.  Each distinct
+text gets a MinHash signature over its word shingles, cut into bands; texts
+that share a band value meet in a bucket.  All texts of a bucket are compared,
+in tasks that hold two parts of it, so a large bucket is split over many
+tasks.  A task returns one connection per text and not its pairs; connected
+components close the connections into groups.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpwork.functions.common import ship_with_tasks
 from chirpwork.functions.text import clean_text
 from chirpwork.operators.graph import connected_components
 from chirpwork.operators.layout import spread_for_cpu
 from chirpwork.sources.sinks import reliable_checkpoint
 
+#: Texts, and shingles of their texts, in a part of a bucket.
+PART_TEXTS = 500
+PART_SHINGLES = 2_000_000
+
 
 def text_keys(posts: DataFrame) -> DataFrame:
     """Distinct cleaned, lower-cased, non-empty texts with their number of rows."""
@@ -38,66 +44,98 @@ def shingles(text_key: F.Column, size: int) -> F.Column:
     return F.when(n >= F.lit(size), grams).otherwise(F.array(text_key))
 
 
-def minhash_signatures(texts: DataFrame, shingle_words: int, num_hashes: int) -> DataFrame:
-    """(text_key, sig): for each of `num_hashes` seeded hashes, the least hash of the text's shingles.
+def band_values(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """(node, size, bucket): the number of shingles of each text, and one row per band.
 
-    Shingles are exploded into rows and hashed by generated code, one
-    column per seed; the per-text minimum is a grouped aggregate that
-    collapses each text's rows inside the map task before the shuffle.
+    `texts` has (node, grams).  Shingles are exploded into rows and hashed by
+    generated code, one column per hash of the signature; the minimum per text
+    is a grouped aggregate that collapses each text's rows before the shuffle.
     """
-    rows = spread_for_cpu(texts).select("text_key", F.explode(F.array_distinct(shingles(F.col("text_key"), shingle_words))).alias("s"))
-    hashed = rows.select("text_key", *[F.xxhash64("s", F.lit(h)).alias(f"h{h}") for h in range(num_hashes)])
-    mins = hashed.groupBy("text_key").agg(*[F.min(f"h{h}").alias(f"h{h}") for h in range(num_hashes)])
-    return mins.select("text_key", F.array(*[F.col(f"h{h}") for h in range(num_hashes)]).alias("sig"))
+    names = [f"h{h}" for h in range(bands * rows_per_band)]
+    grams = texts.select("node", F.explode("grams").alias("gram"))
+    hashed = grams.select("node", *[F.xxhash64("gram", F.lit(h)).alias(name) for h, name in enumerate(names)])
+    least = hashed.groupBy("node").agg(F.count(F.lit(1)).alias("size"), *[F.min(name).alias(name) for name in names])
+    values = [
+        F.xxhash64(F.lit(b), *names[b * rows_per_band : (b + 1) * rows_per_band]) for b in range(bands)
+    ]
+    return least.select("node", "size", F.explode(F.array(*values)).alias("bucket"))
+
 
+def _comparisons(banded: DataFrame) -> DataFrame:
+    """(node, bucket, low, high, part): the tasks in which each text is compared with others.
 
-def _agreement(a: F.Column, b: F.Column, num_hashes: int) -> F.Column:
-    """Share of signature positions where two signatures agree (a Jaccard estimate)."""
-    same = F.aggregate(
-        F.zip_with(a, b, lambda x, y: F.when(x == y, F.lit(1)).otherwise(F.lit(0))), F.lit(0), lambda acc, v: acc + v
+    Task (low, high) of a bucket holds those two of its parts.  Of several
+    buckets with the same texts, one is kept.
+    """
+    shared = (
+        banded.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .filter(F.col("n") > 1)
+        .groupBy("n", "total", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .select("bucket", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("total") / PART_SHINGLES)).alias("parts"))
     )
-    return same / F.lit(float(num_hashes))
+    placed = banded.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other")
+    return placed.select("node", "bucket", "part", others).select(
+        "node", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part"
+    )
+
+
+def connect_similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
+    """For each set, the first set that it is connected to by pairs with at least this Jaccard similarity."""
+    sizes = np.array([len(s) for s in sets])
+    order = np.argsort(np.concatenate(sets), kind="stable")
+    values, owners = np.concatenate(sets)[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    same = np.diff(values) == 0
+    shared = np.append(same, False) | np.insert(same, 0, False)
+    values, owners = values[shared], owners[shared]
+    common = np.zeros((len(sets), len(sets)), np.int32)
+    for holders in np.split(owners, np.flatnonzero(np.diff(values)) + 1):
+        common[np.ix_(holders, holders)] += 1
+    np.fill_diagonal(common, sizes)
+    similar = common >= threshold * (np.add.outer(sizes, sizes) - common) - 1e-9
+    first = np.arange(len(sets))
+    while True:
+        reached = np.where(similar, first, len(sets)).min(axis=1)
+        if (reached == first).all():
+            return first
+        first = reached
 
 
 def near_duplicate_groups(
     posts: DataFrame,
-    shingle_words: int = 3,
+    shingle_words: int = 5,
     bands: int = 16,
     rows_per_band: int = 4,
-    threshold: float = 0.7,
+    threshold: float = 0.8,
 ) -> DataFrame:
     """Groups of two or more different texts that are nearly the same.
 
+    Two texts are linked if their sets of word shingles have a Jaccard
+    similarity of at least `threshold`; a group holds texts connected by links.
+    With the default bands, a pair at 0.8 is compared with probability 0.9998.
+
     One row per text of such a group: the group's smallest text as
     `group_key`, the text, its rows, and the group's number of texts.
     """
-    num_hashes = bands * rows_per_band
-    texts = text_keys(posts)
-    signed = reliable_checkpoint(minhash_signatures(texts, shingle_words, num_hashes))
-    banded = signed.select(
-        "text_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
-    )
-    leaders = banded.groupBy("band", "bucket").agg(F.min("text_key").alias("leader"))
-    links = (
-        banded.join(leaders, ["band", "bucket"])
-        .filter(F.col("text_key") != F.col("leader"))
-        .select("text_key", "leader")
-        .distinct()
-    )
-    sig_a = signed.select("text_key", F.col("sig").alias("sig_a"))
-    sig_b = signed.select(F.col("text_key").alias("leader"), F.col("sig").alias("sig_b"))
-    checked = links.join(sig_a, "text_key").join(sig_b, "leader").filter(
-        _agreement(F.col("sig_a"), F.col("sig_b"), num_hashes) >= F.lit(threshold)
-    )
-    edges = checked.select(F.col("text_key").alias("a"), F.col("leader").alias("b"))
-    groups = connected_components(edges)
-    members = groups.filter(F.col("size") >= 2).select(
-        F.col("name").alias("text_key"), F.col("component").alias("group_key"), F.col("size").alias("group_texts")
-    )
-    return members.join(texts, "text_key").select("group_key", "text_key", "posts", "group_texts")
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        first = connect_similar([np.asarray(g, np.int64) for g in table.column("grams").to_pylist()], threshold)
+        linked = first != np.arange(len(nodes))
+        return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+
+    keyed = spread_for_cpu(text_keys(posts))
+    hashes = F.array_distinct(F.transform(shingles(F.col("text_key"), shingle_words), lambda s: F.xxhash64(s)))
+    texts = reliable_checkpoint(keyed.select(F.xxhash64("text_key").alias("node"), "text_key", "posts", hashes.alias("grams")))
+    banded = reliable_checkpoint(band_values(texts, bands, rows_per_band))
+    tasks = _comparisons(banded).join(texts.select("node", "grams"), "node").groupBy("bucket", "low", "high")
+    links = reliable_checkpoint(tasks.applyInArrow(compare, "a bigint, b bigint"))
+    groups = connected_components(links).select(F.col("name").alias("node"), "component", F.col("size").alias("group_texts"))
+    members = reliable_checkpoint(groups.join(texts.select("node", "text_key", "posts"), "node"))
+    keys = members.groupBy("component").agg(F.min("text_key").alias("group_key"))
+    return members.join(keys, "component").select("group_key", "text_key", "posts", "group_texts")
+
+
+ship_with_tasks(__name__)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.functions.geo import DEFAULT_HEX_RADIUS_M, hex_cell
 from chirpwork.functions.parsing import MISSING_MARKER, parse_decimal
+from chirpwork.sources.sinks import reliable_checkpoint
 
 
 def geo_point_counts(posts: DataFrame) -> DataFrame:
@@ -52,13 +53,15 @@ def geo_hex_density(
     """Points per hexagonal cell; every in-range point counts once.
 
     `lat0` is the latitude where the projection is true to scale.  By default
-    it is the map centre's latitude, the mean of the valid points.
+    it is the map centre's latitude, the mean of the valid points; the points
+    are then stored once, as they are read twice.
     """
+    if lat0 is None:
+        points = reliable_checkpoint(points)
+        lat0 = geo_center(points).select("center_lat").scalar()
     in_range = valid_points(points).filter(
         F.col("place_lat").between(-90.0, 90.0) & F.col("place_lon").between(-180.0, 180.0)
     )
-    if lat0 is None:
-        lat0 = geo_center(points).select("center_lat").scalar()
     cells = in_range.select(hex_cell("place_lat", "place_lon", lat0, radius_m).alias("c"))
     return cells.groupBy("c.hex_q", "c.hex_r").agg(F.count(F.lit(1)).alias("points"))
 

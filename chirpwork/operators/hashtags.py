@@ -8,12 +8,13 @@ map task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, lookup_value
+from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, fits_lookup, lookup_value
 from chirpwork.functions.text import hashtags_in_text
 from chirpwork.operators.filters import DEFAULT_END, DEFAULT_START
+from chirpwork.operators.keyword_join import containing_rows
 from chirpwork.operators.ranking import top_k, top_k_per_group
 from chirpwork.operators.timeline import dated_posts
 
@@ -44,20 +45,14 @@ def hashtag_daily_counts(posts: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
 def trending_hashtags(daily: DataFrame, k: int = 5) -> DataFrame:
     """Per day, the k hashtags whose count grew most over the day before.
 
-    The previous day's count comes from an equi-join on (hashtag, date - 1),
-    which both sides shuffle on the hashtag; the per-day ranking keeps at
-    most k rows per day and map task before its shuffle.
+    The previous day's count is the hashtag's row before, if that is of the day
+    before.  A hashtag has one row per day, so no window is large; the per-day
+    ranking keeps at most k rows per day and map task before its shuffle.
     """
-    prev = daily.select(
-        "hashtag",
-        F.date_add("created_at", 1).alias("created_at"),
-        F.col("count").alias("prev_count"),
-    )
-    grown = (
-        daily.join(prev, ["hashtag", "created_at"], "left")
-        .withColumn("prev_count", F.coalesce("prev_count", F.lit(0)).cast("bigint"))
-        .withColumn("growth", F.col("count") - F.col("prev_count"))
-    )
+    by_day = Window.partitionBy("hashtag").orderBy("created_at")
+    day_before = F.lag("created_at").over(by_day) == F.date_sub("created_at", 1)
+    prev_count = F.when(day_before, F.lag("count").over(by_day)).otherwise(F.lit(0)).cast("bigint")
+    grown = daily.withColumn("prev_count", prev_count).withColumn("growth", F.col("count") - F.col("prev_count"))
     ranked = top_k_per_group(grown, ["created_at"], [F.col("growth").desc(), F.col("hashtag").asc()], k)
     return ranked.select("created_at", "rank", "hashtag", "count", "prev_count", "growth")
 
@@ -112,12 +107,7 @@ def approx_top_hashtags(posts: DataFrame, k: int = 10, counters: int = DEFAULT_S
 
 def theme_rules(themes: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> F.Column:
     """All (priority, theme, keyword) rules as one array sorted by priority."""
-    rule = F.struct(
-        F.col("priority").alias("priority"),
-        F.col("theme").alias("theme"),
-        F.col("keyword").alias("keyword"),
-    )
-    return lookup_value(themes, F.array_sort(F.collect_list(rule)), max_rows)
+    return lookup_value(themes, F.array_sort(F.collect_list(F.struct("priority", "theme", "keyword"))), max_rows)
 
 
 def theme_of(hashtag: F.Column, rules: F.Column) -> F.Column:
@@ -127,17 +117,35 @@ def theme_of(hashtag: F.Column, rules: F.Column) -> F.Column:
     return F.get(matching, 0)["theme"]
 
 
-def classify_hashtags(export_rows: DataFrame, themes: DataFrame) -> DataFrame:
+def with_theme(rows: DataFrame, themes: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
+    """Every row with `theme`, the theme of its `hashtag`, NULL when none applies.
+
+    Up to `max_rows` rules travel with the plan.  More are joined to the
+    distinct hashtags on short pieces of the keywords, with the same result.
+    """
+    if fits_lookup(themes, max_rows):
+        ruled = rows.withColumn("_rules", theme_rules(themes, max_rows))
+        return ruled.withColumn("theme", theme_of(F.col("hashtag"), F.col("_rules"))).drop("_rules")
+    tags = rows.select("hashtag", F.lower(F.trim("hashtag")).alias("_tag")).distinct()
+    found = containing_rows(tags, "_tag", themes, "keyword")
+    best = found.groupBy("hashtag").agg(F.min(F.struct("priority", "theme", "keyword"))["theme"].alias("theme"))
+    return rows.join(best, "hashtag", "left")
+
+
+def classify_hashtags(export_rows: DataFrame, themes: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> DataFrame:
     """The theme of each distinct exported hashtag, NULL when none applies."""
-    distinct = export_rows.select("hashtag").distinct().withColumn("_rules", theme_rules(themes))
-    return distinct.select("hashtag", theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"))
+    return with_theme(export_rows.select("hashtag").distinct(), themes, max_rows).select("hashtag", "theme")
+
+
+def _total_per_theme(counts: DataFrame, themes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum of `count` per key and theme; hashtags without a theme left out."""
+    tagged = with_theme(counts, themes).filter(F.col("theme").isNotNull())
+    return tagged.groupBy(*keys, "theme").agg(F.sum("count").alias("total"))
 
 
 def theme_totals(export_rows: DataFrame, themes: DataFrame) -> DataFrame:
     """Sum of exported counts per theme; unclassified hashtags left out."""
-    with_rules = export_rows.withColumn("_rules", theme_rules(themes))
-    tagged = with_rules.select(theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"), "count")
-    return tagged.filter(F.col("theme").isNotNull()).groupBy("theme").agg(F.sum("count").alias("total"))
+    return _total_per_theme(export_rows.groupBy("hashtag").agg(F.sum("count").alias("count")), themes)
 
 
 def with_share(totals: DataFrame) -> DataFrame:
@@ -152,15 +160,9 @@ def theme_share(export_rows: DataFrame, themes: DataFrame) -> DataFrame:
 
 def theme_totals_from_tweets(posts: DataFrame, themes: DataFrame) -> DataFrame:
     """Hashtag uses per theme computed from post texts, with shares."""
-    counts = hashtag_counts(posts).withColumn("_rules", theme_rules(themes))
-    tagged = counts.select(theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"), "count")
-    totals = tagged.filter(F.col("theme").isNotNull()).groupBy("theme").agg(F.sum("count").alias("total"))
-    return with_share(totals)
+    return with_share(_total_per_theme(hashtag_counts(posts), themes))
 
 
 def hashtag_theme_daily(daily: DataFrame, themes: DataFrame) -> DataFrame:
     """Hashtag uses per theme and post date, from the daily hashtag counts; unthemed tags left out."""
-    tagged = daily.withColumn("_rules", theme_rules(themes)).select(
-        "created_at", theme_of(F.col("hashtag"), F.col("_rules")).alias("theme"), "count"
-    )
-    return tagged.filter(F.col("theme").isNotNull()).groupBy("created_at", "theme").agg(F.sum("count").alias("total"))
+    return _total_per_theme(daily, themes, ("created_at",))

@@ -2,8 +2,8 @@
 
 Scoring is a projection: the lexicon is folded into one value that Spark ships
 with the plan, and each text's tokens are looked up inside the task.  No post
-is shuffled to be scored.  A lexicon above the size bound is scored by a
-shuffle join on the token instead.
+is shuffled to be scored.  From a lexicon above the size bound, each text gets
+the entries of its own tokens by a join instead.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import present
-from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, LookupTooLarge, fits_lookup, lookup_value
+from chirpwork.functions.lookup import DEFAULT_MAX_LOOKUP_ROWS, fits_lookup, lookup_value
+from chirpwork.functions.rules import RuleWeights, rule_score, text_facts
 from chirpwork.functions.sentiment import (
     DEFAULT_ALPHA,
     DEFAULT_THRESHOLD,
@@ -25,38 +26,45 @@ from chirpwork.functions.sentiment import (
     POSITIVE,
     lexicon_part,
     lexicon_score,
-    normalise_score,
     sentiment_label,
 )
 from chirpwork.functions.text import contains_any, lexicon_tokens
 from chirpwork.operators.filters import DEFAULT_END, DEFAULT_START, match_keywords
+from chirpwork.operators.keyword_join import containing_rows
 from chirpwork.operators.layout import spread_for_cpu
 from chirpwork.operators.timeline import dated_posts
+from chirpwork.sources.sinks import reliable_checkpoint
 
 
-def inlined_lexicon(lexicon: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> Column:
+def inlined_lexicon(lexicon: DataFrame) -> Column:
     """The lexicon as one value: an array of small maps, found by the token's hash."""
     entries = F.map_from_entries(F.collect_list(F.struct("token", "valence"))).alias("entries")
-    parts = lexicon.groupBy(lexicon_part(F.col("token")).alias("part")).agg(entries)
+    parts = lexicon.groupBy(lexicon_part(F.col("token"), F.lit(LEXICON_PARTS)).alias("part")).agg(entries)
     every = lexicon.sparkSession.range(LEXICON_PARTS).select(F.col("id").cast("int").alias("part"))
     in_order = F.array_sort(F.collect_list(F.struct("part", "entries")), lambda a, b: a["part"] - b["part"])
     value = F.transform(in_order, lambda p: p["entries"])
-    if not fits_lookup(lexicon, max_rows):
-        raise LookupTooLarge(f"the lexicon has more than {max_rows} rows")
     return every.join(parts, "part", "left").agg(value.alias("value")).scalar()
 
 
-def _score_by_join(posts: DataFrame, lexicon: DataFrame, text: str, alpha: float) -> DataFrame:
-    """Scores for a lexicon too large to inline: tokens join the lexicon by a shuffle.
+def with_lexicon(
+    posts: DataFrame, lexicon: DataFrame, text: str, tokens: Column, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """Every row with `_lexicon`, which holds the valences of all `tokens` of its text.
 
-    Sums are keyed by the text itself, since equal texts have equal scores;
-    texts without a lexicon token keep a score of 0.0 through the left join.
+    Up to `max_rows` entries travel with the plan as a whole.  From a larger
+    lexicon, each distinct text gets the entries of its own tokens by a join;
+    they are stored without a partitioning by key, so that Spark can split a
+    text that very many rows repeat.  A stream needs a lexicon within the bound.
     """
-    texts = posts.select(F.col(text).alias("_text")).filter(F.col("_text").isNotNull()).distinct()
-    tokens = texts.select("_text", F.explode(lexicon_tokens("_text")).alias("token"))
-    sums = tokens.join(lexicon, "token").groupBy("_text").agg(F.sum("valence").alias("_s"))
-    joined = posts.join(sums, posts[text].eqNullSafe(sums["_text"]), "left").drop("_text")
-    return joined.withColumn("sentiment", normalise_score(F.coalesce("_s", F.lit(0.0)), alpha)).drop("_s")
+    if fits_lookup(lexicon, max_rows):
+        return posts.withColumn("_lexicon", inlined_lexicon(lexicon))
+    key = F.xxhash64(text)
+    texts = posts.filter(F.col(text).isNotNull()).groupBy(key.alias("_key")).agg(F.first(text).alias(text))
+    found = texts.select("_key", F.explode(F.array_distinct(tokens)).alias("token")).join(lexicon, "token")
+    entries = F.map_from_entries(F.collect_list(F.struct("token", "valence")))
+    own = found.groupBy("_key").agg(F.array(entries).alias("_lexicon"))
+    stored = reliable_checkpoint(own.repartition(posts.sparkSession.sparkContext.defaultParallelism))
+    return posts.withColumn("_key", key).join(stored, "_key", "left").drop("_key")
 
 
 def score_posts(
@@ -68,11 +76,8 @@ def score_posts(
     max_lexicon_rows: int = DEFAULT_MAX_LOOKUP_ROWS,
 ) -> DataFrame:
     """Every row with `sentiment` (compound lexicon score) and `sentiment_label`."""
-    if fits_lookup(lexicon, max_lexicon_rows):
-        with_lex = posts.withColumn("_lexicon", inlined_lexicon(lexicon, max_lexicon_rows))
-        scored = with_lex.withColumn("sentiment", lexicon_score(F.col(text), F.col("_lexicon"), alpha)).drop("_lexicon")
-    else:
-        scored = _score_by_join(posts, lexicon, text, alpha)
+    with_lex = with_lexicon(posts, lexicon, text, lexicon_tokens(text), max_lexicon_rows)
+    scored = with_lex.withColumn("sentiment", lexicon_score(F.col(text), F.col("_lexicon"), alpha)).drop("_lexicon")
     return scored.withColumn("sentiment_label", sentiment_label("sentiment", threshold))
 
 
@@ -142,10 +147,39 @@ def with_entities(posts: DataFrame, candidates: DataFrame, keep: Sequence[str])
     return with_cands.select(*keep, named_entities(F.col("text"), F.col("_cands")).alias("_entities"))
 
 
-def entity_mentions(posts: DataFrame, candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per (row, named candidate) with `entity` and the kept columns."""
-    with_names = with_entities(posts, candidates, keep)
-    return with_names.filter(F.size("_entities") > 0).select(*keep, F.explode("_entities").alias("entity"))
+def entity_mentions(
+    posts: DataFrame, candidates: DataFrame, keep: Sequence[str] = (), max_rows: int = DEFAULT_MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """One row per (row, named candidate) with `entity` and the kept columns.
+
+    Up to `max_rows` candidates travel with the plan.  More are joined to the
+    texts on short pieces of their aliases, with the same result.
+    """
+    if fits_lookup(candidates, max_rows):
+        with_names = with_entities(posts, candidates, keep)
+        return with_names.filter(F.size("_entities") > 0).select(*keep, F.explode("_entities").alias("entity"))
+    aliases = candidates.select("entity", "aliases", F.posexplode("aliases").alias("_place", "_alias"))
+    lowered = posts.select(*keep, F.lower("text").alias("_text"))
+    # A text may hold several aliases of a candidate; the first of them counts.
+    earlier = F.slice("aliases", F.lit(1), F.col("_place"))
+    repeated = F.coalesce(contains_any(F.col("_text"), earlier), F.lit(False))
+    return containing_rows(lowered, "_text", aliases, "_alias").filter(~repeated).select(*keep, "entity")
+
+
+def scored_mentions(
+    posts: DataFrame,
+    candidates: DataFrame,
+    lexicon: DataFrame,
+    keep: Sequence[str] = (),
+    max_rows: int = DEFAULT_MAX_LOOKUP_ROWS,
+) -> DataFrame:
+    """`entity_mentions` with the score and label of the row; each row is scored once."""
+    scores = ["sentiment", "sentiment_label"]
+    if not fits_lookup(candidates, max_rows):
+        scored = score_posts(posts.select(*keep, "text"), lexicon)
+        return entity_mentions(scored, candidates, [*keep, *scores], max_rows).select(*keep, "entity", *scores)
+    named = with_entities(posts, candidates, [*keep, "text"]).filter(F.size("_entities") > 0)
+    return score_posts(named, lexicon).select(*keep, F.explode("_entities").alias("entity"), *scores)
 
 
 def _zero_filled(per_entity: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -164,10 +198,8 @@ def sentiment_by_candidate(posts: DataFrame, candidates: DataFrame, lexicon: Dat
 
     A row is scored once, then counted for every candidate it names.
     """
-    named = with_entities(posts, candidates, ["text"]).filter(F.size("_entities") > 0)
-    scored = score_posts(named, lexicon)
-    exploded = scored.select(F.explode("_entities").alias("entity"), "sentiment_label")
-    per_entity = exploded.groupBy("entity").agg(F.count(F.lit(1)).alias("posts"), *_label_counts())
+    mentions = scored_mentions(posts, candidates, lexicon)
+    per_entity = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("posts"), *_label_counts())
     filled = _zero_filled(per_entity, candidates)
     return filled.select(
         "entity", "posts", *[_percent(v, "posts").alias(v) for v in (POSITIVE, NEUTRAL, NEGATIVE)]
@@ -188,10 +220,8 @@ def candidate_sentiment_daily(
 ) -> DataFrame:
     """Per (post date, candidate): rows, mean score and positive and negative shares."""
     d = dated_posts(posts, start, end).select("post_date", "text")
-    named = with_entities(d, candidates, ["post_date", "text"]).filter(F.size("_entities") > 0)
-    scored = score_posts(named, lexicon)
-    exploded = scored.select("post_date", F.explode("_entities").alias("entity"), "sentiment", "sentiment_label")
-    agg = exploded.groupBy(F.col("post_date").alias("created_at"), "entity").agg(
+    mentions = scored_mentions(d, candidates, lexicon, ["post_date"])
+    agg = mentions.groupBy(F.col("post_date").alias("created_at"), "entity").agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg("sentiment").alias("avg_sentiment"),
         *_label_counts(),
@@ -218,9 +248,17 @@ def sentiment_by_language(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def candidate_cooccurrence(posts: DataFrame, candidates: DataFrame) -> DataFrame:
+def candidate_cooccurrence(
+    posts: DataFrame, candidates: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS
+) -> DataFrame:
     """Rows naming both candidates of an unordered pair (entity_a < entity_b)."""
-    named = with_entities(posts, candidates, []).select(F.array_sort("_entities").alias("e")).filter(F.size("e") >= 2)
+    if fits_lookup(candidates, max_rows):
+        named = with_entities(posts, candidates, []).select(F.array_sort("_entities").alias("e"), F.lit(1).alias("n"))
+    else:
+        texts = posts.groupBy("text").agg(F.count(F.lit(1)).alias("n")).withColumn("_key", F.xxhash64("text"))
+        mentions = entity_mentions(texts, candidates, ["_key", "n"], max_rows)
+        named = mentions.groupBy("_key", "n").agg(F.array_sort(F.collect_list("entity")).alias("e"))
+    named = named.filter(F.size("e") >= 2)
     pairs = named.select(
         F.explode(
             F.flatten(
@@ -232,10 +270,11 @@ def candidate_cooccurrence(posts: DataFrame, candidates: DataFrame) -> DataFrame
                     ),
                 )
             )
-        ).alias("p")
+        ).alias("p"),
+        "n",
     )
     return pairs.groupBy(F.col("p.entity_a").alias("entity_a"), F.col("p.entity_b").alias("entity_b")).agg(
-        F.count(F.lit(1)).alias("posts")
+        F.sum("n").alias("posts")
     )
 
 
@@ -246,43 +285,23 @@ def entity_aliases(candidates: DataFrame) -> DataFrame:
     return candidates.select("entity", F.array_compact(F.array(lowered, second)).alias("aliases"))
 
 
-
-def rule_based_sentiment(posts: DataFrame, lexicon: DataFrame, weights=None) -> DataFrame:
+def rule_based_sentiment(
+    posts: DataFrame,
+    lexicon: DataFrame,
+    weights: RuleWeights = RuleWeights(),
+    max_lexicon_rows: int = DEFAULT_MAX_LOOKUP_ROWS,
+) -> DataFrame:
     """Rule-adjusted score and label of every row, repeated rows kept.
 
     Valences are adjusted for capitals, degree words, negation, a
     contrastive "but" and exclamation and question marks before scaling.
-    Each row's words are exploded with their three predecessors, scored by
-    generated code, and summed back per row: a grouped aggregate that
-    collapses each row's words inside the map task, so the shuffle carries
-    one narrow row per post.
+    Each row is scored by itself: only its words that are in the lexicon are
+    adjusted, each with its three predecessors.
     """
-    from chirpwork.functions.rules import RuleWeights, combine_terms, text_facts, word_terms, word_windows
-
-    w = weights or RuleWeights()
-    rows = spread_for_cpu(posts).select(
-        "tweet_id", "collected_at", F.monotonically_increasing_id().alias("_row"), *text_facts(F.col("text"))
-    )
-    facts = ["_row", "tweet_id", "collected_at", "_mixed", "_bangs", "_questions", "_present"]
-    windows = rows.select(
-        *facts,
-        F.array_position("_words", "but").alias("_but_at"),
-        F.posexplode_outer(word_windows()).alias("_pos", "_z"),
-        inlined_lexicon(lexicon).alias("_lexicon"),
-    )
-    terms = windows.select(
-        *facts, *word_terms(F.col("_z"), F.col("_pos"), F.col("_but_at"), F.col("_lexicon"), w)
-    )
-    sums = terms.groupBy(*facts).agg(
-        F.sum("_base").alias("_base"),
-        F.sum("_caps").alias("_caps"),
-    )
-    scored = sums.select(
-        "tweet_id",
-        "collected_at",
-        combine_terms(F.col("_base"), F.col("_caps"), F.col("_mixed"), F.col("_bangs"), F.col("_questions"),
-                      F.col("_present"), w).alias("sentiment"),
-    )
+    facts = ["tweet_id", "collected_at", "text", *text_facts(F.col("text"))]
+    rows = spread_for_cpu(posts.select("tweet_id", "collected_at", "text")).select(*facts)
+    with_lex = with_lexicon(rows, lexicon, "text", lexicon_tokens("text"), max_lexicon_rows)
+    scored = with_lex.select("tweet_id", "collected_at", rule_score(F.col("_lexicon"), weights).alias("sentiment"))
     return scored.withColumn("sentiment_label", sentiment_label("sentiment"))
 
 

@@ -106,11 +106,9 @@ def running_counts_result(spark: SparkSession, table: str, schema: str, keys: li
 
 def candidate_label_stream(stream: DataFrame, candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Running rows and label counts per named candidate."""
-    named = sentiment_ops.with_entities(stream, candidates, ["text"]).filter(F.size("_entities") > 0)
-    scored = sentiment_ops.score_posts(named, lexicon)
-    exploded = scored.select(F.explode("_entities").alias("entity"), "sentiment_label")
+    mentions = sentiment_ops.scored_mentions(stream, candidates, lexicon)
     lab = F.col("sentiment_label")
-    return exploded.groupBy("entity").agg(
+    return mentions.groupBy("entity").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(lab == F.lit("positive")).alias("positive"),
         F.count_if(lab == F.lit("neutral")).alias("neutral"),

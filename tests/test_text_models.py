@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,31 @@ def test_near_duplicate_groups_against_brute_force(spark):
     assert len({g for g in got.values()}) == 1
 
 
+def test_near_duplicate_groups_link_all_similar_texts_of_a_bucket(spark, monkeypatch):
+    """Chains of texts in which each is similar to the next only, with buckets cut into many parts."""
+    monkeypatch.setattr(duplicates, "PART_TEXTS", 3)
+    chains = [[f"c{c}w{i}" for i in range(90)] for c in range(2)]
+    texts = [" ".join(words[i : i + 60]) for words in chains for i in range(0, 30, 3)]
+    df = tweets(spark, [{"tweet_id": i, "text": t} for i, t in enumerate([*texts, texts[0], "another text", None, " "])])
+    got = {r.text_key: r for r in duplicates.near_duplicate_groups(df).collect()}
+    assert set(got) == set(texts)
+    assert {(got[t].group_key, got[t].group_texts) for t in texts} == {(min(texts[:10]), 10), (min(texts[10:]), 10)}
+    assert got[texts[0]].posts == 2
+
+
+def test_connected_sets_against_brute_force():
+    rng = np.random.default_rng(5)
+    bases = [rng.choice(1000, 20, replace=False) for _ in range(8)]
+    sets = [np.unique(np.append(bases[i % 8][: 20 - i % 3], rng.integers(0, 1000, i % 4))) for i in range(60)]
+    first = duplicates.connect_similar(sets, 0.8)
+    group = list(range(60))
+    for a, b in itertools.combinations(range(60), 2):
+        if jaccard(set(sets[a].tolist()), set(sets[b].tolist())) >= 0.8:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert first.tolist() == group
+
+
 def test_classifier_beats_sixty_percent_on_held_out_posts(spark):
     folder = data_dir("0.1")
     gold = annotations.gold_labels(read_annotations(spark, folder))
