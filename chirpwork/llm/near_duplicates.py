@@ -117,14 +117,17 @@ def _gram_sets(docs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
 
 
 def common_values(owners: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """How many values each two of `n` sets share; `values[i]` belongs to set `owners[i]`."""
+    """How many values each two of `n` sets share; `values[i]` belongs to set `owners[i]`.
+
+    The counts are float64, so that a limit for them can be compared without loss.
+    """
     _, column, times = np.unique(values, return_inverse=True, return_counts=True)
     repeated = times > 1
     chosen = repeated[column]
     owners, column = owners[chosen], (np.cumsum(repeated) - 1)[column[chosen]]
     order = np.argsort(column)
     owners, column = owners[order], column[order]
-    common = np.zeros((n, n), np.float32)
+    common = np.zeros((n, n))
     total = int(repeated.sum())
     for start in range(0, total, STEP_GRAMS):
         first, last = np.searchsorted(column, [start, start + STEP_GRAMS])

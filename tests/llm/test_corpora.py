@@ -45,11 +45,21 @@ def near_copies(sizes):
     return texts
 
 
+def lengthened_copies(first):
+    """Pairs of a text and the same with words appended, at a similarity of exactly 0.8."""
+    texts = {}
+    for more in range(1, 41):
+        text = " ".join(prose(first + more, 4 * more + 14).split()[: 4 * more + 4])
+        texts[first + 2 * more] = text
+        texts[first + 2 * more + 1] = " ".join([text, *(f"more{more}x{i}" for i in range(more))])
+    return texts
+
+
 @pytest.mark.parametrize(("sizes", "part"), [([1] * 20 + [2, 2, 3, 4, 6], 500), ([1, 2, 90], 20)])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, sizes, part):
     """Also where a group of different texts is compared in several parts."""
     monkeypatch.setattr(near_duplicates, "PART_TEXTS", part)
-    texts = near_copies(sizes)
+    texts = near_copies(sizes) | lengthened_copies(5000)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(docs).collect()}
     want = plain_links(texts)
