@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 #: Whole-paragraph hashes; each gives two sums modulo 2 ** 32.
 EXACT_HASHES = 4
 
-#: Hashes of word runs; each gives 60 counters, packed three to a number, 20 bits apart.
+#: Hashes of word runs; each gives 60 counters, packed two to a number, 30 bits apart.
 RUN_HASHES = 2
-FIELDS, FIELD_BITS = 3, 20
+FIELDS, FIELD_BITS = 2, 30
 FIELD_MASK = sum(1 << FIELD_BITS * f for f in range(FIELDS))
 
-#: Up to four words in a row, counted from the start of the paragraph.
-WORD_RUN = r"\S+(?:\s+\S+){0,3}"
+#: Words in a run.  A run starts at every word that has enough words after it, so an edit changes only the runs around it.
+RUN_WORDS = 4
 
 
 def fingerprint_texts(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -27,16 +27,24 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text: str = "text") ->
     - `exact`: hashes of the whole paragraph, summed modulo 2 ** 32.  Texts with
       the same paragraphs, and only those, agree in it (256 bits).
     - `alike`: for each hash bit, how many of the paragraph's runs of four words
-      have it set; `runs` is their number.  `likeness` compares these counters.
+      have it set; `runs` is their number.  Runs overlap, and a shorter paragraph
+      is one run.  `likeness` compares these counters.
 
     `keys` must tell the rows apart; rows that agree in them are summed as one
     text.  A NULL text counts as empty, which is one empty paragraph.
     """
     lines = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("_line"))
-    runs = lines.select(
-        *keys, "_line", F.posexplode_outer(F.regexp_extract_all("_line", F.lit(WORD_RUN), F.lit(0))).alias("_at", "_run")
+    words = lines.select(*keys, "_line", F.regexp_extract_all("_line", F.lit(r"\S+"), F.lit(0)).alias("_words"))
+    # The paragraph has a row of its own, so that it is not copied to each of its runs.
+    parts = F.expr(
+        f"""concat(array(named_struct('line', _line, 'run', cast(null as array<string>))),
+        transform(if(size(_words) = 0, array(), sequence(1, greatest(1, size(_words) - {RUN_WORDS - 1}))),
+            i -> named_struct('line', cast(null as string), 'run', slice(_words, i, {RUN_WORDS}))))"""
     )
-    hashes = [F.when(F.coalesce("_at", F.lit(0)) == 0, F.xxhash64(F.lit(i), "_line")).alias(f"_e{i}") for i in range(EXACT_HASHES)]
+    runs = words.select(*keys, F.explode(parts).alias("_part")).select(
+        *keys, F.col("_part.line").alias("_line"), F.col("_part.run").alias("_run")
+    )
+    hashes = [F.when(F.col("_line").isNotNull(), F.xxhash64(F.lit(i), "_line")).alias(f"_e{i}") for i in range(EXACT_HASHES)]
     bits = [F.when(F.col("_run").isNotNull(), F.xxhash64(F.lit(-1 - i), "_run")).alias(f"_r{i}") for i in range(RUN_HASHES)]
     hashed = runs.select(*keys, "_run", *hashes, *bits)
     exact = [

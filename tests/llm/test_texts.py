@@ -38,6 +38,13 @@ def test_likeness_follows_shared_text(spark):
     assert near[0, 1] == pytest.approx(0.75, abs=0.12) and near[0, 2] < 0.3
 
 
+def test_likeness_survives_an_inserted_first_word(spark):
+    text = prose(8, 400)
+    a, b = marks(spark, [text, f"First {text}"]).orderBy("id").collect()
+    pair = spark.createDataFrame([(a.c, b.c)], "a array<long>, b array<long>")
+    assert pair.select(fp.likeness("a", "b")).first()[0] > 0.95
+
+
 def plain_repeats(words):
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     return len({i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)})
