@@ -19,11 +19,15 @@ ASIDE_TAGS = frozenset(
 )
 MAIN_TAGS = frozenset(["article", "main"])
 
-#: Words in a class, id or role that mark an element as no part of the main text.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|nav\w*"
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+
+#: Whole names in a class, id or role that mark an element as no part of the main text.
+ASIDE_NAMES = re.compile(
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|nav\w*"
     r"|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|repl(?:y|ies)|share|social|related|subscribe"
-    r"|newsletter|contentinfo|complementary|search)(?:$|[\s_-])",
+    r"|newsletter|contentinfo|complementary|search)"
+    r"(?:[_-](?:bar|box|links?|list|posts|banner|area|form))?",
     re.IGNORECASE,
 )
 
@@ -49,11 +53,19 @@ class PageBlocks(HTMLParser):
 
     `blocks` has (path, aside, main, text); `layouts` has the kinds of children
     seen in each element.
+
+    A name marks no heading, `main` or first `article` of a page, and nothing
+    around the first `main`, `article` or `h1`.  Inside main text it also marks
+    nothing around a heading, since sections are often named after theirs.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack = [("", "", False, False)]  # tag, path, aside, main
+        self.stack = [("", "", False, False, ())]  # tag, path, aside, main, marks
+        self.firsts: set[str] = set()
+        self.marks: list[bool] = []  # for each element marked by its name, whether it is inside main text
+        self.spared: set[int] = set()
+        self.found: list[tuple[str, bool, bool, str, tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.blocks: list[tuple[str, bool, bool, str]] = []
         self.layouts: dict[str, list[str]] = {}
@@ -61,8 +73,8 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, path, aside, main = self.stack[-1]
-            self.blocks.append((path, aside, main, text))
+            _, path, aside, main, marks = self.stack[-1]
+            self.found.append((path, aside, main, text, marks))
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -75,14 +87,21 @@ class PageBlocks(HTMLParser):
         while len(self.stack) > 1 and (self.stack[-1][0] == "p" or tag in ENDS_AT.get(self.stack[-1][0], ())):
             self.stack.pop()
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        _, parent, aside, main = self.stack[-1]
+        _, parent, aside, main, marks = self.stack[-1]
         kind = ".".join([tag, *sorted(named.get("class", "").split())])
         seen = self.layouts.setdefault(parent, [])
         if kind not in seen[-1:]:
             seen.append(kind)
         off = tag in ASIDE_TAGS or (tag == "header" and not main)
-        off = off or (tag not in ("html", "body") and any(ASIDE_WORDS.search(v) for v in named.values()))
-        self.stack.append((tag, f"{parent}/{kind}", aside or off, main or tag in MAIN_TAGS))
+        first = tag in ("main", "article", "h1") and tag not in self.firsts
+        if first:
+            self.firsts.add(tag)
+        if first or tag in HEADINGS:
+            self.spared.update(m for m in marks if first or self.marks[m])
+        elif tag not in ("html", "body", "main") and any(ASIDE_NAMES.fullmatch(n) for v in named.values() for n in v.split()):
+            marks = (*marks, len(self.marks))
+            self.marks.append(main)
+        self.stack.append((tag, f"{parent}/{kind}", aside or off, main or tag in MAIN_TAGS, marks))
 
     def handle_endtag(self, tag):
         if tag in INLINE_TAGS or tag in VOID_TAGS:
@@ -102,6 +121,7 @@ def page_blocks(html: str) -> PageBlocks:
     page.feed(html)
     page.close()
     page.end_block()
+    page.blocks = [(path, aside or not page.spared.issuperset(marks), main, text) for path, aside, main, text, marks in page.found]
     return page
 
 

@@ -140,3 +140,17 @@ def test_page_text_drops_marked_and_repeated_branches(spark):
     assert got[100] == got[101] == "" and got[102] == "a\nb\nc" and len(got[None]) == 249_999
     assert all(r.n_chars == len(r.text) for r in rows)
     assert page_text.extract_main_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<div class="content no-sidebar"><p>a</div>', "a"),
+        ('<article class="post category-social has-comments"><h2 id="search">a</h2><p>b</article>', "a\nb"),
+        ('<div class="banner"><main><section id="related"><h2>a</h2><p>b</section></main></div>', "a\nb"),
+        ('<article><p>a</article><div class="comments"><article class="comment"><h3>b</h3><p>c</article></div>', "a"),
+        ('<p>a<div class="wide sidebar"><h3>b</h3></div><div id="cookie-banner">c</div><div role="search">d</div>', "a"),
+    ],
+)
+def test_only_whole_names_mark_asides_and_never_the_main_text(html, text):
+    assert page_text.main_text(html, set()) == text
