@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,13 +23,20 @@ MAIN_TAGS = frozenset(["article", "main"])
 
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 
-#: Whole names in a class, id or role that mark an element as no part of the main text.
-ASIDE_NAMES = re.compile(
-    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])?"
+#: Elements that may say the same on many pages and still belong to what is around them.
+ITEM_TAGS = HEADINGS | frozenset("li dt dd tr td th".split())
+
+ASIDE_WORDS = (
     r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|nav\w*"
     r"|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|repl(?:y|ies)|share|social|related|subscribe"
     r"|newsletter|contentinfo|complementary|search)"
-    r"(?:[_-](?:bar|box|links?|list|posts|banner|area|form))?",
+)
+
+#: Whole names in a class, id or role that mark an element as no part of the main text.
+ASIDE_NAMES = re.compile(
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])?"
+    + ASIDE_WORDS
+    + r"(?:[_-](?:bar|box|links?|list|posts|banner|area|form))?",
     re.IGNORECASE,
 )
 
@@ -41,6 +50,9 @@ ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "
 #: A branch goes if its importance is under this share of the site's most important branch.
 LEAST_IMPORTANCE = 0.5
 
+#: The same for a branch inside main text, unless a class of it contains one of the aside words.
+LEAST_MAIN_IMPORTANCE = 0.1
+
 #: Pages of a site from which its style tree says something.
 LEAST_PAGES = 10
 
@@ -52,7 +64,8 @@ class PageBlocks(HTMLParser):
     """Splits a page into blocks of text, each with the path of elements around it.
 
     `blocks` has (path, aside, main, text); `layouts` has the kinds of children
-    seen in each element.
+    seen in each element; `boxes` has (path, first, end) of elements inside main
+    text, with the range of their blocks.
 
     A name marks no heading, `main` or first `article` of a page, and nothing
     around the first `main`, `article` or `h1`.  Inside main text it also marks
@@ -61,7 +74,8 @@ class PageBlocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack = [("", "", False, False, ())]  # tag, path, aside, main, marks
+        self.stack = [("", "", False, False, (), 0)]  # tag, path, aside, main, marks, first block
+        self.boxes: list[tuple[str, int, int]] = []
         self.firsts: set[str] = set()
         self.marks: list[bool] = []  # for each element marked by its name, whether it is inside main text
         self.spared: set[int] = set()
@@ -73,10 +87,17 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, path, aside, main, marks = self.stack[-1]
+            _, path, aside, main, marks, _ = self.stack[-1]
             self.found.append((path, aside, main, text, marks))
         self.parts = []
 
+    def leave(self, depth: int) -> None:
+        """End the elements from `depth` on."""
+        for (_, _, _, inside, *_), (tag, path, *_, first) in zip(self.stack[depth - 1 :], self.stack[depth:]):
+            if inside and tag not in ITEM_TAGS and first < len(self.found):
+                self.boxes.append((path, first, len(self.found)))
+        del self.stack[depth:]
+
     def handle_starttag(self, tag, attrs):
         if tag in INLINE_TAGS:
             return
@@ -85,9 +106,9 @@ class PageBlocks(HTMLParser):
             return
         self.end_block()
         while len(self.stack) > 1 and (self.stack[-1][0] == "p" or tag in ENDS_AT.get(self.stack[-1][0], ())):
-            self.stack.pop()
+            self.leave(len(self.stack) - 1)
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
-        _, parent, aside, main, marks = self.stack[-1]
+        _, parent, aside, main, marks, _ = self.stack[-1]
         kind = ".".join([tag, *sorted(named.get("class", "").split())])
         seen = self.layouts.setdefault(parent, [])
         if kind not in seen[-1:]:
@@ -101,7 +122,7 @@ class PageBlocks(HTMLParser):
         elif tag not in ("html", "body", "main") and any(ASIDE_NAMES.fullmatch(n) for v in named.values() for n in v.split()):
             marks = (*marks, len(self.marks))
             self.marks.append(main)
-        self.stack.append((tag, f"{parent}/{kind}", aside or off, main or tag in MAIN_TAGS, marks))
+        self.stack.append((tag, f"{parent}/{kind}", aside or off, main or tag in MAIN_TAGS, marks, len(self.found)))
 
     def handle_endtag(self, tag):
         if tag in INLINE_TAGS or tag in VOID_TAGS:
@@ -109,7 +130,7 @@ class PageBlocks(HTMLParser):
         self.end_block()
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] == tag:
-                del self.stack[i:]
+                self.leave(i)
                 break
 
     def handle_data(self, data):
@@ -121,6 +142,7 @@ def page_blocks(html: str) -> PageBlocks:
     page.feed(html)
     page.close()
     page.end_block()
+    page.leave(1)
     page.blocks = [(path, aside or not page.spared.issuperset(marks), main, text) for path, aside, main, text, marks in page.found]
     return page
 
@@ -131,24 +153,30 @@ def site_of(url: str) -> Column:
 
 
 def _tree_rows(pages: DataFrame) -> DataFrame:
-    """What each page adds to its site's tree: (site, path, layout, value).
+    """What each page adds to its site's tree: (site, page, path, kind, value).
 
-    `value` is a hash of a block's text or, for a layout, the kinds of children
-    of an element in order.
+    `value` is a hash of a block's text, of all text in a box or, for a layout,
+    of the kinds of children of an element in order; `page` is one of the page.
     """
 
     def read(batches):
         for batch in few_rows(batches):
             rows = []
-            for site, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for site, number, html in zip(*(c.to_pylist() for c in batch.columns)):
                 page = page_blocks(html or "")
-                rows += [(site, path, False, text) for path, aside, _, text in page.blocks if not aside]
-                rows += [(site, path, True, " ".join(kinds)) for path, kinds in page.layouts.items()]
+                texts = [(path, "text", text) for path, aside, _, text in page.blocks if not aside]
+                layouts = [(path, "layout", " ".join(kinds)) for path, kinds in page.layouts.items()]
+                # Sums of hashes give the text of nested boxes without reading it again for each.
+                sums = [0, *accumulate(int.from_bytes(blake2b(b[3].encode("utf-8", "replace"), digest_size=8).digest()) for b in page.blocks)]
+                boxes = [(path, "box", str(sums[end] - sums[first])) for path, first, end in page.boxes]
+                rows += [(site, number, *row) for row in texts + layouts + boxes]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["site", "path", "layout", "value"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["site", "page", "path", "kind", "value"])
 
-    read_rows = pages.select(site_of("url").alias("site"), "html").mapInArrow(read, "site string, path string, layout boolean, value string")
-    return read_rows.select("site", "path", "layout", F.xxhash64("value").alias("value"))
+    read_rows = pages.select(site_of("url").alias("site"), F.xxhash64("html").alias("page"), "html").mapInArrow(
+        read, "site string, page long, path string, kind string, value string"
+    )
+    return read_rows.select("site", "page", "path", "kind", F.xxhash64("value").alias("value"))
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
@@ -159,15 +187,20 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     of the texts, as a share of the highest possible.  The layout of an element
     is important if its children differ in the same sense.  An element's
     importance joins its own layout with the content of all paths below it.
+
+    Inside main text, an element's importance is the entropy of its whole text.
+    It goes only if nearly all pages repeat it, or many do and a class of it
+    contains an aside word.  Copies of one page do not count as repeating.
     """
-    counts = _tree_rows(pages).groupBy("site", "path", "layout", "value").agg(F.count(F.lit(1)).alias("n"))
+    copied = (F.col("kind") == "box") & (F.min("page") == F.max("page"))
+    counts = _tree_rows(pages).groupBy("site", "path", "kind", "value").agg(F.when(copied, 1).otherwise(F.count(F.lit(1))).alias("n"))
     # Stored, since content and layouts are read apart and the pages would be parsed for each.
     spread = reliable_checkpoint(
-        counts.groupBy("site", "path", "layout")
+        counts.groupBy("site", "path", "kind")
         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
         .withColumn("entropy", F.when(F.col("n") > 1, 1 - F.col("n_log_n") / (F.col("n") * F.log("n"))).otherwise(1.0))
     )
-    content = spread.filter("not layout")
+    content = spread.filter("kind = 'text'")
     steps = F.split("path", "/")
     above = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
     below = (
@@ -175,14 +208,20 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
         .groupBy("site", "path")
         .agg((F.sum(F.col("n") * F.col("entropy")) / F.sum("n")).alias("content"), F.sum("n").alias("n"))
     )
-    own = spread.filter("layout").select("site", "path", "kinds", F.col("entropy").alias("layouts"))
+    own = spread.filter("kind = 'layout'").select("site", "path", "kinds", F.col("entropy").alias("layouts"))
     share = F.pow(F.lit(LAYOUT_DECAY), F.coalesce("kinds", F.lit(0)))
     branches = below.join(own, ["site", "path"], "left").select(
         "site", "path", "n", ((1 - share) * F.coalesce("layouts", F.lit(0.0)) + share * F.col("content")).alias("importance")
     )
     best = branches.groupBy("site").agg(F.max("importance").alias("best"))
-    weak = branches.join(best, "site").filter(
-        (F.col("n") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE * F.col("best"))
+    in_main = F.col("path").rlike(rf"/(?:{'|'.join(sorted(MAIN_TAGS))})(?:[./]|$)")
+    hinted = F.element_at(F.split("path", "/"), -1).rlike(rf"(?i)[._-]{ASIDE_WORDS}(?:[._-]|$)")
+    outside = branches.filter(~in_main).select("site", "path", "n", "importance", F.lit(LEAST_IMPORTANCE).alias("least"))
+    inside = spread.filter("kind = 'box'").select(
+        "site", "path", "n", "entropy", F.when(hinted, LEAST_IMPORTANCE).otherwise(LEAST_MAIN_IMPORTANCE).alias("least")
+    )
+    weak = outside.union(inside).join(best, "site").filter(
+        (F.col("n") >= LEAST_PAGES) & (F.col("importance") < F.col("least") * F.col("best"))
     )
     return weak.groupBy("site").agg(F.collect_set("path").alias("branches"))
 
@@ -192,7 +231,9 @@ def main_text(html: str, branches: set[str]) -> str:
     lines = []
     for path, aside, main, text in page_blocks(html).blocks:
         steps = path.split("/")
-        weak = branches and not main and any("/".join(steps[:i]) in branches for i in range(2, len(steps) + 1))
+        # Main text goes only with a branch inside it.
+        first = next((i for i, s in enumerate(steps) if s.split(".")[0] in MAIN_TAGS), 0) if main else 0
+        weak = branches and any("/".join(steps[:i]) in branches for i in range(first + 2, len(steps) + 1))
         if not aside and not weak:
             lines.append(text)
     return "\n".join(lines)
@@ -203,7 +244,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, adverts and the like go by their element, class or
     role.  Other branches go if the site's style tree gives them little
-    importance; what lies in an `article` or `main` element stays.  White space
+    importance; in an `article` or `main` element, only those that the pages repeat.  White space
     in a block becomes one space, and blocks are joined by line breaks.
 
     A page without main text, or with NULL html, has an empty text.  Pages whose

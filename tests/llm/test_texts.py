@@ -154,3 +154,13 @@ def test_page_text_drops_marked_and_repeated_branches(spark):
 )
 def test_only_whole_names_mark_asides_and_never_the_main_text(html, text):
     assert page_text.main_text(html, set()) == text
+
+
+def test_page_text_drops_a_repeated_block_inside_main(spark):
+    page = '<main><h2>Summary</h2><p>Text {}</p><div class="x"><p>Get our letter</p></div><table><tr><td>Yes</td><td>{}</td></table></main>'
+    rows = [(i, "http://a.example/", page.format(i, i)) for i in range(20)]
+    rows += [(i, "http://b.example/", "<main><p>A copied page</p></main>") for i in range(20, 40)]
+    rows += [(i, "http://b.example/", f"<main><div>Text {i}</div></main>") for i in range(40, 60)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_main_text(df).collect()}
+    assert got[3] == "Summary\nText 3\nYes\n3" and got[20] == "A copied page" and got[40] == "Text 40"
