@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpwork.llm import mixture, near_duplicates, packing, page_text, quality_bands, shards, toxicity
+from chirpwork.llm import mixture, near_duplicates, packing, page_text, quality_bands, shards, text_frames, toxicity, web_archives
+from chirpwork.sources.sinks import new_state_dir
 
 #: The labelled columns, in the order of the chain: low quality, then toxicity.
 CATEGORIES = ["low_quality", "toxic"]
@@ -66,3 +67,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages as WARC files, and read from these what kind of record each page has."""
+    path = new_state_dir(spark, "archives")
+    web_archives.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    pages = web_archives.reassemble(web_archives.read_records(spark, path))
+    refers_to = web_archives.page_of("refers_to").alias("refers_to")
+    page_id = web_archives.page_of("record_id").alias("page_id")
+    return pages.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "complete")
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's form for fill-in-the-middle training, with digests of the new and the restored text."""
+    return text_frames.text_digests(text_frames.fill_in_middle(documents(spark, data_dir)))
