@@ -18,6 +18,9 @@ POST_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # the integer part, which is the value.
 COUNT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
+# The same, where the dot may also stand at the end.
+OPEN_COUNT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+
 # A decimal number with optional sign and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -50,6 +53,11 @@ def valid_count(c) -> Column:
     return F.regexp_extract(F.trim(c), COUNT_PATTERN, 1).try_cast("int")
 
 
+def engagement_count(c) -> Column:
+    """`valid_count` for the activity summaries, which also read `'12.'` as 12."""
+    return F.regexp_extract(F.trim(as_column(c)), OPEN_COUNT_PATTERN, 1).try_cast("int")
+
+
 def parse_decimal(c) -> Column:
     """Trimmed string read as a finite double, else NULL (`NaN`, `inf`, `1e400`)."""
     c = as_column(c)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpwork.functions.parsing import post_time, present, valid_count
+from chirpwork.functions.parsing import engagement_count, post_time, present
 
 DEFAULT_START = dt.date(2020, 10, 1)
 DEFAULT_END = dt.date(2020, 10, 31)
@@ -35,7 +35,7 @@ def drop_missing_marker(df: DataFrame, col: str) -> DataFrame:
 
 def valid_engagement(df: DataFrame) -> DataFrame:
     """Rows whose retweet and favourite counts are both valid 32-bit counts."""
-    return df.filter(valid_count("retweet_count").isNotNull() & valid_count("favorite_count").isNotNull())
+    return df.filter(engagement_count("retweet_count").isNotNull() & engagement_count("favorite_count").isNotNull())
 
 
 def _require(values: Sequence[str], what: str) -> list[str]:

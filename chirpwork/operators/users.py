@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpwork.functions.parsing import post_time, present, valid_count
+from chirpwork.functions.parsing import engagement_count, post_time, present
 from chirpwork.operators.filters import posts_by_user, valid_engagement
 from chirpwork.operators.ranking import paginate, top_k
 
@@ -40,8 +40,8 @@ def user_activity_summary(posts: DataFrame) -> DataFrame:
     kept = valid_engagement(posts)
     return kept.groupBy("user_id_str").agg(
         F.count("tweet_id").alias("tweet_count"),
-        F.max(valid_count("retweet_count")).alias("max_retweet_count"),
-        F.max(valid_count("favorite_count")).alias("max_favorite_count"),
+        F.max(engagement_count("retweet_count")).alias("max_retweet_count"),
+        F.max(engagement_count("favorite_count")).alias("max_favorite_count"),
         F.min_by("text", first_post_key()).alias("first_tweet_text"),
     )
 

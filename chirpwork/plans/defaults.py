@@ -35,3 +35,7 @@ MIN_AUTHORS = 3
 # Sampling for manual labelling.
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 7
+
+# Where the secret for pseudonyms is set, and the one used for trials without it.
+SECRET_SETTING = "spark.chirpwork.secret"
+TRIAL_SECRET = "for trials only"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import sentiment
+from chirpwork.operators import candidates, sentiment
 from chirpwork.plans import defaults
-from chirpwork.sources.tables import read_candidates, read_lexicon, read_tweets
+from chirpwork.sources.tables import read_candidates, read_lexicon, read_stop_words, read_tweets
 
 
 def tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +67,15 @@ def candidate_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.candidate_reach(
         read_tweets(spark, data_dir), read_candidates(spark, data_dir), defaults.START, defaults.END
     )
+
+
+def distinctive_words_by_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candidates.distinctive_words_by_candidate(
+        read_tweets(spark, data_dir, spread=True), read_candidates(spark, data_dir), read_stop_words(spark, data_dir)
+    )
+
+
+def candidate_lead_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return candidates.candidate_lead_by_place(
+        read_tweets(spark, data_dir), read_candidates(spark, data_dir), read_lexicon(spark, data_dir)
+    )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpwork.operators import distributions as dist
-from chirpwork.operators import filters, ranking, users
+from chirpwork.operators import filters, profiles, ranking, sharing, users
 from chirpwork.plans import defaults
 from chirpwork.sources.post_files import read_post_files
 from chirpwork.sources.sinks import new_state_dir, write_result
-from chirpwork.sources.tables import read_tweets, table_path
+from chirpwork.sources.tables import read_tweets, read_user_snapshots, table_path
 
 
 def language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,20 @@ def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.language_shift(read_tweets(spark, data_dir))
+
+
+def posts_with_author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.posts_with_author_profile(read_tweets(spark, data_dir), read_user_snapshots(spark, data_dir))
+
+
+def author_automation_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.author_automation_signals(read_tweets(spark, data_dir), read_user_snapshots(spark, data_dir))
+
+
+def pseudonymised_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shareable copy of the posts under the secret in the setting `spark.chirpwork.secret`.
+
+    Without that setting the copy is made under a well-known secret, which only suits trials.
+    """
+    secret = spark.conf.get(defaults.SECRET_SETTING, None) or defaults.TRIAL_SECRET
+    return sharing.pseudonymised_posts(read_tweets(spark, data_dir), secret)

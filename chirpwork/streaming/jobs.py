@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from chirpwork.functions.parsing import post_time, valid_count
+from chirpwork.functions.parsing import engagement_count, post_time
 from chirpwork.functions.text import hashtags_in_text
 from chirpwork.operators import posts as post_ops
 from chirpwork.operators import sentiment as sentiment_ops
@@ -192,8 +192,8 @@ def user_activity_partials(batch: DataFrame) -> DataFrame:
     kept = valid_engagement(batch)
     return kept.groupBy("user_id_str").agg(
         F.count("tweet_id").alias("tweet_count"),
-        F.max(valid_count("retweet_count")).alias("max_retweet_count"),
-        F.max(valid_count("favorite_count")).alias("max_favorite_count"),
+        F.max(engagement_count("retweet_count")).alias("max_retweet_count"),
+        F.max(engagement_count("favorite_count")).alias("max_favorite_count"),
         F.min(first_post_key()).alias("first_key"),
     )
 

@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
 
 SQL_DIR = pathlib.Path(__file__).resolve().parents[1] / "chirpwork" / "plans" / "sql"
-PLAN_MODULES = ["users", "timeline", "content", "sentiment", "geo", "quality", "social", "sentiment_labels", "accounts"]
+PLAN_MODULES = ["users", "timeline", "content", "sentiment", "geo", "quality", "social", "sentiment_labels", "accounts", "dashboard"]
 TABLES = [
     "tweets",
     "user_snapshots",
