@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import duplicates, filters, hashtags, text
+from chirpwork.operators import duplicates, filters, hashtags, text, topics
 from chirpwork.plans import defaults
 from chirpwork.sources.hashtag_export import read_hashtag_export as parse_export
 from chirpwork.sources.sinks import new_state_dir
@@ -105,3 +105,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_theme_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_theme_daily(hashtag_daily_counts(spark, data_dir), read_themes(spark, data_dir))
+
+
+def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.post_topics(read_tweets(spark, data_dir, spread=True), read_stop_words(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import graph
+from chirpwork.operators import communities, graph
 from chirpwork.sources.tables import read_tweets
 
 
@@ -18,3 +18,7 @@ def reply_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reply_components(graph.reply_edges(read_tweets(spark, data_dir)))
+
+
+def reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communities.reply_communities(graph.reply_edges(read_tweets(spark, data_dir)))

@@ -45,3 +45,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(state_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` to a table of its own in the shared state folder and read it back.
+
+    Like a checkpoint, but Spark then plans with the size of the files.  After a
+    checkpoint it goes on with its estimate, and in long loops of joins these
+    estimates multiply until planning takes longer than the work.
+    """
+    path = new_state_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
