@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
-from chirpwork.llm.frames import few_rows, lookup_side
+from chirpwork.llm.frames import few_rows
 from chirpwork.sources.sinks import reliable_checkpoint
 
 #: Elements that never hold main text, and those that say that they do.
@@ -26,26 +26,42 @@ HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 #: Elements that may say the same on many pages and still belong to what is around them.
 ITEM_TAGS = HEADINGS | frozenset("li dt dd tr td th".split())
 
-ASIDE_WORDS = (
-    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|menu|nav\w*"
-    r"|breadcrumbs?|sidebar|widget|footer|masthead|comments?|respond|repl(?:y|ies)|share|social|related|subscribe"
-    r"|newsletter|contentinfo|complementary|search)"
+#: Words in names that can't be the subject of a section of the main text.
+OUTSIDE_WORDS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|breadcrumbs?|comments?|respond|repl(?:y|ies)"
+    r"|discussion|share|sharing|social|related|subscribe|newsletter"
 )
+ASIDE_WORDS = rf"(?:{OUTSIDE_WORDS}|banner|notice|modal|menu|nav\w*|sidebar|widget|footer|masthead|contentinfo|complementary|search)"
 
-#: Whole names in a class, id or role that mark an element as no part of the main text.
-ASIDE_NAMES = re.compile(
-    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary)[_-])?"
-    + ASIDE_WORDS
-    + r"(?:[_-](?:bar|box|links?|list|posts|banner|area|form))?",
-    re.IGNORECASE,
+#: What may stand before and after such a word in a name.
+BEFORE_WORD = r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|user|reader|post|article|blog)[_-])?"
+AFTER_WORD = (
+    r"(?:[_-](?:bar|box|links?|list|posts|articles|stories|banner|area|form|slot|unit|section|container|wrap|wrapper|block|thread"
+    r"|notice|message|popup|widget|buttons?|left|right|top|bottom))?"
 )
 
+#: Whole names in a class, id or role that mark an element as no part of the main text.
+ASIDE_NAMES = re.compile(rf"{BEFORE_WORD}{ASIDE_WORDS}{AFTER_WORD}", re.IGNORECASE)
+#: Those that mark it also around a heading.
+OUTSIDE_NAMES = re.compile(rf"{BEFORE_WORD}(?:{OUTSIDE_WORDS}){AFTER_WORD}", re.IGNORECASE)
+#: Those that mark a piece of a line.
+INLINE_NAMES = re.compile(rf"(?:ads?|advert\w*|sponsor\w*|promo\w*|share|sharing){AFTER_WORD}", re.IGNORECASE)
+
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 #: An element of the first kind ends where one of the second kind starts.
-ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
+ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+
+#: A head ends at the first text or element that can't stand in it.
+HEAD_TAGS = frozenset("head title base link meta style script noscript template".split())
+
+#: Elements nested deeper than this share the path of the last one above.
+PATH_STEPS = 48
+
+#: Characters of all weak paths together that are still sent whole to every executor.
+BROADCAST_CHARS = 1 << 25
 
 #: A branch goes if its importance is under this share of the site's most important branch.
 LEAST_IMPORTANCE = 0.5
@@ -68,8 +84,9 @@ class PageBlocks(HTMLParser):
     text, with the range of their blocks.
 
     A name marks no heading, `main` or first `article` of a page, and nothing
-    around the first `main`, `article` or `h1`.  Inside main text it also marks
-    nothing around a heading, since sections are often named after theirs.
+    around the first `main` or `h1`.  Most names also mark nothing around the
+    first `article` or, inside main text, a heading, since sections are often
+    named after theirs; comments, adverts, related and share boxes go all the same.
     """
 
     def __init__(self):
@@ -77,7 +94,8 @@ class PageBlocks(HTMLParser):
         self.stack = [("", "", False, False, (), 0)]  # tag, path, aside, main, marks, first block
         self.boxes: list[tuple[str, int, int]] = []
         self.firsts: set[str] = set()
-        self.marks: list[bool] = []  # for each element marked by its name, whether it is inside main text
+        self.marks: list[tuple[bool, bool]] = []  # for each element marked by its name: inside main text, never a section
+        self.muted: list[str] = []  # open inline elements from a marked one on
         self.spared: set[int] = set()
         self.found: list[tuple[str, bool, bool, str, tuple[int, ...]]] = []
         self.parts: list[str] = []
@@ -97,9 +115,19 @@ class PageBlocks(HTMLParser):
             if inside and tag not in ITEM_TAGS and first < len(self.found):
                 self.boxes.append((path, first, len(self.found)))
         del self.stack[depth:]
+        self.muted = []
+
+    def end_head(self) -> None:
+        if self.stack[-1][0] == "head":
+            self.end_block()
+            self.leave(len(self.stack) - 1)
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in INLINE_TAGS:
+            if self.muted or any(INLINE_NAMES.fullmatch(n) for k, v in attrs if k in ("class", "id") for n in (v or "").split()):
+                self.muted.append(tag)
             return
         if tag in VOID_TAGS:
             self.parts.append(" ")
@@ -118,13 +146,18 @@ class PageBlocks(HTMLParser):
         if first:
             self.firsts.add(tag)
         if first or tag in HEADINGS:
-            self.spared.update(m for m in marks if first or self.marks[m])
-        elif tag not in ("html", "body", "main") and any(ASIDE_NAMES.fullmatch(n) for v in named.values() for n in v.split()):
+            whole = first and tag != "article"
+            self.spared.update(m for m in marks if whole or (first or self.marks[m][0]) and not self.marks[m][1])
+        elif tag not in ("html", "body", "main") and (names := [n for v in named.values() for n in v.split() if ASIDE_NAMES.fullmatch(n)]):
             marks = (*marks, len(self.marks))
-            self.marks.append(main)
-        self.stack.append((tag, f"{parent}/{kind}", aside or off, main or tag in MAIN_TAGS, marks, len(self.found)))
+            self.marks.append((main, any(OUTSIDE_NAMES.fullmatch(n) for n in names)))
+        path = f"{parent}/{kind}" if len(self.stack) <= PATH_STEPS else parent
+        self.stack.append((tag, path, aside or off, main or tag in MAIN_TAGS, marks, len(self.found)))
 
     def handle_endtag(self, tag):
+        if tag in self.muted:
+            while self.muted.pop() != tag:
+                pass
         if tag in INLINE_TAGS or tag in VOID_TAGS:
             return
         self.end_block()
@@ -134,7 +167,10 @@ class PageBlocks(HTMLParser):
                 break
 
     def handle_data(self, data):
-        self.parts.append(data)
+        if data.strip():
+            self.end_head()
+        if not self.muted:
+            self.parts.append(data)
 
 
 def page_blocks(html: str) -> PageBlocks:
@@ -187,6 +223,7 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     of the texts, as a share of the highest possible.  The layout of an element
     is important if its children differ in the same sense.  An element's
     importance joins its own layout with the content of all paths below it.
+    The table is marked for broadcast if all its paths are short enough together.
 
     Inside main text, an element's importance is the entropy of its whole text.
     It goes only if nearly all pages repeat it, or many do and a class of it
@@ -223,18 +260,26 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     weak = outside.union(inside).join(best, "site").filter(
         (F.col("n") >= LEAST_PAGES) & (F.col("importance") < F.col("least") * F.col("best"))
     )
-    return weak.groupBy("site").agg(F.collect_set("path").alias("branches"))
+    stored = reliable_checkpoint(weak.select("site", "path").distinct())
+    chars = stored.agg(F.sum(F.length("site") + F.length("path"))).first()[0] or 0
+    by_site = stored.groupBy("site").agg(F.collect_list("path").alias("branches"))
+    return F.broadcast(by_site) if chars <= BROADCAST_CHARS else by_site
 
 
 def main_text(html: str, branches: set[str]) -> str:
     """The page's blocks without asides and unimportant branches, one per line."""
-    lines = []
-    for path, aside, main, text in page_blocks(html).blocks:
-        steps = path.split("/")
-        # Main text goes only with a branch inside it.
-        first = next((i for i, s in enumerate(steps) if s.split(".")[0] in MAIN_TAGS), 0) if main else 0
-        weak = branches and any("/".join(steps[:i]) in branches for i in range(first + 2, len(steps) + 1))
-        if not aside and not weak:
+    lines, weak = [], {"": False}
+
+    def goes(path: str) -> bool:
+        """Whether the path or one above it is weak.  Main text goes only with a branch inside it."""
+        if path not in weak:
+            steps = [s.split(".")[0] for s in path.split("/")]
+            starts = steps[-1] in MAIN_TAGS and MAIN_TAGS.isdisjoint(steps[:-1])
+            weak[path] = not starts and (path in branches or goes(path.rpartition("/")[0]))
+        return weak[path]
+
+    for path, aside, _, text in page_blocks(html).blocks:
+        if not aside and not (branches and goes(path)):
             lines.append(text)
     return "\n".join(lines)
 
@@ -251,7 +296,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     url is NULL or has no host are one site.  Repeated rows each get their row,
     and an empty table gives none.
     """
-    branches = lookup_side(unimportant_branches(pages))
+    branches = unimportant_branches(pages)
     joined = pages.select("page_id", "url", "html", site_of("url").alias("site")).join(branches, "site", "left")
 
     def read(batches):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -147,8 +148,14 @@ def test_page_text_drops_marked_and_repeated_branches(spark):
     [
         ('<div class="content no-sidebar"><p>a</div>', "a"),
         ('<article class="post category-social has-comments"><h2 id="search">a</h2><p>b</article>', "a\nb"),
-        ('<div class="banner"><main><section id="related"><h2>a</h2><p>b</section></main></div>', "a\nb"),
+        ('<div class="banner"><main><section id="search"><h2>a</h2><p>b</section></main></div>', "a\nb"),
         ('<article><p>a</article><div class="comments"><article class="comment"><h3>b</h3><p>c</article></div>', "a"),
+        ("<html><head><title>T</title><h1>a</h1><p>b</head></html>", "a\nb"),
+        ("<head><title>T</title>a <b>b</b>", "a b"),
+        ('<main><article><p>a</article><div id="comments" class="comments-area"><h2>2 thoughts</h2><p>b</div></main>', "a"),
+        ('<main><h1>a</h1><p>b<div class="related"><h3>More</h3><p>c</div></main>', "a\nb"),
+        ('<p>a <span class="ad">buy <b>b</b></span>c <a class="advert">d<p>e', "a c\ne"),
+        ("".join(f'<div class="{c}">{c}</div>' for c in "ad-slot comment-section user-comments post-comments cookie-notice sidebar-left".split()), ""),
         ('<p>a<div class="wide sidebar"><h3>b</h3></div><div id="cookie-banner">c</div><div role="search">d</div>', "a"),
     ],
 )
@@ -156,6 +163,13 @@ def test_only_whole_names_mark_asides_and_never_the_main_text(html, text):
     assert page_text.main_text(html, set()) == text
 
 
+def test_deeply_nested_pages_are_read_in_time_and_whole():
+    page = "<main>" + "<div class='a'>x" * 5000 + "<p>end"
+    start = time.perf_counter()
+    text = page_text.main_text(page, {"/nav", "/main/div.a/div.b"})
+    assert time.perf_counter() - start < 1 and text == "x\n" * 5000 + "end"
+
+
 def test_page_text_drops_a_repeated_block_inside_main(spark):
     page = '<main><h2>Summary</h2><p>Text {}</p><div class="x"><p>Get our letter</p></div><table><tr><td>Yes</td><td>{}</td></table></main>'
     rows = [(i, "http://a.example/", page.format(i, i)) for i in range(20)]
