@@ -1,8 +1,7 @@
 """Account profiles from crawl snapshots: the latest profile and the version history.
 
-Both tables can be rebuilt from all snapshots or merged with new ones.  A
-merge recomputes only the accounts that the new snapshots touch and keeps
-every other stored row as it is.
+Both need only the snapshots of an account, so stored results can be built
+again for those accounts that have new ones.
 """
 
 from __future__ import annotations
@@ -42,24 +41,6 @@ def current_accounts(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _touched(stored: DataFrame, seen: DataFrame, new_snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(snapshots of accounts with new ones, stored rows of all others); NULL ids are one account."""
-    ids = new_snapshots.select(F.col("user_id_str").alias("_id")).distinct()
-    same = F.col("user_id_str").eqNullSafe(F.col("_id"))
-    return seen.join(ids, same, "left_semi"), stored.join(ids, same, "left_anti")
-
-
-def merge_current_accounts(stored: DataFrame, all_snapshots: DataFrame, new_snapshots: DataFrame) -> DataFrame:
-    """The stored accounts table after new snapshots: touched accounts recomputed, others kept.
-
-    `all_snapshots` holds every snapshot seen before; the new ones are added
-    to it for the touched accounts, so repeated snapshots still count once.
-    """
-    history, untouched = _touched(stored, all_snapshots.select(*ACCOUNT_COLUMNS), new_snapshots)
-    recomputed = current_accounts(history.unionByName(new_snapshots.select(*ACCOUNT_COLUMNS)))
-    return untouched.unionByName(recomputed)
-
-
 def _version_order() -> list[F.Column]:
     return [F.col("snapshot_at").asc(), *[F.col(c).asc_nulls_first() for c in VERSIONED]]
 
@@ -120,18 +101,6 @@ def account_history(snapshots: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
-def merge_account_history(stored: DataFrame, all_snapshots: DataFrame, new_snapshots: DataFrame) -> DataFrame:
-    """The stored history after new snapshots: touched accounts' versions rebuilt, changed versions closed.
-
-    A late snapshot can split a past version, so a touched account is
-    rebuilt from all its snapshots rather than patched at the end.
-    """
-    cols = ["user_id_str", "snapshot_at", *VERSIONED]
-    history, untouched = _touched(stored, all_snapshots.select(*cols), new_snapshots)
-    rebuilt = account_history(history.unionByName(new_snapshots.select(*cols)))
-    return untouched.unionByName(rebuilt)
-
-
 def account_growth(snapshots: DataFrame) -> DataFrame:
     """Follower and friend counts at each account's first and last snapshot, and their change.
 

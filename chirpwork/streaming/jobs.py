@@ -23,8 +23,9 @@ from chirpwork.operators import posts as post_ops
 from chirpwork.operators import sentiment as sentiment_ops
 from chirpwork.operators.filters import valid_engagement
 from chirpwork.operators.users import first_post_key
-from chirpwork.sources.tables import TWEET_SCHEMA, schema_of
-from chirpwork.streaming.log_table import fold_batches, latest_per_key, read_batches, read_merged, write_batch
+from chirpwork.sources.posts_store import append_posts, stored_rows
+from chirpwork.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA, schema_of
+from chirpwork.streaming.log_table import latest_per_key, read_batches, write_batch
 
 
 def tweet_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,26 +54,22 @@ def _to_batches(table: str):
 # Incremental ingest into a deduplicated posts table.
 
 
-def _latest_posts(batches: DataFrame) -> DataFrame:
-    return post_ops.dedupe_posts(batches.drop("batch_id"))
-
-
 def ingest_posts(stream: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge new posts into the posts table by post id, keeping the latest fetch.
+    """Add new posts to the stored posts table (see `sources.posts_store`).
 
-    Rows without an id are dropped.
+    Rows without an id are dropped.  A batch that is written again after a
+    crash adds copies, which readers and the next compaction drop.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(post_ops.dedupe_posts(batch), batch_id, table)
+        append_posts(post_ops.dedupe_posts(batch), table)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    fold_batches(stream.sparkSession, table, TWEET_SCHEMA, _latest_posts)
 
 
 def posts_table(spark: SparkSession, table: str) -> DataFrame:
     """The posts table: one row per post id, the latest fetch over all batches."""
-    return _latest_posts(read_merged(spark, table, TWEET_SCHEMA))
+    return post_ops.dedupe_posts(stored_rows(spark, table).select(*TWEET_COLUMNS))
 
 
 # Running counts kept in streaming state.
@@ -96,12 +93,11 @@ def run_running_counts(counts: DataFrame, table: str, checkpoint: str) -> None:
     """Keep a running aggregate, keyed by its first column: every batch writes the keys it changed."""
     writer = counts.writeStream.outputMode("update").foreachBatch(_to_batches(table))
     run_available(writer, checkpoint)
-    fold_batches(counts.sparkSession, table, counts.schema, lambda rows: latest_per_key(rows, counts.columns[:1]))
 
 
 def running_counts_result(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """The current value of every key of a running aggregate."""
-    return latest_per_key(read_merged(spark, table, schema), keys)
+    return latest_per_key(read_batches(spark, table, schema), keys)
 
 
 def candidate_label_stream(stream: DataFrame, candidates: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -214,12 +210,11 @@ def ingest_user_activity(stream: DataFrame, table: str, checkpoint: str) -> None
         write_batch(user_activity_partials(batch), batch_id, table)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    fold_batches(stream.sparkSession, table, USER_PARTIAL_SCHEMA, _merged_partials)
 
 
 def user_activity_table(spark: SparkSession, table: str) -> DataFrame:
     """The user activity summary: authors' partials merged across all batches."""
-    merged = _merged_partials(read_merged(spark, table, USER_PARTIAL_SCHEMA))
+    merged = _merged_partials(read_batches(spark, table, USER_PARTIAL_SCHEMA))
     return merged.select(
         "user_id_str",
         F.col("tweet_count").cast("bigint").alias("tweet_count"),

@@ -5,21 +5,17 @@ dynamic partition overwrite.  If a run stops after writing a batch but
 before the stream checkpoint commits it, the restarted query replays that
 batch and overwrites the same partition, so nothing is counted twice.
 Readers combine the batches: the latest value per key, or a merge of
-partial aggregates.  `fold_batches` does that once for all finished batches
-and stores the result beside the table, so that readers open only it and the
-batches that came later.
+partial aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chirpwork.sources.posts_store import read_or_empty
 from chirpwork.sources.tables import schema_of
-from chirpwork.sources.versions import latest_version, read_latest, read_or_empty, write_version
 
 BATCH_COLUMN = "batch_id"
 
@@ -43,37 +39,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) ->
     return read_or_empty(spark, path, full)
 
 
-def _folded(path: str) -> str:
-    return f"{path}_folded"
-
-
-def read_merged(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """What `fold_batches` stored, as rows of the last batch in it, and all later batches."""
-    batches = read_batches(spark, path, schema)
-    last = latest_version(spark, _folded(path))
-    if last is None:
-        return batches
-    plain = T.StructType([f for f in batches.schema.fields if f.name != BATCH_COLUMN])
-    stored = read_latest(spark, _folded(path), plain).withColumn(BATCH_COLUMN, F.lit(last).cast("bigint"))
-    return stored.unionByName(batches.filter(F.col(BATCH_COLUMN) > last))
-
-
-def fold_batches(
-    spark: SparkSession, path: str, schema: str | T.StructType, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge the stored result and all later batches into the next stored result.
-
-    `merge` gets rows with their batch_id and returns one row per key, without
-    it.  Run this while no stream writes to the table: a batch that is written
-    again after it was folded is not read again.
-    """
-    last = latest_version(spark, _folded(path))
-    batches = read_batches(spark, path, schema)
-    newest = batches.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is not None and (last is None or newest > last):
-        write_version(merge(read_merged(spark, path, schema)), _folded(path), newest)
-
-
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the row written by the newest batch (update-mode outputs)."""
     values = [c for c in batches.columns if c not in keys and c != BATCH_COLUMN]

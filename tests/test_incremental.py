@@ -10,13 +10,14 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from chirpwork.operators import accounts, hashtags, posts, sentiment, timeline, users
 from chirpwork.plans import accounts as plans
-from chirpwork.sources.versions import latest_version
+from chirpwork.sources import posts_store as store
 from chirpwork.streaming import jobs
 from tests.helpers import assert_same_rows
 from tests.rows import tweets
@@ -76,21 +77,52 @@ def test_ingest_equals_dedupe(spark, scratch_dir, parts):
 def test_ingest_replayed_batch_is_not_counted_twice(spark, scratch_dir):
     table, ckpt = f"{scratch_dir}/posts", f"{scratch_dir}/ckpt"
     everything = run_twice(spark, scratch_dir, 2, lambda s: jobs.ingest_posts(s, table, ckpt))
-    # Replaying batch 0, as after a crash before its commit, overwrites the same partition.
-    first = jobs.read_batches(spark, table, jobs.TWEET_SCHEMA).filter(F.col("batch_id") == 0).drop("batch_id")
-    jobs.write_batch(first, 0, table)
+    # A batch written again, as after a crash before its commit, adds only copies.
+    store.append_posts(everything.limit(20), table)
     assert_same_rows(jobs.posts_table(spark, table).collect(), posts.dedupe_posts(everything).collect())
 
 
-def test_posts_are_read_from_the_folded_table(spark, scratch_dir):
-    table, ckpt = f"{scratch_dir}/posts", f"{scratch_dir}/ckpt"
-    run_twice(spark, scratch_dir, 3, lambda s: jobs.ingest_posts(s, table, ckpt))
-    before = latest_version(spark, f"{table}_folded")
-    read = jobs.read_merged(spark, table, jobs.TWEET_SCHEMA)
-    assert [r.batch_id for r in read.select("batch_id").distinct().collect()] == [before] and before > 0
-    # A run without new files leaves the table as it is.
-    jobs.ingest_posts(jobs.tweet_stream(spark, f"{scratch_dir}/landing"), table, ckpt)
-    assert latest_version(spark, f"{table}_folded") == before
+def compacted(spark, rows, table, parts, each_time):
+    """Append the rows in so many deliveries and compact the table, after each or at the end."""
+    rows = sorted(rows, key=lambda r: r["collected_at"])
+    for p in range(parts):
+        store.append_posts(tweets(spark, rows[p::parts]), table)
+        if each_time or p == parts - 1:
+            store.compact_posts(spark, table)
+    return store.stored_rows(spark, table)
+
+
+def test_compaction_leaves_the_latest_posts_in_few_files(spark, scratch_dir):
+    rows = made_up_rows()
+    # A post whose date changes with its last fetch, and which was the only one of its old date.
+    rows.append({"tweet_id": 900, "created_at": "2020-10-20 10:00:00", "collected_at": dt.datetime(2020, 10, 20)})
+    rows.append({"tweet_id": 900, "created_at": "2020-10-03 10:00:00", "collected_at": dt.datetime(2020, 10, 21)})
+    want = posts.dedupe_posts(tweets(spark, rows)).withColumn("post_date", F.to_date(F.expr("try_cast(created_at AS timestamp_ntz)"))).collect()
+    for parts, each_time in ((1, False), (3, True), (3, False)):
+        table = f"{scratch_dir}/{parts}{each_time}"
+        assert_same_rows(compacted(spark, rows, table, parts, each_time).collect(), want)
+        files = sorted(glob.glob(f"{table}/*/part-*"))
+        assert len(files) == len(glob.glob(f"{table}/post_date=*"))
+        store.compact_posts(spark, table)
+        assert sorted(glob.glob(f"{table}/*/part-*")) == files
+
+
+def test_a_stopped_compaction_loses_no_post(spark, scratch_dir, monkeypatch):
+    table, rows = f"{scratch_dir}/posts", made_up_rows()
+    replace = store._replace_dates
+
+    def stopped(session, folder, path):
+        # The old rows of a date are gone and the new ones are not there yet.
+        shutil.rmtree(glob.glob(f"{path}/post_date=2020-10-02")[0])
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_replace_dates", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        compacted(spark, rows[:50], table, 2, False)
+    monkeypatch.setattr(store, "_replace_dates", replace)
+    assert_same_rows(
+        compacted(spark, rows[50:], table, 1, False).drop("post_date").collect(), posts.dedupe_posts(tweets(spark, rows)).collect()
+    )
 
 
 @pytest.fixture()
@@ -235,18 +267,6 @@ def test_current_accounts(spark):
     assert got == {"1": ("a", 4, 4), "2": ("d", 5, 3)}
 
 
-def test_account_merges_equal_a_rebuild(spark):
-    rows = snapshot_rows()
-    old, new = snapshots(spark, rows[:5]), snapshots(spark, rows[5:] + [rows[1]])
-    stored_current = accounts.current_accounts(old)
-    stored_history = accounts.account_history(old)
-    merged_current = accounts.merge_current_accounts(stored_current, old, new)
-    merged_history = accounts.merge_account_history(stored_history, old, new)
-    everything = old.unionByName(new)
-    assert_same_rows(merged_current.collect(), accounts.current_accounts(everything).collect())
-    assert_same_rows(merged_history.collect(), accounts.account_history(everything).collect())
-
-
 @pytest.mark.parametrize("job", ["current_accounts", "account_history"])
 def test_snapshots_merge_into_a_stored_table(spark, scratch_dir, job):
     rows, table = snapshot_rows() + [(None, dt.datetime(2020, 10, d), "n", None, None, True) for d in (1, 2)], f"{scratch_dir}/{job}"
