@@ -35,6 +35,11 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> list[toxicity.LinearMo
     return toxicity.train_toxicity(documents(spark, data_dir), marked, CATEGORIES)
 
 
+def quality_limits(spark: SparkSession, data_dir: str) -> quality_bands.Limits:
+    """Compression limits fitted on the folder's good documents."""
+    return quality_bands.fit_limits(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
 
@@ -46,7 +51,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality_bands.assess_quality(documents(spark, data_dir))
+    return quality_bands.assess_quality(documents(spark, data_dir), quality_limits(spark, data_dir))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

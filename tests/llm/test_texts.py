@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.llm import fingerprints as fp
 from chirpwork.llm import page_text, quality_bands, toxicity
+from tests.conftest import data_dir
 from tests.llm.rows import no_documents, odd_documents, prose
 
 
@@ -66,10 +68,34 @@ def test_quality_refuses_repetitive_and_random_text():
     noise = " ".join("".join(rng.choices(letters, k=40)) for _ in range(200))
     # One passage over and over, with a new word in every second place, repeats no window of three words.
     dull = " ".join(f"the{i % 7}same{'x' * 30} {i}" for i in range(1200))
-    verdicts = [quality_bands.assess(t, compress)[5:7] for t in (prose(2, 900), noise, dull)]
+    verdicts = [quality_bands.assess(t, compress, quality_bands.Limits())[5:7] for t in (prose(2, 900), noise, dull)]
     assert verdicts == [(False, True), (False, False), (False, False)]
 
 
+def test_word_statistics_match_a_plain_count():
+    rng = random.Random(8)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "é", "\U0001f600", "#", "<", " ", "\t", "\n", "\n", "\x0b", "\u2003"], k=rng.randrange(80)))
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search("[^\x20\x09-\x0D]", x)]
+        found = quality_bands.assess(text, zstandard.ZstdCompressor(level=3).compress, quality_bands.Limits())
+        symbols, copies = len(re.findall("[#*$%&|<>]", text)), sum(x in lines[:i] for i, x in enumerate(lines))
+        assert found[:5] == (len(words), sum(map(len, words)), symbols, copies, plain_repeats(words))
+
+
+def test_fitted_limits_tell_good_from_bad_held_out_documents(spark):
+    docs = spark.read.parquet(f"{data_dir('0.1')}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir('0.1')}/labels.parquet")
+    limits = quality_bands.fit_limits(docs, labels.filter("doc_id % 2 = 0"))
+    held_out = quality_bands.assess_quality(docs, limits).join(labels.filter("doc_id % 2 = 1"), "doc_id")
+    kept = {r.quality: r for r in held_out.groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int")).alias("all"), F.avg(F.when(~F.col("base_failed"), F.col("kept").cast("int"))).alias("passed")
+    ).collect()}
+    assert kept[0]["all"] < 0.25 and kept[1]["passed"] > 0.97
+    usual = quality_bands.fit_limits(docs, labels.limit(0))
+    assert usual.low == quality_bands.Limits().low
+
+
 def test_quality_of_odd_rows(spark):
     docs = odd_documents(spark)
     rows = quality_bands.assess_quality(docs).collect()
