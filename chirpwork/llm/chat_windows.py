@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import deque
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpwork.functions.common import ship_with_tasks
+from chirpwork.llm.frames import few_rows
 from chirpwork.llm.tokens import word_ids
 
 #: A turn is its role and its text between these marks.
@@ -21,13 +23,7 @@ TURNS = re.compile(r"<\|role\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 #: backslashes may follow the first character.
 CONTROL = re.compile(r"([<\[])(\\*)(?=\||/?s>|/?INST\]|</?SYS>>)")
 
-#: Turn numbers that are put into windows together; a longer conversation is spread over tasks.
-BLOCK_TURNS = 256
-
-#: Turns before a block that it may repeat as history.
-CONTEXT_TURNS = 8
-
-WINDOW_SCHEMA = """conv_id long, block long, window long, text string, repeated int, tokens long,
+WINDOW_SCHEMA = """conv_id long, window long, text string, repeated int, tokens long,
     loss array<struct<start: long, end: long>>"""
 
 
@@ -49,35 +45,45 @@ def read_turns(text: str) -> list[tuple[str, str]]:
 class Turn:
     """A formatted turn with its token count."""
 
-    def __init__(self, role: str, text: str, encode):
+    def __init__(self, role: str, text: str, tokens: int):
         said, head = escape(text), len(TURN.split("{}")[0] + escape(role) + TURN.split("{}")[1])
         self.role, self.start, self.end = role, head, head + len(said)
         self.text = TURN.format(escape(role), said)
-        self.tokens = len(encode([self.text])[0]) // 4
+        self.tokens = tokens
 
 
-def windows(system: Turn | None, old: list[Turn], new: list[Turn], budget: int, history: int):
-    """Cut the `new` turns into spans; yields (repeated turns, new turns) of each window.
+def windows(turns: Iterable[Turn], budget: int, history: int) -> Iterator[tuple[list[Turn], list[Turn]]]:
+    """Cut a conversation into spans; yields (repeated turns, new turns) of each window.
 
-    Prefix sums of the token counts tell how far back the history may reach and
+    Running sums of the token counts tell how far back the history reaches and
     how many new turns fit after it.  If not even one fits, the history is left
-    out; a turn over the budget has a window of its own.
+    out; a turn over the budget has a window of its own.  Only the turns of a
+    window and its history are held.
     """
-    turns = old + new
-    sums = np.concatenate(([0], np.cumsum([t.tokens for t in turns])))
-    own_system = next((i for i, t in enumerate(turns) if t.role == "system"), len(turns)) if system is None else -1
-    start = len(old)
-    while start < len(turns):
-        back = int(np.searchsorted(sums, sums[start] - history))
-        told = system or (turns[own_system] if own_system < start else None)
-        room = budget - (told.tokens if told else 0)
-        end = int(np.searchsorted(sums, sums[back] + room, side="right")) - 1
-        if end <= start:
-            back = start
-            end = max(start + 1, int(np.searchsorted(sums, sums[start] + room, side="right")) - 1)
-        front = [told] if told and own_system < back else []
-        yield front + turns[back:start], turns[start:end]
-        start = end
+    system, past, held = None, deque(), 0
+    front, new, used = [], [], 0
+    for turn in turns:
+        if new and used + turn.tokens > budget:
+            yield front, new
+            new = []
+        if not new:
+            front = [system] if system and system not in past else []
+            used = held + sum(t.tokens for t in front)
+            if used + turn.tokens <= budget:
+                front += past
+            else:
+                front = [system] if system else []
+                used = sum(t.tokens for t in front)
+        new.append(turn)
+        used += turn.tokens
+        past.append(turn)
+        held += turn.tokens
+        while held > history:
+            held -= past.popleft().tokens
+        if system is None and turn.role == "system":
+            system = turn
+    if new:
+        yield front, new
 
 
 def window_row(repeated: list[Turn], new: list[Turn]) -> tuple:
@@ -98,77 +104,53 @@ def format_windows(
     A window has the conversation's system turn, up to `history` tokens of the
     turns before it, and new turns.  Each turn is new in one window.  `loss` has
     the places of the new assistant texts; `repeated` counts the turns in front
-    that are system turn or history, which carry no loss.  Windows are in order
-    of block and window.
+    that are system turn or history, which carry no loss.  Windows are numbered
+    from 0 in each conversation.
 
     Turns are taken in order of turn, role and text; repeated rows are turns of
     their own.  A turn is never cut, so one over the budget makes its window
     longer.  NULL texts and roles count as empty, and rows without a conv_id are
-    one conversation.  An empty table gives no rows.
+    one conversation.  An empty table gives no rows.  Tokens are counted where
+    the turns are read; then one task reads a conversation in order and holds
+    one window of it at a time.
     """
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
-    # Later blocks get the system turn (kind 0) and the turns just before them (kind 1).
-    later = turns.filter("block > 0").select("conv_id", "block").distinct()
-    first = F.min(F.struct("turn", "role", "text")).alias("first")
-    system = turns.filter("role = 'system' and block = 0").groupBy(F.col("conv_id").alias("of")).agg(first)
-    carried = later.join(system, F.col("conv_id").eqNullSafe(F.col("of"))).select(
-        "conv_id", "block", F.lit(0).alias("kind"), "first.*"
     )
-    before = turns.filter(F.pmod("turn", F.lit(BLOCK_TURNS)) >= BLOCK_TURNS - CONTEXT_TURNS).select(
-        "conv_id", (F.col("block") + 1).alias("block"), F.lit(1).alias("kind"), "turn", "role", "text"
-    )
-    own = turns.select("conv_id", "block", F.lit(2).alias("kind"), "turn", "role", "text")
-    order = ["conv_id", "block", "kind", "turn", "role", "text"]
-    dealt = own.union(before).union(carried).repartition("conv_id", "block").sortWithinPartitions(*order)
 
-    def build(batches):
+    def count(batches):
         encode = word_ids(tokenizer_file).encode
-        columns = ("conv_id", "block", "kind", "role", "text")
-        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in columns)))
+        for batch in few_rows(batches):
+            roles, texts = (batch.column(c).to_pylist() for c in ("role", "text"))
+            ids = encode([TURN.format(escape(r), escape(t)) for r, t in zip(roles, texts)])
+            yield batch.append_column("tokens", pa.array([len(i) // 4 for i in ids], pa.int64()))
+
+    counted = turns.mapInArrow(count, "conv_id long, turn long, role string, text string, tokens long")
+    ordered = counted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+
+    def build(batches):
+        columns = ("conv_id", "role", "text", "tokens")
+        rows = (row for b in few_rows(batches) for row in zip(*(b.column(c).to_pylist() for c in columns)))
         ready = []
-        for (conv, block), group in groupby(rows, key=lambda r: r[:2]):
-            for number, window in enumerate(block_windows(group, encode, budget, history)):
-                ready.append((conv, block, number, *window_row(*window)))
+        for conv, group in groupby(rows, key=lambda r: r[0]):
+            for number, window in enumerate(windows((Turn(*row[1:]) for row in group), budget, history)):
+                ready.append((conv, number, *window_row(*window)))
                 if len(ready) == 500:
                     yield _batch(ready)
                     ready = []
         if ready:
             yield _batch(ready)
 
-    return dealt.mapInArrow(build, WINDOW_SCHEMA)
-
-
-def block_windows(rows, encode, budget: int, history: int):
-    """The windows of one block's sorted (conv_id, block, kind, role, text) rows.
-
-    They are taken in parts, so a block with very many rows needs no more memory.
-    """
-    system, old, new = None, [], []
-    for _, _, kind, role, text in rows:
-        turn = Turn(role, text, encode)
-        if kind == 0:
-            system = turn
-        elif kind == 1:
-            old = [*old, turn][-CONTEXT_TURNS:]
-        else:
-            new.append(turn)
-        if len(new) == BLOCK_TURNS:
-            yield from windows(system, old, new, budget, history)
-            system = system or next((t for t in old + new if t.role == "system"), None)
-            old, new = new[-CONTEXT_TURNS:], []
-    if new:
-        yield from windows(system, old, new, budget, history)
+    return ordered.mapInArrow(build, WINDOW_SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = ["conv_id", "block", "window", "text", "repeated", "tokens", "loss"]
+    names = ["conv_id", "window", "text", "repeated", "tokens", "loss"]
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int64(), span]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.int64(), span]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 

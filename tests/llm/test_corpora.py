@@ -227,14 +227,30 @@ def test_chat_windows_keep_every_turn_once(spark):
     df = spark.createDataFrame(talk + odd, "conv_id long, turn long, role string, text string")
     rows = chat_windows.format_windows(df, TOKENIZER, budget=300, history=80).collect()
     found, loss = defaultdict(list), defaultdict(list)
-    for r in sorted(rows, key=lambda r: (str(r.conv_id), r.block, r.window)):
+    for r in sorted(rows, key=lambda r: (str(r.conv_id), r.window)):
         turns = chat_windows.read_turns(r.text)
         found[r.conv_id] += turns[r.repeated :]
         loss[r.conv_id] += [chat_windows.unescape(r.text[s.start : s.end]) for s in r.loss]
         assert r.tokens <= 300 or len(turns) <= 2
         if r.conv_id == 1:
-            assert turns[0] == ("system", "be kind") and (r.repeated > 1 or not r.window and not r.block)
+            assert turns[0] == ("system", "be kind") and (r.repeated > 1 or not r.window)
     assert found[1] == [(t[2], t[3]) for t in talk]
     assert loss[1] == [t[3] for t in talk if t[2] == "assistant"]
     assert sorted(found[2]) == [("", ""), ("", ""), ("assistant", "<|end|>")] and found[None] == [("user", "x")]
     assert chat_windows.format_windows(df.limit(0), TOKENIZER).count() == 0
+
+
+def test_windows_follow_the_token_budget_alone(spark):
+    # A made-up conversation with wide gaps between turn numbers and a late system turn.
+    talk = [(1, i * 1000, "system" if i == 300 else "user", f"turn {i} " + "word " * (i % 30)) for i in range(600)]
+    rows = chat_windows.format_windows(spark.createDataFrame(talk, "conv_id long, turn long, role string, text string"), TOKENIZER, 300, 80)
+    encode, at = WordIds(TOKENIZER).encode, 0
+    turns = [chat_windows.TURN.format(t[2], t[3]) for t in talk]
+    size = [len(ids) // 4 for ids in encode(turns)]
+    for r in rows.orderBy("window").collect():
+        back = next(i for i in range(at + 1) if sum(size[i:at]) <= 80)
+        front = [300] * (300 < back) + list(range(back, at))
+        end = next(e for e in range(at + 1, 601) if e == 600 or sum(size[i] for i in front) + sum(size[at : e + 1]) > 300)
+        assert r.text == "".join(turns[i] for i in (*front, *range(at, end))) and r.repeated == len(front)
+        at = end
+    assert at == 600
