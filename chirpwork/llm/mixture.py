@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from chirpwork.llm.frames import lookup_side
 
-#: P(X <= i) for i = 0, 1, ... of a Poisson variable with mean `rate`, far into its tail.
+#: The count from which the distribution below begins: all lower ones are as good as impossible.
+POISSON_LEAST = "cast(greatest(0, floor(rate - 12 * sqrt(rate) - 24)) as int)"
+
+#: P(X <= i) for i = least, least + 1, ... of a Poisson variable with mean `rate`, far into its tail.
 POISSON_STEPS = """
     aggregate(
-        sequence(1, cast(ceil(rate + 12 * sqrt(rate) + 24) as int)),
-        named_struct('log_p', -rate, 'below', array(exp(-rate))),
+        sequence(least + 1, cast(ceil(rate + 12 * sqrt(rate) + 24) as int)),
+        named_struct('log_p', log_least, 'below', array(exp(log_least))),
         (a, i) -> named_struct(
             'log_p', a.log_p + ln(rate) - ln(i),
             'below', concat(a.below, array(element_at(a.below, -1) + exp(a.log_p + ln(rate) - ln(i))))),
         a -> a.below)
 """
+LOG_LEAST = "if(least = 0, -rate, aggregate(sequence(1, greatest(least, 1)), -rate, (a, i) -> a + ln(rate) - ln(i)))"
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = 0.5) -> DataFrame:
@@ -57,13 +61,15 @@ def mix_sources(
     rates = lookup_side(
         repetition_rates(docs, weights, smoothing)
         .filter("rate > 0")
-        .select(F.struct(F.col("source").alias("name"), F.expr(POISSON_STEPS).alias("below")).alias("rate"))
+        .withColumn("least", F.expr(POISSON_LEAST))
+        .withColumn("log_least", F.expr(LOG_LEAST))
+        .select(F.struct(F.col("source").alias("name"), "least", F.expr(POISSON_STEPS).alias("below")).alias("rate"))
     )
     rows = docs.select(F.struct("*").alias("doc"))
     drawn = F.xxhash64(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
     uniform = F.shiftrightunsigned(drawn, 11) * F.lit(2.0**-53)
     mixed = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("rate.name"))).select(
-        "doc", F.size(F.filter("rate.below", lambda p: p <= uniform)).alias("copies")
+        "doc", (F.col("rate.least") + F.size(F.filter("rate.below", lambda p: p <= uniform))).alias("copies")
     )
     copies = mixed.filter("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     order = F.xxhash64(F.lit(seed + 1), F.col("doc.doc_id"), F.col("doc.text"), F.col("copy"))

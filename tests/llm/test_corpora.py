@@ -116,6 +116,14 @@ def test_mix_reaches_the_weights(spark):
     assert mixture.mix_sources(docs, {"small": 2.0}).filter("source = 'big'").count() == 0
 
 
+def test_a_rare_source_may_be_repeated_very_often(spark):
+    docs = spark.range(60).selectExpr("id doc_id", "'x' text", "if(id = 0, 'rare', 'common') source").unionByName(
+        spark.range(60, 40_000).selectExpr("id doc_id", "'x' text", "'common' source")
+    )
+    copies = mixture.mix_sources(docs, {"rare": 1.0}).count()
+    assert abs(copies - 40_000) < 6 * 200
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     got = mixture.mix_sources(docs)
