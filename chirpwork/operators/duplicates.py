@@ -2,10 +2,12 @@
 
 Texts are cleaned and lower-cased, and exact copies collapsed.  Each distinct
 text gets a MinHash signature over its word shingles, cut into bands; texts
-that share a band value meet in a bucket.  All texts of a bucket are compared,
-in tasks that hold two parts of it, so a large bucket is split over many
-tasks.  A task returns one connection per text and not its pairs; connected
-components close the connections into groups.
+that share a band value meet in a bucket and are compared there.  A large
+bucket is cut by one more hash of the signature, which similar texts mostly
+share, and what is still large at random, with some texts that all parts
+compare.  So the work grows with the texts, also when one text is posted in
+very many small variations.  A task returns one connection per text and not
+its pairs; connected components close the connections into groups.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from chirpwork.sources.sinks import reliable_checkpoint
 PART_TEXTS = 500
 PART_SHINGLES = 2_000_000
 
+#: Texts that all parts of a large bucket compare with theirs, about.
+SHARED_TEXTS = 25
+
 
 def text_keys(posts: DataFrame) -> DataFrame:
     """Distinct cleaned, lower-cased, non-empty texts with their number of rows."""
@@ -45,7 +50,7 @@ def shingles(text_key: F.Column, size: int) -> F.Column:
 
 
 def band_values(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    """(node, size, bucket): the number of shingles of each text, and one row per band.
+    """(node, size, bucket, finer): the number of shingles of each text, and one row per band with one hash of the next band.
 
     `texts` has (node, grams).  Shingles are exploded into rows and hashed by
     generated code, one column per hash of the signature; the minimum per text
@@ -56,30 +61,42 @@ def band_values(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     hashed = grams.select("node", *[F.xxhash64("gram", F.lit(h)).alias(name) for h, name in enumerate(names)])
     least = hashed.groupBy("node").agg(F.count(F.lit(1)).alias("size"), *[F.min(name).alias(name) for name in names])
     values = [
-        F.xxhash64(F.lit(b), *names[b * rows_per_band : (b + 1) * rows_per_band]) for b in range(bands)
+        F.struct(
+            F.xxhash64(F.lit(b), *names[b * rows_per_band : (b + 1) * rows_per_band]).alias("bucket"),
+            F.col(names[(b + 1) * rows_per_band % len(names)]).alias("finer"),
+        )
+        for b in range(bands)
     ]
-    return least.select("node", "size", F.explode(F.array(*values)).alias("bucket"))
+    return least.select("node", "size", F.explode(F.array(*values)).alias("b")).select("node", "size", "b.*")
+
+
+def _parts() -> F.Column:
+    return F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("total") / PART_SHINGLES))
 
 
 def _comparisons(banded: DataFrame) -> DataFrame:
-    """(node, bucket, low, high, part): the tasks in which each text is compared with others.
+    """(node, bucket, part): the tasks in which each text is compared with others.
 
-    Task (low, high) of a bucket holds those two of its parts.  Of several
-    buckets with the same texts, one is kept.
+    Of several buckets with the same texts, one is kept.
     """
+    count = [F.count(F.lit(1)).alias("n"), F.sum("size").alias("total")]
     shared = (
         banded.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .agg(*count, F.bit_xor(F.xxhash64("node")).alias("members"))
         .filter(F.col("n") > 1)
         .groupBy("n", "total", "members")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.greatest(F.col("n") / PART_TEXTS, F.col("total") / PART_SHINGLES)).alias("parts"))
-    )
-    placed = banded.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other")
-    return placed.select("node", "bucket", "part", others).select(
-        "node", "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part"
+        .select("bucket", (_parts() > 1).alias("large"))
     )
+    met = banded.join(shared, "bucket")
+    small = met.filter(~F.col("large")).select("node", "bucket", F.lit(0).cast("long").alias("part"))
+    finer = met.filter("large").select("node", "size", F.xxhash64("bucket", "finer").alias("bucket"))
+    cut = finer.groupBy("bucket").agg(*count).filter(F.col("n") > 1).select("bucket", "n", _parts().alias("parts"))
+    draw = F.xxhash64("node", "bucket")
+    everywhere = F.pmod(draw, F.col("n")) < SHARED_TEXTS
+    own = F.pmod(F.shiftrightunsigned(draw, 20), F.col("parts"))
+    places = F.when(everywhere, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))
+    return small.unionByName(finer.join(cut, "bucket").select("node", "bucket", F.explode(places).alias("part")))
 
 
 def connect_similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -114,7 +131,9 @@ def near_duplicate_groups(
 
     Two texts are linked if their sets of word shingles have a Jaccard
     similarity of at least `threshold`; a group holds texts connected by links.
-    With the default bands, a pair at 0.8 is compared with probability 0.9998.
+    With the default bands, a pair at 0.8 is compared with probability 0.9998
+    as long as its buckets hold up to `PART_TEXTS` texts.  Larger ones may miss
+    a few pairs, which other texts of their group then mostly connect.
 
     One row per text of such a group: the group's smallest text as
     `group_key`, the text, its rows, and the group's number of texts.
@@ -130,7 +149,7 @@ def near_duplicate_groups(
     hashes = F.array_distinct(F.transform(shingles(F.col("text_key"), shingle_words), lambda s: F.xxhash64(s)))
     texts = reliable_checkpoint(keyed.select(F.xxhash64("text_key").alias("node"), "text_key", "posts", hashes.alias("grams")))
     banded = reliable_checkpoint(band_values(texts, bands, rows_per_band))
-    tasks = _comparisons(banded).join(texts.select("node", "grams"), "node").groupBy("bucket", "low", "high")
+    tasks = _comparisons(banded).join(texts.select("node", "grams"), "node").groupBy("bucket", "part")
     links = reliable_checkpoint(tasks.applyInArrow(compare, "a bigint, b bigint"))
     groups = connected_components(links).select(F.col("name").alias("node"), "component", F.col("size").alias("group_texts"))
     members = reliable_checkpoint(groups.join(texts.select("node", "text_key", "posts"), "node"))

@@ -178,3 +178,11 @@ def test_rule_based_scores_match_a_brute_force_version(spark):
     got = [r.sentiment for r in sentiment.rule_based_sentiment(df, lex_df).orderBy("tweet_id").collect()]
     want = [brute_force_rule_score(t, lex) for t in texts]
     assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("n", [1000, 2000, 4000])
+def test_comparisons_grow_with_the_texts_of_a_bucket(spark, n):
+    """All texts share a bucket and its finer cut, as the variations of one campaign text do."""
+    banded = spark.range(n).selectExpr("id node", "50L size", "7L bucket", "8L finer")
+    tasks = duplicates._comparisons(banded).groupBy("bucket", "part").count().collect()
+    assert n <= sum(r["count"] for r in tasks) <= 1.2 * n and max(r["count"] for r in tasks) < 700
