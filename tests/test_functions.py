@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chirpwork.functions.parsing import latitude, parse_decimal, post_time, present, split_hashtag_field, valid_count
+from chirpwork.functions.parsing import engagement_count, latitude, parse_decimal, post_time, present, split_hashtag_field, valid_count
 from chirpwork.functions.sentiment import normalise_annotation_label, sentiment_label
 from chirpwork.functions.text import clean_text, hashtags_in_text, lexicon_tokens
 
@@ -71,3 +71,7 @@ def test_sentiment_label_bounds_are_strict(spark):
 def test_annotation_labels(spark):
     got = one_column(spark, ["Positive", " negative", "pos", "NEU", "meh", None], normalise_annotation_label)
     assert got == ["positive", "negative", "positive", "neutral", None, None]
+
+
+def test_activity_counts_may_end_with_a_dot(spark):
+    assert one_column(spark, ["12.", "12.7", "-3", ".5", "1e3", " 7. ", None], engagement_count) == [12, 12, -3, None, None, 7, None]
