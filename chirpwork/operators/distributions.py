@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import post_time, present
 from chirpwork.functions.text import mentions_in_text
+from chirpwork.operators.filters import drop_missing_marker
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -23,17 +24,17 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFra
 
 def language_counts(posts: DataFrame) -> DataFrame:
     """Posts per language code; NULL and `NA` left out, `und` kept."""
-    return count_by(posts.filter(present("lang")), ["lang"])
+    return count_by(drop_missing_marker(posts, "lang"), ["lang"])
 
 
 def place_counts(posts: DataFrame) -> DataFrame:
     """Posts per tagged place name, compared exactly."""
-    return count_by(posts.filter(present("place_name")), ["place_name"])
+    return count_by(drop_missing_marker(posts, "place_name"), ["place_name"])
 
 
 def most_replied_to(posts: DataFrame) -> DataFrame:
     """Replies received per replied-to screen name, compared exactly."""
-    return count_by(posts.filter(present("in_reply_to_screen_name")), ["in_reply_to_screen_name"])
+    return count_by(drop_missing_marker(posts, "in_reply_to_screen_name"), ["in_reply_to_screen_name"])
 
 
 def posts_per_author(posts: DataFrame) -> DataFrame:

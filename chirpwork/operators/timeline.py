@@ -17,6 +17,7 @@ from chirpwork.operators.filters import (
     DEFAULT_START,
     as_date,
     date_range_condition,
+    drop_incomplete,
     posts_on_day,
 )
 from chirpwork.operators.ranking import paginate
@@ -153,7 +154,7 @@ def day_page(posts: DataFrame, day, page: int = 1, size: int = 20, view: str = "
     """
     page_rows = paginate(posts_on_day(posts, day), post_order(), page, size)
     shown = day_view(page_rows, view)
-    return shown.na.drop("any", subset=DAY_VIEWS[view])
+    return drop_incomplete(shown, DAY_VIEWS[view])
 
 
 def calendar_parts(c="created_at") -> list[Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chirpwork.operators import candidates, sentiment
 from chirpwork.plans import defaults
-from chirpwork.sources.tables import read_candidates, read_lexicon, read_stop_words, read_tweets
+from chirpwork.sources.post_files import read_post_dataset
+from chirpwork.sources.tables import read_candidates, read_lexicon, read_stop_words, read_tweets, table_path
 
 
 def tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +15,13 @@ def tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.sentiment_counts(read_tweets(spark, data_dir), defaults.KEYWORDS, read_lexicon(spark, data_dir))
+    posts = read_post_dataset(spark, table_path(data_dir, "tweets"))
+    return sentiment.sentiment_counts(posts, defaults.KEYWORDS, read_lexicon(spark, data_dir))
 
 
 def sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.sentiment_share(read_tweets(spark, data_dir), defaults.KEYWORDS, read_lexicon(spark, data_dir))
+    posts = read_post_dataset(spark, table_path(data_dir, "tweets"))
+    return sentiment.sentiment_share(posts, defaults.KEYWORDS, read_lexicon(spark, data_dir))
 
 
 def sentiment_by_candidate(spark: SparkSession, data_dir: str) -> DataFrame:

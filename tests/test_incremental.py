@@ -37,6 +37,7 @@ def made_up_rows():
             }
         )
     rows.append(dict(rows[5]))  # an exact repeated row
+    rows.append({"tweet_id": 70, "user_id_str": "dot", "retweet_count": "12.", "collected_at": dt.datetime(2020, 10, 9)})
     return rows
 
 
@@ -193,7 +194,10 @@ def test_running_candidate_sentiment_equals_batch(spark, scratch_dir):
 def test_user_activity_incremental_equals_summary(spark, scratch_dir):
     table, ckpt = f"{scratch_dir}/ua", f"{scratch_dir}/ckpt"
     everything = run_twice(spark, scratch_dir, 3, lambda s: jobs.ingest_user_activity(s, table, ckpt))
-    assert_same_rows(jobs.user_activity_table(spark, table).collect(), users.user_activity_summary(everything).collect())
+    summary = users.user_activity_summary(everything)
+    assert_same_rows(jobs.user_activity_table(spark, table).collect(), summary.collect())
+    for shown in (summary, users.user_activity_page(summary), users.user_activity_preview(summary)):
+        assert shown.filter("user_id_str = 'dot'").first().max_retweet_count == 12
 
 
 def test_windows_close_and_drop_rows_later_than_the_allowance(spark, scratch_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -80,3 +81,14 @@ def test_data_quality_report_counts(spark):
     assert got["place_lat"] == (3, 0, 0, 2)
     assert got["tweet_id"] == (3, 0, 0, 0)
     assert raw.filter(F.col("text").isNull()).count() == 1
+
+
+def test_post_dataset_reads_partitions_and_any_file_name(spark, scratch_dir):
+    rows = [{"tweet_id": i, "lang": "en" if i % 2 else "de"} for i in range(4)]
+    tweets(spark, rows).write.partitionBy("lang").option("compression", "gzip").parquet(f"{scratch_dir}/d")
+    for path in glob.glob(f"{scratch_dir}/d/lang=*/*.parquet"):
+        os.replace(path, path.removesuffix(".parquet") + ".data")
+    found = post_files.read_post_dataset(spark, f"{scratch_dir}/d")
+    assert sorted((r.tweet_id, r.lang) for r in found.collect()) == [(0, "de"), (1, "en"), (2, "de"), (3, "en")]
+    with pytest.raises(post_files.InputError):
+        post_files.read_post_dataset(spark, f"{scratch_dir}/none")
