@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import duplicates, filters, hashtags, text, topics
+from chirpwork.operators import duplicates, filters, hashtags, search, text, topics
 from chirpwork.plans import defaults
 from chirpwork.sources.hashtag_export import read_hashtag_export as parse_export
 from chirpwork.sources.sinks import new_state_dir
@@ -109,3 +109,10 @@ def hashtag_theme_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.post_topics(read_tweets(spark, data_dir, spread=True), read_stop_words(spark, data_dir))
+
+
+def search_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every post of the folder, then search the index."""
+    index = new_state_dir(spark, "search")
+    search.build_search_index(read_tweets(spark, data_dir, spread=True), read_stop_words(spark, data_dir), index)
+    return search.search_posts(spark, index, defaults.PHRASE)

@@ -12,6 +12,9 @@ import datetime as dt
 START = dt.date(2020, 10, 1)
 END = dt.date(2020, 10, 31)
 
+# Where the month is split to see who changed their mind.
+SPLIT = dt.date(2020, 10, 16)
+
 # A day browsed page by page.
 DAY = dt.date(2020, 10, 10)
 PAGE = 1
@@ -25,6 +28,9 @@ KEYWORDS = ["lena port", "port"]
 # second accepts either apostrophe.
 PATTERNS = ["velden", "o['’]mallory"]
 
+# A full-text search.
+PHRASE = "debate on health care"
+
 # A user search: part of a screen name, case ignored.
 USER_NAME = "civic"
 HEAD_ROWS = 100

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import candidates, sentiment
+from chirpwork.operators import candidates, sentiment, trends
 from chirpwork.plans import defaults
 from chirpwork.sources.post_files import read_post_dataset
 from chirpwork.sources.tables import read_candidates, read_lexicon, read_stop_words, read_tweets, table_path
@@ -82,3 +82,13 @@ def candidate_lead_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.candidate_lead_by_place(
         read_tweets(spark, data_dir), read_candidates(spark, data_dir), read_lexicon(spark, data_dir)
     )
+
+
+def candidate_opinion_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.candidate_opinion_shift(
+        read_tweets(spark, data_dir), read_candidates(spark, data_dir), read_lexicon(spark, data_dir), defaults.SPLIT
+    )
+
+
+def candidate_attention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.candidate_attention_spikes(read_tweets(spark, data_dir), read_candidates(spark, data_dir))

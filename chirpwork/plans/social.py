@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpwork.operators import communities, graph
+from chirpwork.operators import communities, coordination, graph
 from chirpwork.sources.tables import read_tweets
 
 
@@ -22,3 +22,7 @@ def reply_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.reply_communities(graph.reply_edges(read_tweets(spark, data_dir)))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coordination.coordinated_accounts(read_tweets(spark, data_dir))

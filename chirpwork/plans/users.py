@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpwork.operators import distributions as dist
-from chirpwork.operators import filters, profiles, ranking, sharing, users
+from chirpwork.operators import filters, homes, profiles, ranking, sharing, users
 from chirpwork.plans import defaults
 from chirpwork.sources.post_files import read_post_files
 from chirpwork.sources.sinks import new_state_dir, write_result
@@ -101,3 +101,7 @@ def pseudonymised_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     secret = spark.conf.get(defaults.SECRET_SETTING, None) or defaults.TRIAL_SECRET
     return sharing.pseudonymised_posts(read_tweets(spark, data_dir), secret)
+
+
+def author_home_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return homes.author_home_places(read_tweets(spark, data_dir), read_user_snapshots(spark, data_dir))
