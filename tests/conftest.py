@@ -26,9 +26,9 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.sparkContext.getCheckpointDir():
-        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.sparkContext.setCheckpointDir(scratch)
-        session.conf.set("spark.checkpoint.dir", scratch)
+        # The folder can only be set before a session starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
