@@ -32,16 +32,14 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 _checkpointed = reliable_checkpoint
 
 
-def _pagerank_step(links: DataFrame, nodes: DataFrame, x: DataFrame, teleport: float, damping: float) -> DataFrame:
-    """One power step without the dangling term: x' = teleport + d * P^T x."""
-    contrib = (
-        links.join(x, "name")
-        .groupBy(F.col("target").alias("name"))
-        .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
-    )
-    return nodes.join(contrib, "name", "left").select(
-        "name", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
-    )
+def _pagerank_step(links: DataFrame, base: DataFrame, x: DataFrame, damping: float) -> DataFrame:
+    """One power step without the dangling term: x' = base + d * P^T x.
+
+    `base` has a row for every node, so nodes without incoming links stay and
+    one sum per name gives the new vector.
+    """
+    passed = links.join(x, "name").select(F.col("target").alias("name"), (F.lit(damping) * F.col("x") * F.col("p")).alias("x"))
+    return base.union(passed).groupBy("name").agg(F.sum("x").alias("x"))
 
 
 def reply_pagerank(
@@ -79,13 +77,14 @@ def reply_pagerank(
         .repartition("name")
     )
     teleport = (1.0 - damping) / n
-    x = _checkpointed(nodes.select("name", F.lit(teleport).alias("x")))
+    base = nodes.select("name", F.lit(teleport).alias("x"))
+    x = base
     done = 0
     while done < max_iterations:
         for _ in range(block - 1):
-            x = _pagerank_step(links, nodes, x, teleport, damping)
+            x = _pagerank_step(links, base, x, damping)
         x = _checkpointed(x)
-        nxt = _pagerank_step(links, nodes, x, teleport, damping)
+        nxt = _pagerank_step(links, base, x, damping)
         compared = _checkpointed(
             nxt.join(x.select("name", F.col("x").alias("_old")), "name").select(
                 "name", "x", (F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("_delta")
