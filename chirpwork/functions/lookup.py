@@ -27,10 +27,12 @@ _checked: dict[tuple, bool] = {}
 def fits_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_LOOKUP_ROWS) -> bool:
     """True when the table has at most `max_rows` rows.
 
-    The count runs once per table plan and set of input files in a process;
-    later queries over the same files reuse the answer.
+    The count runs once per table plan, set of input files and size in bytes in
+    a process; later queries over the same files reuse the answer, and files
+    that were written anew are counted again.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), size, max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from chirpwork.functions.lookup import fits_lookup
 from chirpwork.operators import hashtags, sentiment
 from chirpwork.sources import tables
 from tests.conftest import data_dir
@@ -56,3 +59,10 @@ def test_scores_are_the_same_for_any_size_of_lexicon(spark):
         )
         assert small.filter("sentiment <> 0").count() > 0
         assert_same_rows(large.collect(), small.collect())
+
+
+def test_a_table_that_grew_in_the_same_file_is_counted_again(spark, scratch_dir):
+    path = f"{scratch_dir}/words.parquet"
+    for rows in (10, 1000):
+        pq.write_table(pa.table({"word": [str(i) for i in range(rows)]}), path)
+        assert fits_lookup(spark.read.parquet(path), 100) == (rows == 10)
