@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpwork.functions.parsing import post_time
@@ -32,38 +32,41 @@ def _slots(posts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _worth_comparing(slots: DataFrame, repeats: int) -> DataFrame:
-    """Slots of combinations that several accounts used, for accounts with at least `repeats` of these."""
+def _with_rarity(slots: DataFrame, repeats: int) -> DataFrame:
+    """The slots of combinations that several accounts used; all but an account's `repeats` - 1 commonest ones are `rare`."""
     uses = slots.select("combination", "account").distinct()
-    common = uses.groupBy("combination").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("combination")
-    active = uses.join(common, "combination").groupBy("account").agg(F.count(F.lit(1)).alias("n"))
-    chosen = active.filter(F.col("n") >= repeats).select("account")
-    return slots.join(common, "combination", "left_semi").join(chosen, "account", "left_semi")
+    common = uses.groupBy("combination").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    order = Window.partitionBy("account").orderBy(F.col("n").desc(), "combination")
+    marked = uses.join(common, "combination").select("combination", "account", (F.row_number().over(order) >= repeats).alias("rare"))
+    return slots.join(marked, ["combination", "account"])
 
 
 def account_pairs(posts: DataFrame, window: int = 3600, repeats: int = 2) -> DataFrame:
     """(account_a, account_b, combinations) for accounts that share at least `repeats` hashtag combinations.
 
     Two accounts share a combination if both posted exactly that set of two or
-    more hashtags within `window` seconds.  Posts in the same slot are always
-    that close, posts two slots apart never are, and between neighbouring slots
-    one account's last post and the other's first one decide.  So each account
-    counts once per slot, however much it posts, and pairs arise only among
-    accounts that used the same hashtags at about the same time.
+    more hashtags within `window` seconds.  Such posts lie in the same slot or in
+    neighbouring ones, so an account counts once per slot, however much it posts.
+
+    Accounts that share enough combinations also share one that is `rare` for
+    both: of those they share, the least used.  So only rare ones are searched for
+    pairs, and hashtags that everybody uses don't make a pair of everybody.  All
+    combinations of the pairs found are then compared.
     """
-    slots = stored(_worth_comparing(stored(_slots(posts, window)), repeats))
-    later = slots.select("combination", "slot", F.col("account").alias("other"), "first")
-    # Each slot looks for partners in itself and in the next one.
-    steps = F.explode(F.array(F.lit(0), F.lit(1))).alias("step")
-    earlier = slots.select("combination", "account", "last", F.col("slot").alias("own"), steps).withColumn(
-        "slot", F.col("own") + F.col("step")
+    slots = stored(_with_rarity(_slots(posts, window), repeats))
+    near = F.explode(F.array(*[F.col("slot") + step for step in (-1, 0, 1)])).alias("slot")
+    one = slots.select("combination", "rare", near, F.col("account").alias("account_a"), "first", "last")
+    other = slots.select(
+        "combination", "rare", "slot", F.col("account").alias("account_b"), F.col("first").alias("_first"), F.col("last").alias("_last")
     )
-    same = (F.col("step") == 0) & (F.col("account") < F.col("other"))
-    following = (F.col("step") == 1) & (F.col("account") != F.col("other")) & (F.col("first") - F.col("last") <= window)
-    shared = earlier.join(later, ["combination", "slot"]).filter(same | following)
-    ends = [F.least("account", "other").alias("account_a"), F.greatest("account", "other").alias("account_b")]
-    each = shared.select(*ends, "combination").distinct()
-    return each.groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("combinations")).filter(F.col("combinations") >= repeats)
+    close = F.greatest(F.col("_first") - F.col("last"), F.col("first") - F.col("_last")) <= window
+
+    found = one.filter("rare").drop("rare").join(other.filter("rare").drop("rare"), ["combination", "slot"])
+    pairs = stored(found.filter(close & (F.col("account_a") < F.col("account_b"))).select("account_a", "account_b").distinct())
+    both = pairs.join(one.drop("rare"), "account_a").join(other.drop("rare"), ["account_b", "combination", "slot"])
+    shared = both.filter(close).select("account_a", "account_b", "combination").distinct()
+    counted = shared.groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("combinations"))
+    return counted.filter(F.col("combinations") >= repeats)
 
 
 def coordinated_accounts(posts: DataFrame, window: int = 3600, repeats: int = 2) -> DataFrame:

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from itertools import combinations, product
 
+import pytest
+
 from chirpwork.operators.coordination import coordinated_accounts
 from tests.rows import tweets
 
@@ -30,7 +32,8 @@ def expected(rows, window, repeats):
     return sorted((a, b, n, min(groups[a]), len(groups[a])) for (a, b), n in pairs.items())
 
 
-def test_pairs_and_groups_match_a_comparison_of_all_posts(spark):
+@pytest.mark.parametrize("repeats", [1, 2, 3])
+def test_pairs_and_groups_match_a_comparison_of_all_posts(spark, repeats):
     draw = random.Random(4)
     start = dt.datetime(2020, 10, 1)
     rows = [
@@ -42,10 +45,10 @@ def test_pairs_and_groups_match_a_comparison_of_all_posts(spark):
         }
         for i in range(500)
     ]
-    want = expected(rows, 3600, 2)
-    assert len(want) > 5
+    want = expected(rows, 3600, repeats)
+    assert len(want) > 0
     posts = tweets(spark, rows + rows[:50])
-    assert sorted(map(tuple, coordinated_accounts(posts).collect())) == want
+    assert sorted(map(tuple, coordinated_accounts(posts, repeats=repeats).collect())) == want
 
 
 def test_the_window_includes_its_end(spark):
