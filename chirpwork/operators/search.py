@@ -16,6 +16,9 @@ from chirpwork.operators.text import remove_stop_words
 #: Folders over which the index spreads its words; a search reads only those of its words.
 WORD_FOLDERS = 64
 
+#: Characters of the posts whose words one task counts, about.
+TASK_CHARACTERS = 4_000_000
+
 WORDS_SCHEMA = "tweet_id bigint, word string, times bigint, length bigint, leads boolean, folder int"
 
 #: How soon repeats of a word stop to count, and how much long posts are held back.
@@ -39,12 +42,16 @@ def build_search_index(posts: DataFrame, stop_words: DataFrame, index: str) -> N
     - `totals`: the number of posts with words and their mean length.
 
     Texts are dealt out by id before they are cut into words, so that counting
-    the words of a post needs no shuffle.
+    the words of a post needs no shuffle.  The number of parts grows with the
+    texts, since a task holds the words of its part in memory.
     """
     spark = posts.sparkSession
     texts = dedupe_posts(posts).select("tweet_id", "text").filter("text IS NOT NULL")
     texts.repartitionByRange("tweet_id").sortWithinPartitions("tweet_id").write.parquet(f"{index}/texts")
-    dealt = spark.read.parquet(f"{index}/texts").repartition("tweet_id")
+    written = spark.read.parquet(f"{index}/texts")
+    characters = written.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, 1 + characters // TASK_CHARACTERS)
+    dealt = written.repartition(parts, "tweet_id")
     tokens = dealt.select("tweet_id", F.explode(lexicon_tokens("text")).alias("word")).filter("word <> ''")
     counts = remove_stop_words(tokens, stop_words, "word").groupBy("tweet_id", "word").agg(F.count(F.lit(1)).alias("times"))
     post = Window.partitionBy("tweet_id")

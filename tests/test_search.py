@@ -6,6 +6,7 @@ from math import log
 
 import pytest
 
+from chirpwork.operators import search
 from chirpwork.operators.search import build_search_index, search_posts
 from tests.rows import tweets
 
@@ -47,3 +48,11 @@ def test_scores_follow_the_formula(spark, index, phrase, words):
 def test_an_empty_table_can_be_searched(spark, scratch_dir):
     build_search_index(tweets(spark, []), spark.createDataFrame([], "word string"), f"{scratch_dir}/index")
     assert search_posts(spark, f"{scratch_dir}/index", "tax").collect() == []
+
+
+def test_the_index_is_the_same_however_many_tasks_count_its_words(spark, index, scratch_dir, monkeypatch):
+    monkeypatch.setattr(search, "TASK_CHARACTERS", 1)
+    posts = tweets(spark, [{"tweet_id": i, "text": t} for i, t in enumerate(TEXTS)])
+    build_search_index(posts, spark.createDataFrame([("the",), ("for",)], "word string"), f"{scratch_dir}/index")
+    words = [sorted(map(tuple, spark.read.parquet(f"{folder}/words").collect()), key=str) for folder in (index, f"{scratch_dir}/index")]
+    assert words[0] == words[1]
