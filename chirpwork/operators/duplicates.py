@@ -21,7 +21,8 @@ from chirpwork.functions.common import ship_with_tasks
 from chirpwork.functions.text import clean_text
 from chirpwork.operators.graph import connected_components
 from chirpwork.operators.layout import spread_for_cpu
-from chirpwork.sources.sinks import reliable_checkpoint
+from chirpwork.operators.text import small_side
+from chirpwork.sources.sinks import reliable_checkpoint, stored
 
 #: Texts, and shingles of their texts, in a part of a bucket.
 PART_TEXTS = 500
@@ -30,6 +31,9 @@ PART_SHINGLES = 2_000_000
 #: Texts that all parts of a large bucket compare with theirs, about.
 SHARED_TEXTS = 25
 
+#: Buckets of several texts that each task may look up, at most; of more, all band values are shuffled.
+SHARED_BUCKETS = 5_000_000
+
 
 def text_keys(posts: DataFrame) -> DataFrame:
     """Distinct cleaned, lower-cased, non-empty texts with their number of rows."""
@@ -52,22 +56,43 @@ def shingles(text_key: F.Column, size: int) -> F.Column:
 def band_values(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     """(node, size, bucket, finer): the number of shingles of each text, and one row per band with one hash of the next band.
 
-    `texts` has (node, grams).  Shingles are exploded into rows and hashed by
-    generated code, one column per hash of the signature; the minimum per text
-    is a grouped aggregate that collapses each text's rows before the shuffle.
+    `texts` has (node, grams), the hashes of its shingles.  Each is mixed anew for
+    every place of the signature, which holds the least value of each place.
+    """
+    draw = np.random.default_rng(0)
+    starts, factors = (draw.integers(1, 2**63, bands * rows_per_band, np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2))
+
+    def banded(batches):
+        for batch in batches:
+            grams = batch.column("grams")
+            if not len(grams):
+                continue
+            sizes = grams.value_lengths().to_numpy().astype(np.int64)
+            hashes, first = grams.flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
+            least = []
+            for start, factor in zip(starts, factors):
+                mixed = (hashes ^ start) * factor
+                least.append(np.minimum.reduceat((mixed ^ mixed >> np.uint64(32)) * factor, first))
+            for b in range(bands):
+                bucket = np.full(len(sizes), starts[b])
+                for value in least[b * rows_per_band : (b + 1) * rows_per_band]:
+                    bucket = (bucket ^ value) * factors[0]
+                    bucket ^= bucket >> np.uint64(32)
+                finer = least[(b + 1) * rows_per_band % len(least)]
+                columns = [batch.column("node"), pa.array(sizes), pa.array(bucket.view(np.int64)), pa.array(finer.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "size", "bucket", "finer"])
+
+    return texts.select("node", "grams").mapInArrow(banded, "node long, size long, bucket long, finer long")
+
+
+def _shared_bands(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """The `band_values` in buckets of several texts.
+
+    Most texts share none, so buckets are counted first, by their values alone.
     """
-    names = [f"h{h}" for h in range(bands * rows_per_band)]
-    grams = texts.select("node", F.explode("grams").alias("gram"))
-    hashed = grams.select("node", *[F.xxhash64("gram", F.lit(h)).alias(name) for h, name in enumerate(names)])
-    least = hashed.groupBy("node").agg(F.count(F.lit(1)).alias("size"), *[F.min(name).alias(name) for name in names])
-    values = [
-        F.struct(
-            F.xxhash64(F.lit(b), *names[b * rows_per_band : (b + 1) * rows_per_band]).alias("bucket"),
-            F.col(names[(b + 1) * rows_per_band % len(names)]).alias("finer"),
-        )
-        for b in range(bands)
-    ]
-    return least.select("node", "size", F.explode(F.array(*values)).alias("b")).select("node", "size", "b.*")
+    banded = band_values(texts, bands, rows_per_band)
+    shared = stored(banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket"))
+    return banded.join(small_side(shared, SHARED_BUCKETS), "bucket", "left_semi").select(banded.columns)
 
 
 def _parts() -> F.Column:
@@ -147,8 +172,8 @@ def near_duplicate_groups(
 
     keyed = spread_for_cpu(text_keys(posts))
     hashes = F.array_distinct(F.transform(shingles(F.col("text_key"), shingle_words), lambda s: F.xxhash64(s)))
-    texts = reliable_checkpoint(keyed.select(F.xxhash64("text_key").alias("node"), "text_key", "posts", hashes.alias("grams")))
-    banded = reliable_checkpoint(band_values(texts, bands, rows_per_band))
+    texts = stored(keyed.select(F.xxhash64("text_key").alias("node"), "text_key", "posts", hashes.alias("grams")))
+    banded = stored(_shared_bands(texts, bands, rows_per_band))
     tasks = _comparisons(banded).join(texts.select("node", "grams"), "node").groupBy("bucket", "part")
     links = reliable_checkpoint(tasks.applyInArrow(compare, "a bigint, b bigint"))
     groups = connected_components(links).select(F.col("name").alias("node"), "component", F.col("size").alias("group_texts"))

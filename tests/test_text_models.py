@@ -186,3 +186,10 @@ def test_comparisons_grow_with_the_texts_of_a_bucket(spark, n):
     banded = spark.range(n).selectExpr("id node", "50L size", "7L bucket", "8L finer")
     tasks = duplicates._comparisons(banded).groupBy("bucket", "part").count().collect()
     assert n <= sum(r["count"] for r in tasks) <= 1.2 * n and max(r["count"] for r in tasks) < 700
+
+
+def test_texts_that_resemble_no_other_leave_no_band_values(spark):
+    texts = spark.range(2_000).select(F.col("id").alias("node"), F.array(*[F.xxhash64("id", F.lit(i)) for i in range(9)]).alias("grams"))
+    twin = texts.filter("node = 7").select(F.lit(-7).cast("long").alias("node"), "grams")
+    found = duplicates._shared_bands(texts.union(twin), 16, 4)
+    assert sorted(map(tuple, found.groupBy("node", "size").count().collect())) == [(-7, 9, 16), (7, 9, 16)]
