@@ -59,7 +59,8 @@ def erase_accounts(data: PostData, accounts: DataFrame) -> PostData:
     where another account used one too.  Erasing again changes nothing.
 
     Neither the accounts nor their names need to fit in memory: each post's
-    author, reply target and mentions are looked up in one join.  The erased names
+    author, reply target and mentions are looked up in one join, and whole posts
+    are joined once, with what was found.  The erased names
     stay in the session's checkpoint folder until that is cleared.
     """
     tweets = data.tweets
@@ -68,23 +69,26 @@ def erase_accounts(data: PostData, accounts: DataFrame) -> PostData:
     names = known.distinct().join(listed, "user_id_str", "left_semi").select(_name("screen_name").alias("mark"))
     erased = stored(listed.select(_account("user_id_str").alias("mark")).union(names.filter("mark IS NOT NULL")).distinct())
 
-    # Rows with the same hash share their marks, which does no harm: each row only asks for its own.
-    row = F.xxhash64("tweet_id", "user_id_str", "screen_name", "in_reply_to_screen_name", "text").alias("_row")
+    # One row per post holds the marks of all its versions, which does no harm: each version only asks for its own.
+    # Rows without a post id go by their contents.
+    contents = F.xxhash64("user_id_str", "screen_name", "in_reply_to_screen_name", "text")
+    post = [F.coalesce("tweet_id", contents).alias("_post"), F.col("tweet_id").isNull().alias("_nameless")]
     mentions = F.transform(F.regexp_extract_all("text", F.lit(ANY_MENTION_PATTERN), 0), lambda m: _name(F.substr(m, F.lit(2))))
-    own = F.array(_account("user_id_str"), _name("screen_name"), _name("in_reply_to_screen_name"))
-    marks = F.array_compact(F.array_union(own, F.coalesce(mentions, F.array().cast("array<string>"))))
-    held = tweets.select(row, F.explode(marks).alias("mark")).join(erased, "mark", "left_semi")
-    found = stored(held.groupBy("_row").agg(F.collect_set("mark").alias("_marks")))
-
-    marked = tweets.withColumn("_row", row).join(found, "_row", "left")
-    has = lambda mark: F.coalesce(F.array_contains("_marks", mark), F.lit(False))
-    by_erased = has(_account("user_id_str")) | (F.col("user_id_str").isNull() & has(_name("screen_name")))
-    gone = stored(marked.filter(by_erased & F.col("tweet_id").isNotNull()).select("tweet_id").distinct())
+    author = F.coalesce(_account("user_id_str"), _name("screen_name"))
+    marks = F.array_compact(F.array_union(F.array(author, _name("in_reply_to_screen_name")), F.coalesce(mentions, F.array().cast("array<string>"))))
+    asked = tweets.select(*post, author.alias("author"), F.explode(marks).alias("mark"))
+    held = asked.select("_post", "_nameless", "mark", F.coalesce(F.col("mark") == F.col("author"), F.lit(False)).alias("by")).join(erased, "mark", "left_semi")
+    found = stored(held.groupBy("_post", "_nameless").agg(F.collect_set("mark").alias("_marks"), F.bool_or("by").alias("_gone")))
+    gone = found.filter("_gone AND NOT _nameless").select(F.col("_post").alias("tweet_id"))
+
+    marked = tweets.select("*", *post).join(found, ["_post", "_nameless"], "left")
+    reply = _name("in_reply_to_screen_name")
+    answers_erased = F.coalesce(F.array_contains("_marks", reply), F.lit(False))
     changed = {
-        "in_reply_to_screen_name": F.when(~has(_name("in_reply_to_screen_name")), F.col("in_reply_to_screen_name")),
+        "in_reply_to_screen_name": F.when(~answers_erased, F.col("in_reply_to_screen_name")),
         "text": F.when(F.col("_marks").isNull(), F.col("text")).otherwise(_without_mentions(F.col("text"), F.col("_marks"))),
     }
-    remaining = marked.filter(~by_erased).join(gone, "tweet_id", "left_anti")
+    remaining = marked.filter("_gone IS NOT TRUE")
     return PostData(
         remaining.select(*[changed.get(c, F.col(c)).alias(c) for c in tweets.columns]),
         data.user_snapshots.join(listed, "user_id_str", "left_anti").select(data.user_snapshots.columns),

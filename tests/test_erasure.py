@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from chirpwork.operators.erasure import PostData
+from chirpwork.operators.erasure import PostData, erase_accounts
 from chirpwork.sources import stored_erasure
+from chirpwork.sources.tables import TABLE_SCHEMAS
 from tests.rows import tweets
 
 #: Ann (1) was once called Éva, and account 2 uses that name too.
@@ -73,3 +74,11 @@ def test_a_stopped_erasure_loses_nothing_and_is_finished_later(spark, root, monk
     stored_erasure.finish_erasure(spark, root)
     posts, snapshots, annotations = contents(spark, root)
     assert posts == sorted(LEFT, key=repr) and len(snapshots) == 1 and annotations == [3, 9]
+
+
+def test_whole_posts_are_joined_once(spark):
+    posts = tweets(spark, [{"tweet_id": 1, "user_id_str": "7"}, {"tweet_id": 2, "user_id_str": "8"}])
+    snapshots = spark.createDataFrame([], TABLE_SCHEMAS["user_snapshots"])
+    annotations = spark.createDataFrame([], TABLE_SCHEMAS["sentiment_annotations"])
+    left = erase_accounts(PostData(posts, snapshots, annotations), spark.createDataFrame([("7",)], "user_id_str string")).tweets
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
