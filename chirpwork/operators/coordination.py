@@ -41,6 +41,20 @@ def _with_rarity(slots: DataFrame, repeats: int) -> DataFrame:
     return slots.join(marked, ["combination", "account"])
 
 
+def _within(one: DataFrame, other: DataFrame, on: list[str], window: int) -> DataFrame:
+    """Slots of `one` and `other` that agree in the columns `on` and have posts at most `window` seconds apart."""
+    near = F.explode(F.array(*[F.col("slot") + step for step in (-1, 0, 1)]))
+    later = other.withColumnsRenamed({"first": "_first", "last": "_last"})
+    close = F.greatest(F.col("_first") - F.col("last"), F.col("first") - F.col("_last")) <= window
+    return one.withColumn("slot", near).join(later, [*on, "slot"]).filter(close)
+
+
+def _counted(shared: DataFrame) -> DataFrame:
+    """(account_a, account_b, combinations) from rows with the account, its partner and a combination they share."""
+    pair = [F.least("account", "partner").alias("account_a"), F.greatest("account", "partner").alias("account_b")]
+    return shared.select(*pair, "combination").distinct().groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("combinations"))
+
+
 def account_pairs(posts: DataFrame, window: int = 3600, repeats: int = 2) -> DataFrame:
     """(account_a, account_b, combinations) for accounts that share at least `repeats` hashtag combinations.
 
@@ -48,25 +62,27 @@ def account_pairs(posts: DataFrame, window: int = 3600, repeats: int = 2) -> Dat
     more hashtags within `window` seconds.  Such posts lie in the same slot or in
     neighbouring ones, so an account counts once per slot, however much it posts.
 
-    Accounts that share enough combinations also share one that is `rare` for
-    both: of those they share, the least used.  So only rare ones are searched for
-    pairs, and hashtags that everybody uses don't make a pair of everybody.  All
-    combinations of the pairs found are then compared.
+    Accounts that share enough combinations also share one that is `rare` for at
+    least one of them.  So pairs are found and counted where one side is rare, and
+    hashtags that everybody uses don't make a pair of everybody.  The combinations
+    common for both, at most `repeats` - 1 of them, are then added for the pairs
+    found, looked up from the account that used them less.
     """
     slots = stored(_with_rarity(_slots(posts, window), repeats))
-    near = F.explode(F.array(*[F.col("slot") + step for step in (-1, 0, 1)])).alias("slot")
-    one = slots.select("combination", "rare", near, F.col("account").alias("account_a"), "first", "last")
-    other = slots.select(
-        "combination", "rare", "slot", F.col("account").alias("account_b"), F.col("first").alias("_first"), F.col("last").alias("_last")
-    )
-    close = F.greatest(F.col("_first") - F.col("last"), F.col("first") - F.col("_last")) <= window
-
-    found = one.filter("rare").drop("rare").join(other.filter("rare").drop("rare"), ["combination", "slot"])
-    pairs = stored(found.filter(close & (F.col("account_a") < F.col("account_b"))).select("account_a", "account_b").distinct())
-    both = pairs.join(one.drop("rare"), "account_a").join(other.drop("rare"), ["account_b", "combination", "slot"])
-    shared = both.filter(close).select("account_a", "account_b", "combination").distinct()
-    counted = shared.groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("combinations"))
-    return counted.filter(F.col("combinations") >= repeats)
+    partners = slots.withColumnsRenamed({"account": "partner", "rare": "_rare"})
+    found = _within(slots.filter("rare"), partners, ["combination"], window).filter("account < partner OR NOT _rare")
+    pairs = stored(_counted(found))
+
+    common = slots.filter("NOT rare").drop("rare")
+    held = common.groupBy("account").agg(F.collect_set("combination").alias("names"), F.count(F.lit(1)).alias("uses"))
+    held_a, held_b = (held.select(*[F.col(c).alias(f"{c}_{side}") for c in held.columns]) for side in "ab")
+    both = pairs.join(held_a, "account_a").join(held_b, "account_b").filter(F.arrays_overlap("names_a", "names_b"))
+    a, b, a_less = F.col("account_a"), F.col("account_b"), F.col("uses_a") <= F.col("uses_b")
+    asked = both.select(F.when(a_less, a).otherwise(b).alias("account"), F.when(a_less, b).otherwise(a).alias("partner"))
+    added = _within(asked.join(common, "account"), common.withColumnRenamed("account", "partner"), ["combination", "partner"], window)
+
+    every = pairs.unionByName(_counted(added)).groupBy("account_a", "account_b").agg(F.sum("combinations").alias("combinations"))
+    return every.filter(F.col("combinations") >= repeats)
 
 
 def coordinated_accounts(posts: DataFrame, window: int = 3600, repeats: int = 2) -> DataFrame:

@@ -7,8 +7,10 @@ import random
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from chirpwork.operators.coordination import coordinated_accounts
+from chirpwork.sources.tables import TWEET_SCHEMA
 from tests.rows import tweets
 
 TAGS = ["#a", "#b", "#c", "#d"]
@@ -61,3 +63,14 @@ def test_the_window_includes_its_end(spark):
     found = coordinated_accounts(tweets(spark, rows)).collect()
     assert sorted(map(tuple, found)) == [("x", "y", 2, "x", 3), ("y", "z", 2, "x", 3)]
     assert coordinated_accounts(tweets(spark, [])).collect() == []
+
+
+def test_partners_of_a_very_busy_account_are_compared_by_what_they_share(spark):
+    # One account posts 60,000 combinations, and 3,000 others share two of them each.
+    at = F.date_format(F.timestamp_seconds(F.col("id") * 40 + 1_600_000_000), "yyyy-MM-dd HH:mm:ss")
+    busy = spark.range(60_000).select("id", F.lit("0").alias("user"), F.col("id").alias("post"))
+    others = spark.range(6_000).select("id", F.concat(F.lit("u"), F.floor(F.col("id") / 2)).alias("user"), (F.col("id") + 60_000).alias("post"))
+    made_up = {"tweet_id": F.col("post"), "user_id_str": F.col("user"), "created_at": at, "text": F.concat(F.lit("#a #b"), F.col("id"))}
+    posts = busy.union(others).select(*[made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TWEET_SCHEMA])
+    found = coordinated_accounts(posts)
+    assert found.groupBy("account_a", "combinations", "group_id", "group_size").count().collect() == [("0", 2, "0", 3001, 3000)]
