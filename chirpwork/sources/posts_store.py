@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from chirpwork.functions.parsing import post_date
 from chirpwork.operators.posts import dedupe_posts
+from chirpwork.operators.text import small_side
+from chirpwork.sources.sinks import stored
 from chirpwork.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA
 
 STORE_SCHEMA = T.StructType([*TWEET_SCHEMA.fields, T.StructField("post_date", T.DateType())])
@@ -24,6 +26,9 @@ COMPACTION_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.Str
 #: A date with several files is rewritten while they are smaller than this on average.
 SMALL_FILE_BYTES = 8 << 20
 
+#: Ids of posts with several rows that each task may hold, at most; of more, all rows are shuffled.
+REPEATED_POSTS = 5_000_000
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet table at `path`, or an empty one where nothing is stored yet."""
@@ -41,9 +46,13 @@ def _by_date(rows: DataFrame):
 
 
 def append_posts(posts: DataFrame, table: str) -> None:
-    """Add a delivery of raw posts to the stored table at `table`."""
+    """Add a delivery of raw posts to the stored table at `table`.
+
+    The rows stay in the tasks that hold them, each of which writes a file per
+    date; the next compaction brings the files of a date together.
+    """
     finish_compaction(posts.sparkSession, table)
-    _by_date(posts.select(*TWEET_COLUMNS, post_date().alias("post_date"))).mode("append").parquet(table)
+    posts.select(*TWEET_COLUMNS, post_date().alias("post_date")).write.partitionBy("post_date").mode("append").parquet(table)
 
 
 def stored_rows(spark: SparkSession, table: str) -> DataFrame:
@@ -52,8 +61,9 @@ def stored_rows(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _replace_dates(spark: SparkSession, folder: str, table: str) -> None:
+    # The rows lie in few files per date already, so they are copied as they are.
     rows = spark.read.schema(STORE_SCHEMA).parquet(folder)
-    _by_date(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    rows.write.partitionBy("post_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
     spark.createDataFrame([(folder, True)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{table}_compactions")
 
 
@@ -76,21 +86,30 @@ def compact_posts(spark: SparkSession, table: str) -> None:
     rows = read_or_empty(spark, table, STORE_SCHEMA)
     if not rows.inputFiles():
         return
-    latest = dedupe_posts(rows.select(*TWEET_COLUMNS)).withColumn("post_date", post_date())
-    kept = latest.groupBy(F.col("post_date").alias("_date")).agg(F.count(F.lit(1)).alias("kept"))
-    files = rows.groupBy("post_date", "_metadata.file_path", "_metadata.file_size").agg(F.count("tweet_id").alias("rows"))
-    dates = files.groupBy("post_date").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.avg("file_size").alias("size"))
-    same_date = F.col("post_date").eqNullSafe(F.col("_date"))
-    compared = dates.join(kept, same_date, "left").withColumn("kept", F.coalesce("kept", F.lit(0)))
-    small = (F.col("files") > 1) & (F.col("size") < SMALL_FILE_BYTES)
+    # Post ids and dates alone tell which posts have several rows, and where.
+    versions = rows.filter("tweet_id IS NOT NULL").select("tweet_id", F.struct("post_date").alias("date"))
+    repeated = versions.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("rows"), F.collect_set("date").alias("dates")).filter("rows > 1")
+    repeated = stored(repeated.select("tweet_id", "dates"))
+    outdated = repeated.select(F.explode("dates").alias("date")).select("date.post_date")
+    files = rows.select("post_date", "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy("post_date").agg(F.count(F.lit(1)).alias("files"), F.avg("file_size").alias("size"))
+    small = sizes.filter((F.col("files") > 1) & (F.col("size") < SMALL_FILE_BYTES)).select("post_date")
     # One row per date: at most some thousands.
-    changed = compared.filter((F.col("rows") != F.col("kept")) | small).select("post_date", "kept").collect()
+    changed = outdated.union(small).distinct().collect()
     if not changed:
         return
-    listed = spark.createDataFrame([(r.post_date, r.kept) for r in changed], "_date date, kept long")
-    # A date that lost all its posts keeps an empty row, which readers pass over, since only dates with rows are replaced.
-    left = listed.filter("kept = 0").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TWEET_SCHEMA], F.col("_date").alias("post_date"))
+    listed = F.broadcast(spark.createDataFrame([tuple(r) for r in changed], "_date date"))
+    same_date = F.col("post_date").eqNullSafe(F.col("_date"))
+    touched = rows.filter("tweet_id IS NOT NULL").join(listed, same_date, "left_semi").select(*TWEET_COLUMNS)
+    # Most posts have one row and need no comparison.
+    ids = small_side(repeated.select("tweet_id"), REPEATED_POSTS)
+    latest = touched.join(ids, "tweet_id", "left_anti").unionByName(dedupe_posts(touched.join(ids, "tweet_id", "left_semi")))
     folder = f"{table}_compacted/{uuid.uuid4().hex}"
-    _by_date(latest.join(F.broadcast(listed), same_date, "left_semi").unionByName(left)).parquet(folder)
+    _by_date(latest.select(*TWEET_COLUMNS, post_date().alias("post_date"))).parquet(folder)
+    # A date that lost all its posts keeps an empty row, which readers pass over, since only dates with rows are replaced.
+    kept = spark.read.schema(STORE_SCHEMA).parquet(folder).select("post_date").distinct()
+    left = listed.join(kept, same_date, "left_anti")
+    empty = left.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TWEET_SCHEMA], F.col("_date").alias("post_date"))
+    _by_date(empty).mode("append").parquet(folder)
     spark.createDataFrame([(folder, False)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{table}_compactions")
     _replace_dates(spark, folder, table)

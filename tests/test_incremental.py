@@ -283,3 +283,14 @@ def test_snapshots_merge_into_a_stored_table(spark, scratch_dir, job):
 def test_daily_volume_backfill_of_dates_without_posts(spark, scratch_dir):
     df = tweets(spark, [{"created_at": "2020-10-01 10:00:00"}])
     assert timeline.backfill_daily_volume(df, ["2020-10-09"], f"{scratch_dir}/days").count() == 0
+
+
+@pytest.mark.parametrize("held", [0, 100])
+def test_compaction_compares_only_posts_with_several_rows(spark, scratch_dir, monkeypatch, held):
+    monkeypatch.setattr(store, "REPEATED_POSTS", held)
+    compared = []
+    monkeypatch.setattr(store, "dedupe_posts", lambda rows: compared.append(rows.count()) or posts.dedupe_posts(rows))
+    rows = [{"tweet_id": i % 30, "created_at": f"2020-10-0{i % 3 + 1} 10:00:00", "collected_at": dt.datetime(2020, 10, 6, 0, i)} for i in range(35)]
+    found = compacted(spark, rows, f"{scratch_dir}/posts", 2, False).drop("post_date")
+    assert_same_rows(found.collect(), posts.dedupe_posts(tweets(spark, rows)).collect())
+    assert compared == [10]
