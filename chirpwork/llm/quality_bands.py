@@ -23,10 +23,12 @@ TEXT_BANDS = ((0, 0.0, 9.9), (128, 0.35, 1.1), (512, 0.30, 0.85), (2048, 0.25, 0
 #: Lengths with limits of their own: powers of two, by their exponents.
 SIZES = range(5, 28)
 
-#: Labelled good texts that limits are fitted on, at most, and that a length needs.
-SAMPLE_DOCUMENTS = 20_000
+#: Labelled good texts that a length needs for limits of its own.
 LEAST_TEXTS = 50
 
+#: Decimal places to which ratios are counted for the limits, which bounds the counts whatever the number of texts.
+RATIO_PLACES = 5
+
 #: The share of good texts below the lowest and above the highest ratio, and how much wider the limits are set.
 TAIL = 0.005
 WIDER = (0.98, 1.1)
@@ -111,24 +113,24 @@ def assess(text: str, compress, limits: Limits) -> tuple:
 def fit_limits(docs: DataFrame, labels: DataFrame) -> Limits:
     """Limits from the ratios of good texts: those in `labels` (doc_id, quality) with quality 1.
 
-    Of them, `SAMPLE_DOCUMENTS` are used at most, chosen by a hash of the id.
-    Lengths with too few texts keep the usual limits.
+    All of them count.  Every text is compressed where it lies, and only its
+    length and ratio are joined with the labels.  Lengths with too few texts
+    keep the usual limits.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    chosen = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
 
     def ratios(batches):
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in few_rows(batches):
-            texts = [t for t in batch.column(0).to_pylist() if t]
-            if texts:
-                found = [(round(math.log2(len(t))), len(compress(t)) / len(t)) for t in texts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["size", "ratio"])
-
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(chosen, "doc_id").select("text")
-    sizes = texts.mapInArrow(ratios, "size long, ratio double").groupBy("size").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("ratio", F.array(F.lit(TAIL), F.lit(1 - TAIL))).alias("tails")
-    )
+            found = [(round(math.log2(len(t))), len(compress(t)) / len(t)) for t in batch.column(1).to_pylist()]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *(pa.array(c) for c in zip(*found))], ["doc_id", "size", "ratio"])
+
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.length("text") > 0)
+    known = texts.mapInArrow(ratios, "doc_id long, size long, ratio double").join(good, "doc_id", "left_semi")
+    counts = known.groupBy("size", F.round("ratio", RATIO_PLACES).alias("ratio")).agg(F.count(F.lit(1)).alias("texts"))
+    tails = F.percentile("ratio", F.array(F.lit(TAIL), F.lit(1 - TAIL)), F.col("texts"))
+    sizes = counts.groupBy("size").agg(F.sum("texts").alias("n"), tails.alias("tails"))
     rows = sizes.filter((F.col("n") >= LEAST_TEXTS) & F.col("size").between(SIZES[0], SIZES[-1])).collect()
     return Limits({r["size"]: (r.tails[0] * WIDER[0], r.tails[1] * WIDER[1]) for r in rows})
 

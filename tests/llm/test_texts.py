@@ -96,6 +96,15 @@ def test_fitted_limits_tell_good_from_bad_held_out_documents(spark):
     assert usual.low == quality_bands.Limits().low
 
 
+def test_limits_are_fitted_on_every_labelled_text(spark):
+    # Made-up texts: few of them are long, and their length has limits of its own only if all of them count.
+    long = F.repeat(F.lit("word "), 200)
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 600 == 0, long).otherwise(F.lit("short")).alias("text"))
+    limits = quality_bands.fit_limits(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    low, high = limits.at(1024)
+    assert 0 < low < high < 0.05
+
+
 def test_quality_of_odd_rows(spark):
     docs = odd_documents(spark)
     rows = quality_bands.assess_quality(docs).collect()
