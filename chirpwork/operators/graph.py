@@ -55,6 +55,8 @@ def reply_pagerank(
     where dangling is the rank held by nodes without outgoing edges.  The
     iteration drops the dangling term, x = (1 - d)/N + d P^T x, whose fixed
     point is proportional to the ranks, and divides by its sum at the end.
+    Steps follow only links between nodes that both get and give replies; one
+    last step over all links ranks the others.
     Each step reads the previous vector once, so `block` steps chain in one
     job; the vector is then checkpointed and the largest relative change of
     one more step decides whether to stop.  With damping d the remaining
@@ -63,28 +65,34 @@ def reply_pagerank(
     the fixed point, relative to itself.  Raises RuntimeError if
     `max_iterations` steps do not reach the tolerance.
     """
-    # Nodes and links are stored hash-partitioned by name, and the checkpoint
-    # keeps that partitioning, so each step's join on the name moves only the
-    # small rank vector, not the links.
-    nodes = _checkpointed(graph_nodes(edges).repartition("name"))
-    n = nodes.count()
+    names = _checkpointed(graph_nodes(edges).select(F.xxhash64("name").alias("node"), F.col("name").alias("shown")))
+    n = names.count()
     if n == 0:
-        return nodes.select("name", F.lit(0.0).alias("rank"))
+        return names.select(F.col("shown").alias("name"), F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("source").agg(F.sum("replies").alias("_w"))
+    weighted = edges.join(out_weight, "source")
     links = _checkpointed(
-        edges.join(out_weight, "source")
-        .select(F.col("source").alias("name"), "target", (F.col("replies") / F.col("_w")).alias("p"))
-        .repartition("name")
+        weighted.select(F.xxhash64("source").alias("name"), F.xxhash64("target").alias("target"), (F.col("replies") / F.col("_w")).alias("p"))
     )
-    teleport = (1.0 - damping) / n
-    base = nodes.select("name", F.lit(teleport).alias("x"))
+    start = F.lit((1.0 - damping) / n).alias("x")
+    # Nodes that nobody replies to keep their start value, and those that reply to nobody
+    # pass nothing on.  So the steps only need the nodes between, and the links among them.
+    sources, targets = links.select("name").distinct(), links.select(F.col("target").alias("name")).distinct()
+    settled = _checkpointed(sources.join(targets, "name", "left_anti").select("name", start))
+    between = _checkpointed(sources.join(targets, "name", "left_semi"))
+    passing = links.join(between.select(F.col("name").alias("target")), "target", "left_semi")
+    # Links and base are stored hash-partitioned by name, and the checkpoint
+    # keeps that partitioning, so each step's join on the name moves only the
+    # small rank vector, not the links.
+    inner = _checkpointed(passing.join(between, "name", "left_semi").select("name", "target", "p").repartition("name"))
+    base = _checkpointed(_pagerank_step(passing, between.select("name", start), settled, damping).repartition("name"))
     x = base
     done = 0
     while done < max_iterations:
         for _ in range(block - 1):
-            x = _pagerank_step(links, base, x, damping)
+            x = _pagerank_step(inner, base, x, damping)
         x = _checkpointed(x)
-        nxt = _pagerank_step(links, base, x, damping)
+        nxt = _pagerank_step(inner, base, x, damping)
         compared = _checkpointed(
             nxt.join(x.select("name", F.col("x").alias("_old")), "name").select(
                 "name", "x", (F.abs(F.col("x") - F.col("_old")) / F.col("x")).alias("_delta")
@@ -97,8 +105,10 @@ def reply_pagerank(
             break
     else:
         raise RuntimeError(f"the ranks still changed by {worst} after {done} steps")
-    total = x.agg(F.sum("x")).scalar()
-    return x.select("name", (F.col("x") / total).alias("rank"))
+    every = _checkpointed(_pagerank_step(links, names.select(F.col("node").alias("name"), start), x.union(settled), damping))
+    total = every.agg(F.sum("x")).scalar()
+    ranked = names.join(every, F.col("node") == F.col("name"))
+    return ranked.select(F.col("shown").alias("name"), (F.col("x") / total).alias("rank"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

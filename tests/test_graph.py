@@ -97,3 +97,14 @@ def test_results_that_still_change_are_refused(spark):
     edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 2)], "source string, target string, replies long")
     with pytest.raises(RuntimeError):
         graph.reply_pagerank(edges, tolerance=0.0, max_iterations=2, block=2)
+
+
+def test_pagerank_steps_follow_only_replies_between_nodes_that_pass_rank_on(spark, monkeypatch):
+    followed = []
+    step = graph._pagerank_step
+    monkeypatch.setattr(graph, "_pagerank_step", lambda links, *rest: followed.append(links) or step(links, *rest))
+    circle = [("a", "b", 1), ("b", "a", 2)]
+    edges = spark.createDataFrame([*circle, *((f"fan{i}", "a", 1) for i in range(50))], "source string, target string, replies long")
+    ranks = {r.name: r.rank for r in graph.reply_pagerank(edges).collect()}
+    assert sum(ranks.values()) == pytest.approx(1) and len(ranks) == 52
+    assert followed[len(followed) // 2].count() == len(circle)
