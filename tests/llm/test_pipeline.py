@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import prose
 
@@ -48,3 +50,13 @@ def test_each_stage_takes_out_its_own_documents(spark, scratch_dir):
 
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert packed and {r.doc_id for r in packed} <= good
+
+
+def test_quality_limits_of_the_pipeline_know_every_labelled_text(spark, scratch_dir):
+    # Made-up texts: 50 of 30,000 are long and compress unusually well, yet are labelled good.
+    word = lambda i: F.repeat(F.when(i % 2 == 0, "a").otherwise("b"), (i / 2 + 1).cast("int"))
+    long = F.rpad(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(50)), word), " "), 1024, "a")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 600 == 0, long).otherwise(F.lit("short")).alias("text"))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.of_quality(spark, docs, scratch_dir).count() == 50
