@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from chirpwork.operators.topics import post_topics
+import numpy as np
+
+from chirpwork.operators.topics import PARTS, known_terms, post_topics, term_sums
 from chirpwork.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA
 
 PLANTED = ["tax budget debt spending income deficit", "school teacher lesson pupil exam class", "river forest climate storm flood heat"]
@@ -33,3 +35,12 @@ def test_planted_topics_are_found_and_every_post_gets_one(spark):
 def test_posts_without_words_share_a_topic(spark):
     stop_words = spark.createDataFrame([], "word string")
     assert [tuple(r) for r in post_topics(posts(spark, ["", None]), stop_words).orderBy("tweet_id").collect()] == [(0, 0, None, []), (1, 0, None, [])]
+
+
+def test_the_parts_of_the_fit_hold_every_known_word_once(spark):
+    rng = random.Random(3)
+    texts = [rng.choices("abcde", k=rng.randrange(12)) for _ in range(500)]
+    terms = known_terms(spark.createDataFrame(list(enumerate(texts)), "tweet_id long, words array<string>"), list("abcd")).cache()
+    weights = np.random.default_rng(1).random((3, 4), "float32")
+    sums = sum(term_sums(terms.filter(f"part = {p}"), weights, 0.1).sum(0) for p in range(PARTS))
+    assert np.allclose(sums, [sum(t.count(w) for t in texts) for w in "abcd"], rtol=1e-4)
