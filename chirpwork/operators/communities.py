@@ -6,16 +6,19 @@ gains most, and once that stops to pay, each community becomes a single node
 of a smaller graph.  In each step only a random half of the willing nodes move,
 or neighbours would swap places for ever.  Several tries with different halves
 run side by side in the same jobs, and the best one counts.
+
+Nodes are numbers, since each step shuffles every link.  Each try works on its
+own copy of the graph, whose numbers are 2, 4, ... higher.  Odd numbers are
+left for the communities that nodes found when they leave for themselves.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chirpwork.operators.graph import graph_nodes
 from chirpwork.sources.sinks import stored
 
 #: Gains of modularity weight below this are rounding.
@@ -26,84 +29,129 @@ LEAST_GAIN = 0.005
 
 
 def _moved(links: DataFrame, nodes: DataFrame, total: float, step: int) -> DataFrame:
-    """`nodes` after a step: `next` is each node's new community, `own` its links into the old one.
+    """`nodes` after a step: `next` is each node's new community, `size` and `own` the old one's degrees and its links there.
 
     A node leaves for a community of its own if it would gain by being alone.
     """
-    there = nodes.select("run", F.col("node").alias("other"), F.col("community").alias("near"))
-    near = links.join(there, ["run", "other"]).select("run", "node", "near", "weight")
-    stay = nodes.select("run", "node", F.col("community").alias("near"), F.lit(0.0).alias("weight"))
-    ties = near.unionByName(stay).groupBy("run", "node", "near").agg(F.sum("weight").alias("weight"))
-    sizes = nodes.groupBy("run", F.col("community").alias("near")).agg(F.sum("degree").alias("size"))
-    placed = ties.join(sizes, ["run", "near"]).join(nodes, ["run", "node"])
-
-    here = F.col("near") == F.col("community")
-    others = F.col("size") - F.when(here, F.col("degree")).otherwise(0.0)
-    score = F.col("weight") - F.col("degree") * others / (2.0 * total)
-    choice = placed.withColumn("score", score).groupBy("run", "node", "degree", "community").agg(
-        F.max(F.struct("score", "near")).alias("best"),
-        F.max(F.when(here, F.col("score"))).alias("now"),
-        F.max(F.when(here, F.col("weight"))).alias("own"),
+    # As text, since Spark writes numbers into the code it compiles, and would compile every step anew.
+    seed = F.lit(str(step))
+    sizes = nodes.groupBy("community").agg(F.sum("degree").alias("size"))
+    placed = nodes.join(sizes.hint("shuffle_hash"), "community").withColumnRenamed("community", "near")
+    # Nodes are far fewer than links, so theirs is the side to look up.  Without the hint Spark would
+    # sort the links, or broadcast them where their files are small.
+    there = placed.select(F.col("node").alias("other"), "near", "size").hint("shuffle_hash")
+    near = links.join(there, "other").select("node", "degree", "near", "size", "weight", F.lit(False).alias("here"))
+    stay = placed.select("node", "degree", "near", "size", F.lit(0.0).alias("weight"), F.lit(True).alias("here"))
+    # Dealt by node, the rows serve both sums below without another shuffle.
+    ties = near.unionByName(stay).repartition("node").groupBy("node", "near").agg(
+        F.max("degree").alias("degree"), F.max("size").alias("size"), F.sum("weight").alias("weight"), F.max("here").alias("here")
     )
-    alone = F.concat("node", F.lit(f"\n{step}"))
-    target = F.when(F.col("best.score") < 0, alone).otherwise(F.col("best.near"))
-    willing = F.greatest(F.col("best.score"), F.lit(0.0)) > F.col("now") + EPSILON
-    chosen = F.xxhash64("run", "node", F.lit(step)) % 2 == 0
-    return choice.select(
-        "run", "node", "degree", "community", "own", willing.alias("willing"), F.when(willing & chosen, target).otherwise(F.col("community")).alias("next")
+    others = F.col("size") - F.when(F.col("here"), F.col("degree")).otherwise(0.0)
+    scored = ties.withColumn("score", F.col("weight") - F.col("degree") * others / (2.0 * total))
+    # Among equal scores chance decides, by less than what counts as a gain.
+    chance = F.xxhash64("near", seed) * (EPSILON / 2.0**64)
+    choice = scored.groupBy("node").agg(
+        F.max("degree").alias("degree"),
+        *[F.max(F.when(F.col("here"), F.col(c))).alias(name) for c, name in (("near", "community"), ("size", "size"), ("weight", "own"), ("score", "now"))],
+        F.max("score").alias("best"),
+        F.max_by("near", F.col("score") + chance).alias("target"),
     )
+    target = F.when(F.col("best") < 0, F.col("node") + 1).otherwise(F.col("target"))
+    willing = F.greatest("best", F.lit(0.0)) > F.col("now") + EPSILON
+    chosen = F.xxhash64("node", seed) % 2 == 0
+    after = F.when(willing & chosen, target).otherwise(F.col("community"))
+    return choice.select("node", "degree", "community", "size", "own", willing.alias("willing"), after.alias("next"))
 
 
-def _quality(moved: DataFrame, inside: dict[int, float], total: float) -> dict[int, tuple[float, float, float]]:
+def _quality(moved: DataFrame, run: Column, inside: dict[int, float], total: float) -> dict[int, tuple[float, float, float]]:
     """Per try, before the step: modularity, the share of nodes that want to move, and the weight inside communities."""
-    sizes = moved.groupBy("run", "community").agg(F.sum("degree").alias("d"), F.sum("own").alias("own"), F.count_if("willing").alias("willing"), F.count(F.lit(1)).alias("n"))
-    rows = sizes.groupBy("run").agg(F.sum(F.col("d") * F.col("d")), F.sum("own"), F.sum("willing") / F.sum("n")).collect()
+    squares = F.sum(F.col("degree") * F.col("size"))
+    rows = moved.groupBy(run.alias("run")).agg(squares, F.sum("own"), F.count_if("willing") / F.count(F.lit(1))).collect()
     held = {run: inside[run] + own / 2 for run, _, own, _ in rows}
     return {run: (held[run] / total - squares / (4 * total * total), willing, held[run]) for run, squares, _, willing in rows}
 
 
+def _merged(links: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The graph whose nodes are the communities of `nodes`: its links, its nodes, and the new node `into` of each old one."""
+    groups = nodes.groupBy("community").agg(F.min("node").alias("into"), F.sum("degree").alias("degree"))
+    of = stored(nodes.select("node", "community").join(groups, "community").select("node", "into", "degree"))
+    into = of.select("node", "into").hint("shuffle_hash")
+    ends = links.select("node", "other", "weight").join(of.hint("shuffle_hash"), "node").select(F.col("into").alias("from"), "degree", F.col("other").alias("node"), "weight")
+    pairs = ends.join(into, "node").filter(F.col("from") != F.col("into"))
+    merged = pairs.groupBy(F.col("from").alias("node"), F.col("into").alias("other")).agg(F.sum("weight").alias("weight"), F.max("degree").alias("degree"))
+    return stored(merged), of.select(F.col("into").alias("node"), "degree").distinct(), of.select("node", "into")
+
+
+def _with_leaves_placed(links: DataFrame) -> DataFrame:
+    """(node, degree, community) with each node that has a single neighbour in the neighbour's community.
+
+    No division is better with such a node elsewhere.
+    """
+    single = F.count(F.lit(1)) == 1
+    ends = stored(
+        links.groupBy("node").agg(F.sum("weight").alias("degree"), single.alias("leaf"), F.when(single, F.max("other")).otherwise(F.col("node")).alias("to"))
+    )
+    # Two nodes that only have each other go to the first of them.
+    leaves = ends.filter("leaf").select(F.col("node").alias("to"), F.lit(True).alias("mutual"))
+    community = F.when(F.col("mutual"), F.least("node", "to")).otherwise(F.col("to"))
+    return stored(ends.join(leaves, "to", "left").select("node", "degree", community.alias("community")))
+
+
 def communities(edges: DataFrame, runs: int = 4, moves: int = 8, max_levels: int = 30) -> DataFrame:
     """(name, community) for each node of weighted undirected edges (a, b, weight), a different from b.
 
     Returns the division with the highest modularity that any of `runs` tries
-    reached.  Members of a community are always connected with each other.
+    reached; communities are numbers.  Members of a community are always
+    connected with each other.
     """
-    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in (("a", "b"), ("b", "a"))]
-    both = edges.select(F.explode(F.array(*ends)).alias("e"), F.col("weight").cast("double").alias("weight"))
-    tries = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    links = stored(both.groupBy("e.node", "e.other").agg(F.sum("weight").alias("weight")).select(tries, "*"))
-    total = (links.filter("run = 0").agg(F.sum("weight")).first()[0] or 0.0) / 2
-    nodes = stored(links.groupBy("run", "node").agg(F.sum("weight").alias("degree")).withColumn("community", F.col("node")))
-    members = nodes.select("run", F.col("node").alias("name"), "node")
-    inside, reached = dict.fromkeys(range(runs), 0.0), dict.fromkeys(range(runs), -1.0)
+    ends = edges.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    names = stored(ends.select("name", (F.monotonically_increasing_id() * (2 * runs)).alias("node")))
+    first, second = (names.select(F.col("name").alias(x), F.col("node").alias(f"node_{x}")) for x in "ab")
+    numbered = edges.join(first, "a").join(second, "b")
+    ways = [F.struct(F.col(f"node_{x}").alias("node"), F.col(f"node_{y}").alias("other")) for x, y in ("ab", "ba")]
+    both = numbered.select(F.explode(F.array(*ways)).alias("e"), F.col("weight").cast("double").alias("weight"))
+    links = stored(both.groupBy("e.node", "e.other").agg(F.sum("weight").alias("weight")))
+    placed = _with_leaves_placed(links)
+    total = (placed.agg(F.sum("degree")).first()[0] or 0.0) / 2
+    links, nodes, of = _merged(links, placed)
+    members = names.join(of, "node").select("name", F.col("into").alias("node"))
+    outside = (links.agg(F.sum("weight")).first()[0] or 0.0) / 2
+
+    copies = F.explode(F.array(*[F.lit(2 * k) for k in range(runs)])).alias("copy")
+    links = links.select("*", copies).withColumns({x: F.col(x) + F.col("copy") for x in ("node", "other")}).drop("copy")
+    nodes = nodes.select("*", copies).withColumn("node", F.col("node") + F.col("copy")).drop("copy")
+    run = F.shiftright("node", 1) % runs
+    inside, reached = dict.fromkeys(range(runs), total - outside), dict.fromkeys(range(runs), -1.0)
+    levels = []
     step = 0
     for _ in range(max_levels if total else 0):
+        nodes = nodes.withColumn("community", F.col("node"))
         # By try: modularity, the state that has it, and the weight inside its communities.
         best = {}
         for _ in range(moves):
             step += 1
             moved = stored(_moved(links, nodes, total, step))
-            found = _quality(moved, inside, total)
-            for run, (q, _, held) in found.items():
-                if run not in best or q > best[run][0]:
-                    best[run] = (q, moved, held)
-            nodes = moved.select("run", "node", "degree", F.col("next").alias("community"))
+            found = _quality(moved, run, inside, total)
+            for k, (q, _, held) in found.items():
+                if k not in best or q > best[k][0]:
+                    best[k] = (q, moved, held)
+            nodes = moved.select("node", "degree", F.col("next").alias("community"))
             if all(willing <= LEAST_GAIN for _, willing, _ in found.values()):
                 break
-        joined = reduce(DataFrame.unionByName, [m.filter(F.col("run") == run).select("run", "node", "degree", "community") for run, (_, m, _) in best.items()])
-        joined = stored(joined)
-        members = stored(members.join(joined, ["run", "node"]).select("run", "name", F.col("community").alias("node")))
-        if all(q <= reached[run] + LEAST_GAIN * abs(q) for run, (q, _, _) in best.items()):
+        joined = reduce(DataFrame.unionByName, [m.filter(run == k).select("node", "degree", "community") for k, (_, m, _) in best.items()])
+        ended = all(q <= reached[k] + LEAST_GAIN * abs(q) for k, (q, _, _) in best.items())
+        reached = {k: q for k, (q, _, _) in best.items()}
+        if ended:
+            levels.append(joined.select("node", F.col("community").alias("into")))
             break
-        reached = {run: q for run, (q, _, _) in best.items()}
-        inside = {run: held for run, (_, _, held) in best.items()}
-        of = joined.select("run", "node", "community")
-        ends = links.join(of, ["run", "node"]).select("run", F.col("other").alias("node"), F.col("community").alias("from"), "weight")
-        pairs = ends.join(of, ["run", "node"]).filter(F.col("from") != F.col("community"))
-        links = stored(pairs.groupBy("run", F.col("from").alias("node"), F.col("community").alias("other")).agg(F.sum("weight").alias("weight")))
-        nodes = stored(joined.groupBy("run", F.col("community").alias("node")).agg(F.sum("degree").alias("degree")).withColumn("community", F.col("node")))
+        inside = {k: held for k, (_, _, held) in best.items()}
+        links, nodes, of = _merged(links, joined)
+        levels.append(of)
     winner = max(reached, key=reached.get)
-    return members.filter(F.col("run") == winner).select("name", F.col("node").alias("community"))
+    members = members.select("name", (F.col("node") + 2 * winner).alias("node"))
+    for of in levels:
+        members = members.join(of.filter(run == winner), "node").select("name", F.col("into").alias("node"))
+    return members.withColumnRenamed("node", "community")
 
 
 def reply_communities(edges: DataFrame, runs: int = 4) -> DataFrame:
@@ -112,10 +160,11 @@ def reply_communities(edges: DataFrame, runs: int = 4) -> DataFrame:
     Replies count in both directions alike, and self-replies don't count.
     """
     pair = [F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")]
-    linked = edges.filter(F.col("source") != F.col("target")).groupBy(*pair).agg(F.sum("replies").alias("weight"))
-    found = graph_nodes(edges).join(communities(linked, runs), "name", "left")
+    pairs = stored(edges.groupBy(*pair).agg(F.sum("replies").alias("weight")))
+    linked = communities(pairs.filter(F.col("a") != F.col("b")), runs)
     # Names that only reply to themselves are alone.
-    key = F.coalesce("community", F.concat(F.lit("\n"), "name"))
-    labelled = stored(found.select("name", key.alias("key")))
+    alone = pairs.filter(F.col("a") == F.col("b")).select(F.col("a").alias("name")).join(linked, "name", "left_anti")
+    found = linked.select("name", F.col("community").cast("string").alias("key")).union(alone.select("name", F.concat(F.lit("\n"), "name")))
+    labelled = stored(found)
     groups = labelled.groupBy("key").agg(F.min("name").alias("community"), F.count(F.lit(1)).alias("size"))
     return labelled.join(groups, "key").select("name", "community", "size")

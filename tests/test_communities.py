@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from chirpwork.operators.communities import reply_communities
+from chirpwork.operators.communities import _moved, communities, reply_communities
 from chirpwork.operators.graph import connected_components
 
 
@@ -64,3 +64,19 @@ def test_camps_are_found_and_stay_within_components(spark):
 
 def test_no_replies_give_no_rows(spark):
     assert reply_communities(spark.createDataFrame([], "source string, target string, replies long")).count() == 0
+
+
+def test_nodes_with_one_neighbour_are_with_it_from_the_start(spark):
+    edges = [("hub", "a", 1), ("hub", "b", 5), ("hub", "far", 1), ("far", "c", 2), ("d", "e", 1)]
+    found = communities(spark.createDataFrame(edges, "a string, b string, weight long"), runs=1, moves=1, max_levels=1)
+    of = {r.name: r.community for r in found.collect()}
+    assert of["a"] == of["b"] == of["hub"] and of["c"] == of["far"] and of["d"] == of["e"]
+    assert len(of) == 7 and len(set(of.values())) == 3
+
+
+def test_a_step_sorts_no_links(spark):
+    nodes = spark.createDataFrame([(0, 3.0, 0), (2, 3.0, 2), (4, 2.0, 4)], "node long, degree double, community long")
+    ends = [(0, 2, 2.0, 3.0), (2, 0, 2.0, 3.0), (0, 4, 1.0, 3.0), (4, 0, 1.0, 2.0), (2, 4, 1.0, 3.0), (4, 2, 1.0, 2.0)]
+    moved = _moved(spark.createDataFrame(ends, "node long, other long, weight double, degree double"), nodes, 4.0, 1)
+    assert "Sort" not in moved._jdf.queryExecution().executedPlan().toString()
+    assert {(r.node, r.community, r.size, r.own) for r in moved.collect()} == {(0, 0, 3.0, 0.0), (2, 2, 3.0, 0.0), (4, 4, 2.0, 0.0)}
