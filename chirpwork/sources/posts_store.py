@@ -21,6 +21,10 @@ from chirpwork.sources.sinks import stored
 from chirpwork.sources.tables import TWEET_COLUMNS, TWEET_SCHEMA
 
 STORE_SCHEMA = T.StructType([*TWEET_SCHEMA.fields, T.StructField("post_date", T.DateType())])
+#: Rows taken out of the table for a compaction, and whether their post has several.
+COLLECTED_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("repeated", T.BooleanType())])
+#: What Spark's file source tells of each file of the table.
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary, post_date date"
 COMPACTION_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), T.StructField("done", T.BooleanType())])
 
 #: A date with several files is rewritten while they are smaller than this on average.
@@ -60,10 +64,25 @@ def stored_rows(spark: SparkSession, table: str) -> DataFrame:
     return read_or_empty(spark, table, STORE_SCHEMA).filter(F.col("tweet_id").isNotNull())
 
 
+def _files_by_date(spark: SparkSession, table: str) -> dict:
+    """Number, mean size and last path of the files of each post date, from the folder listing; no file is opened."""
+    if not read_or_empty(spark, table, STORE_SCHEMA).inputFiles():
+        return {}
+    files = spark.read.format("binaryFile").schema(FILE_COLUMNS).option("pathGlobFilter", "*.parquet").load(table)
+    found = files.groupBy("post_date").agg(F.count(F.lit(1)).alias("files"), F.avg("length").alias("size"), F.max("path").alias("last"))
+    # One row per date: at most some thousands.
+    return {row.post_date: row for row in found.collect()}
+
+
+def _overwrite_dates(rows: DataFrame, table: str) -> None:
+    _by_date(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+
+
 def _replace_dates(spark: SparkSession, folder: str, table: str) -> None:
-    # The rows lie in few files per date already, so they are copied as they are.
-    rows = spark.read.schema(STORE_SCHEMA).parquet(folder)
-    rows.write.partitionBy("post_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    # Most posts have one row and need no comparison.
+    rows = spark.read.schema(COLLECTED_SCHEMA).parquet(folder)
+    latest = dedupe_posts(rows.filter("repeated").drop("repeated"))
+    _overwrite_dates(rows.filter("repeated IS NOT TRUE").drop("repeated").unionByName(latest), table)
     spark.createDataFrame([(folder, True)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{table}_compactions")
 
 
@@ -77,39 +96,35 @@ def finish_compaction(spark: SparkSession, table: str) -> None:
 def compact_posts(spark: SparkSession, table: str) -> None:
     """Leave one row per post, the latest fetch, in few files per post date.
 
-    Only dates with outdated rows or with several small files are rewritten.
-    Their new rows are first stored beside the table, and then take the place
-    of the old ones.  If that is stopped halfway, the next append or compaction
+    Only dates with outdated rows or with several small files are read and rewritten.
+    Their rows are first stored beside the table, and the latest of them then take
+    the place of the old ones.  If that is stopped halfway, the next append or compaction
     finishes it, so no row is lost.  Don't append meanwhile.
     """
     finish_compaction(spark, table)
-    rows = read_or_empty(spark, table, STORE_SCHEMA)
-    if not rows.inputFiles():
+    files = _files_by_date(spark, table)
+    if not files:
         return
     # Post ids and dates alone tell which posts have several rows, and where.
-    versions = rows.filter("tweet_id IS NOT NULL").select("tweet_id", F.struct("post_date").alias("date"))
+    rows = spark.read.schema(STORE_SCHEMA).parquet(table).filter("tweet_id IS NOT NULL")
+    versions = rows.select("tweet_id", F.struct("post_date").alias("date"))
     repeated = versions.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("rows"), F.collect_set("date").alias("dates")).filter("rows > 1")
     repeated = stored(repeated.select("tweet_id", "dates"))
-    outdated = repeated.select(F.explode("dates").alias("date")).select("date.post_date")
-    files = rows.select("post_date", "_metadata.file_path", "_metadata.file_size").distinct()
-    sizes = files.groupBy("post_date").agg(F.count(F.lit(1)).alias("files"), F.avg("file_size").alias("size"))
-    small = sizes.filter((F.col("files") > 1) & (F.col("size") < SMALL_FILE_BYTES)).select("post_date")
-    # One row per date: at most some thousands.
-    changed = outdated.union(small).distinct().collect()
+    outdated = repeated.select(F.explode("dates").alias("date")).select("date.post_date").distinct().collect()
+    changed = {row.post_date for row in outdated} | {d for d, f in files.items() if f.files > 1 and f.size < SMALL_FILE_BYTES}
     if not changed:
         return
-    listed = F.broadcast(spark.createDataFrame([tuple(r) for r in changed], "_date date"))
-    same_date = F.col("post_date").eqNullSafe(F.col("_date"))
-    touched = rows.filter("tweet_id IS NOT NULL").join(listed, same_date, "left_semi").select(*TWEET_COLUMNS)
-    # Most posts have one row and need no comparison.
-    ids = small_side(repeated.select("tweet_id"), REPEATED_POSTS)
-    latest = touched.join(ids, "tweet_id", "left_anti").unionByName(dedupe_posts(touched.join(ids, "tweet_id", "left_semi")))
+    # Dates given as values let Spark pass over the folders of all others.
+    undated = F.col("post_date").isNull() & F.lit(None in changed)
+    touched = rows.filter(F.col("post_date").isin([d for d in changed if d is not None]) | undated)
+    ids = small_side(repeated.select("tweet_id", F.lit(True).alias("repeated")), REPEATED_POSTS)
+    marked = touched.join(ids, "tweet_id", "left").withColumn("repeated", F.coalesce("repeated", F.lit(False)))
     folder = f"{table}_compacted/{uuid.uuid4().hex}"
-    _by_date(latest.select(*TWEET_COLUMNS, post_date().alias("post_date"))).parquet(folder)
-    # A date that lost all its posts keeps an empty row, which readers pass over, since only dates with rows are replaced.
-    kept = spark.read.schema(STORE_SCHEMA).parquet(folder).select("post_date").distinct()
-    left = listed.join(kept, same_date, "left_anti")
-    empty = left.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TWEET_SCHEMA], F.col("_date").alias("post_date"))
-    _by_date(empty).mode("append").parquet(folder)
+    marked.write.partitionBy("repeated").parquet(folder)
     spark.createDataFrame([(folder, False)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{table}_compactions")
     _replace_dates(spark, folder, table)
+    # Spark replaces only dates with rows.  One that lost all its posts gets an empty row, which readers pass over.
+    now = _files_by_date(spark, table)
+    left = [(*[None] * len(TWEET_COLUMNS), d) for d in changed if now[d].last == files[d].last]
+    if left:
+        _overwrite_dates(spark.createDataFrame(left, STORE_SCHEMA), table)

@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import re
 import shutil
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chirpwork.operators import accounts, hashtags, posts, sentiment, timeline, users
@@ -294,3 +296,24 @@ def test_compaction_compares_only_posts_with_several_rows(spark, scratch_dir, mo
     found = compacted(spark, rows, f"{scratch_dir}/posts", 2, False).drop("post_date")
     assert_same_rows(found.collect(), posts.dedupe_posts(tweets(spark, rows)).collect())
     assert compared == [10]
+
+
+def test_compaction_reads_changed_dates_once_and_leaves_the_others(spark, scratch_dir, monkeypatch):
+    table, plans, write = f"{scratch_dir}/posts", [], DataFrameWriter.parquet
+    rows = [{"tweet_id": i, "created_at": f"2020-10-0{i % 4 + 1} 10:00:00" if i % 5 else "NA", "text": "a", "collected_at": dt.datetime(2020, 10, 6)} for i in range(20)]
+    rows.append({"tweet_id": None, "created_at": "2020-10-09 10:00:00", "collected_at": dt.datetime(2020, 10, 6)})
+    compacted(spark, rows, table, 2, False)
+    before = set(glob.glob(f"{table}/*/part-*"))
+
+    def noted(writer, path, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    again = [dict(rows[i], text="b", collected_at=dt.datetime(2020, 10, 7)) for i in (0, 1)]
+    found = compacted(spark, again, table, 1, False).drop("post_date")
+    assert_same_rows(found.collect(), posts.dedupe_posts(tweets(spark, rows + again)).collect())
+    replaced = {os.path.basename(os.path.dirname(f)) for f in before - set(glob.glob(f"{table}/*/part-*"))}
+    assert replaced == {"post_date=2020-10-02", "post_date=__HIVE_DEFAULT_PARTITION__"}
+    # The rows set aside beside the table have one more column.
+    assert max(len(re.findall(r"post_date#\d+\] parquet", plan)) for plan in plans) == 1
