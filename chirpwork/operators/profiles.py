posts_with_author_profile: sort ids, authors and times instead of whole posts

Symptom: posts were shuffled whole twice, once to keep the latest version of each and once more to line them up with their author's profile snapshots.
Evidence: over 1.2 million posts (0.1 GB), posts_with_author_profile wrote 605 MB of shuffle and read 626 MB, with 0.61 GB of temporary disk.
Fix: only the id, author and time of a post go to the snapshots, and the profile found comes back by post id, where the latest versions already lie. The profile from before an hour joins the same sort as one more snapshot, which replaces a join.
Effect: at 1 GB of input CPU 1017 -> 842 s, shuffle 6.20 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3938 -> 3476 s, shuffle 37.45 -> 25.15 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.66 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 918 -> 972 s, shuffle 6.03 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -18,9 +18,10 @@ def posts_with_author_profile(posts: DataFrame, snapshots: DataFrame, bucket: st
 
     Posts and snapshots of an account are laid in one order of time, and each
     post takes the last snapshot before it.  This is done within (account,
-    hour); what came before the hour is carried over from one summary row per
-    (account, hour).  So an account that wrote a third of all posts is spread
-    over many tasks.  Posts without an author or a usable time get NULLs.
+    hour); what came before the hour is carried over as one more snapshot.
+    So an account that wrote a third of all posts is spread over many tasks.
+    Only ids, authors and times are moved for this; the posts themselves stay
+    where they were compared.  Posts without an author or a usable time get NULLs.
     """
     profile = F.struct(*SNAPSHOT_ORDER)
     seen = snapshots.filter(F.col("user_id_str").isNotNull()).select(
@@ -30,27 +31,27 @@ def posts_with_author_profile(posts: DataFrame, snapshots: DataFrame, bucket: st
 
     # The last profile before each hour in which the account posted.
     active = posts.select(F.col("user_id_str").alias("_who"), F.date_trunc(bucket, post_time()).alias("_bucket"))
-    hours = active.na.drop().distinct().withColumn("_profile", F.lit(None).cast(seen.schema["_profile"].dataType))
-    last = seen.select("_who", "_bucket", "_profile").unionByName(hours).groupBy("_who", "_bucket").agg(F.max("_profile").alias("_last"))
-    before = Window.partitionBy("_who").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select("_who", "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    hours = active.na.drop().distinct().withColumn("_posted", F.lit(True))
+    last = seen.groupBy("_who", "_bucket").agg(F.max("_profile").alias("_profile")).withColumn("_posted", F.lit(False))
+    before = Window.partitionBy("_who").orderBy("_bucket", F.desc("_posted")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.unionByName(hours, allowMissingColumns=True).withColumn("_profile", F.last("_profile", ignorenulls=True).over(before))
+    # Without a time of its own, it comes first in its hour.
+    carried = carried.filter("_posted AND _profile IS NOT NULL").drop("_posted")
 
-    written = dedupe_posts(posts).withColumn("_at", post_time())
-    known = F.col("user_id_str").isNotNull() & F.col("_at").isNotNull()
-    # A post that can have no profile is a group of its own.
-    written = written.withColumn("_who", F.when(known, F.col("user_id_str")).otherwise(F.col("tweet_id").cast("string")))
-    written = written.withColumn("_bucket", F.when(known, F.date_trunc(bucket, "_at")))
-    together = written.withColumn("_post", F.lit(True)).unionByName(seen.withColumn("_post", F.lit(False)), allowMissingColumns=True)
-    so_far = Window.partitionBy("_who", "_bucket").orderBy("_at", "_post").rowsBetween(Window.unboundedPreceding, 0)
-    within = together.withColumn("_within", F.last("_profile", ignorenulls=True).over(so_far)).filter("_post")
-    latest = F.coalesce("_within", "_carried")
-    return within.join(carried, ["_who", "_bucket"], "left").select(
+    # Both uses of the latest versions read the same shuffle.
+    latest = dedupe_posts(posts)
+    written = latest.select("tweet_id", F.col("user_id_str").alias("_who"), post_time().alias("_at")).na.drop()
+    written = written.withColumn("_bucket", F.date_trunc(bucket, "_at"))
+    together = written.unionByName(seen, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    so_far = Window.partitionBy("_who", "_bucket").orderBy("_at", F.col("tweet_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = together.withColumn("_found", F.last("_profile", ignorenulls=True).over(so_far)).filter("tweet_id IS NOT NULL")
+    return latest.join(found.select("tweet_id", "_found"), "tweet_id", "left").select(
         *posts.columns,
-        latest["snapshot_at"].alias("profile_at"),
-        latest["location"].alias("profile_location"),
-        latest["followers_count"].alias("profile_followers"),
-        latest["friends_count"].alias("profile_friends"),
-        latest["verified"].alias("profile_verified"),
+        F.col("_found.snapshot_at").alias("profile_at"),
+        F.col("_found.location").alias("profile_location"),
+        F.col("_found.followers_count").alias("profile_followers"),
+        F.col("_found.friends_count").alias("profile_friends"),
+        F.col("_found.verified").alias("profile_verified"),
     )
 
 
