@@ -120,7 +120,7 @@ def compact_posts(spark: SparkSession, table: str) -> None:
     ids = small_side(repeated.select("tweet_id", F.lit(True).alias("repeated")), REPEATED_POSTS)
     marked = touched.join(ids, "tweet_id", "left").withColumn("repeated", F.coalesce("repeated", F.lit(False)))
     folder = f"{table}_compacted/{uuid.uuid4().hex}"
-    marked.write.partitionBy("repeated").parquet(folder)
+    marked.write.parquet(folder)
     spark.createDataFrame([(folder, False)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{table}_compactions")
     _replace_dates(spark, folder, table)
     # Spark replaces only dates with rows.  One that lost all its posts gets an empty row, which readers pass over.
